@@ -13,10 +13,13 @@ def bin_range(lo: Column, hi: Column) -> tuple[Column, Column]:
 
 
 def bin_index(value: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """1-based bin of ``value``; bins are half-open, the last includes ``hi``."""
+    """1-based bin of ``value``; bins are half-open, the last includes ``hi``.
+
+    Null for a null value (``greatest`` and ``least`` would skip the null).
+    """
     width = (hi - lo) / bins
     raw = F.floor((value - lo) / width).cast("int") + 1
-    return F.least(F.greatest(raw, F.lit(1)), F.lit(bins))
+    return F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
 
 
 def bin_edges(lo: Column, hi: Column, b: Column, bins: int) -> tuple[Column, Column]:

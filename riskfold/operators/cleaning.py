@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.parsing import (
@@ -49,6 +49,11 @@ def policy_features(policies: DataFrame, date_col: str = "TransactionDate",
     )
 
 
+def margin_no_nan() -> Column:
+    """Premium minus claims with NaN amounts read as missing."""
+    return margin(nan_to_null("TotalPremium"), nan_to_null("TotalClaims"))
+
+
 def with_loss_features(df: DataFrame) -> DataFrame:
     """Add LossRatio and HasClaim next to existing columns (NaN as null)."""
     premium = nan_to_null("TotalPremium")
