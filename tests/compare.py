@@ -24,7 +24,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if hasattr(v, "item"):
+    if hasattr(v, "item") and not type(v).__name__ == "ndarray":
         try:
             v = v.item()
         except (ValueError, AttributeError):
@@ -33,6 +33,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return datetime.datetime(v.year, v.month, v.day)
     return v
