@@ -29,6 +29,11 @@ FOREST = {"numTrees": 200, "maxDepth": 10, "seed": 42}
 BOOSTED = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.05, "subsamplingRate": 0.8,
            "featureSubsetStrategy": "0.8", "seed": 42}
 
+# MLlib's boosting is first-order with no penalty on leaf values, so on
+# heavy-tailed claim amounts a depth-6 tree isolates single extreme claims.
+# Requiring 20 rows per leaf plays the part of a leaf-value penalty.
+SEVERITY_LEAF_ROWS = 20
+
 
 def estimator(name: str, label: str, n_train: int | None = None, **overrides):
     """The MLlib estimator behind a model name, reading ``features``."""
@@ -40,7 +45,8 @@ def estimator(name: str, label: str, n_train: int | None = None, **overrides):
         return RandomForestRegressor(featureSubsetStrategy="all",
                                      **{**FOREST, **overrides}, **common)
     if name == "severity_boosted":
-        return GBTRegressor(lossType="squared", **{**BOOSTED, **overrides}, **common)
+        return GBTRegressor(lossType="squared", minInstancesPerNode=SEVERITY_LEAF_ROWS,
+                            **{**BOOSTED, **overrides}, **common)
     if name == "claim_logistic":
         # Summed log loss + 0.5 |w|^2 equals MLlib's mean loss + (1 / n) * 0.5 |w|^2.
         reg = 1.0 / max(n_train or 1, 1)
