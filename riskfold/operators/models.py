@@ -45,8 +45,8 @@ def estimator(name: str, label: str, n_train: int | None = None, **overrides):
         return RandomForestRegressor(featureSubsetStrategy="all",
                                      **{**FOREST, **overrides}, **common)
     if name == "severity_boosted":
-        return GBTRegressor(lossType="squared", minInstancesPerNode=SEVERITY_LEAF_ROWS,
-                            **{**BOOSTED, **overrides}, **common)
+        return GBTRegressor(lossType="squared", **{"minInstancesPerNode": SEVERITY_LEAF_ROWS,
+                                                   **BOOSTED, **overrides}, **common)
     if name == "claim_logistic":
         # Summed log loss + 0.5 |w|^2 equals MLlib's mean loss + (1 / n) * 0.5 |w|^2.
         reg = 1.0 / max(n_train or 1, 1)
