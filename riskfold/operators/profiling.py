@@ -62,28 +62,49 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _distinct_text(c: Column, dtype: T.DataType) -> Column:
+    """Text that is equal exactly when values are equal (-0.0 reads as 0.0)."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "ReceivedAt"),
                    approx_rsd: float | None = None) -> DataFrame:
     """Per column: type, distinct present values and the first present value.
 
     The first value belongs to the row with the smallest ``order`` among rows
-    where the column is present. Distinct counts are exact unless
-    ``approx_rsd`` asks for HyperLogLog++ with that relative error.
+    where the column is present; it is picked with ``min_by`` over the typed
+    values in one global aggregate and formatted afterwards, on one row.
+    Distinct counts come from the unpivoted (column, value-as-text) pairs:
+    exact counts use a distinct aggregate (partial aggregation removes repeats
+    before the shuffle), approximate ones one HyperLogLog++ sketch per column
+    with relative error ``approx_rsd``.
     """
+    names = df.columns
     key = F.struct(*[F.col(c) for c in order])
-    aggs = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        ok = ~is_missing(df, f.name)
-        v = F.when(ok, c)
-        distinct = (F.approx_count_distinct(v, approx_rsd) if approx_rsd
-                    else F.count_distinct(v))
-        first = F.min_by(value_text(c, f.dataType), F.when(ok, key))
-        aggs.append(F.struct(
-            F.lit(sql_type_name(f.dataType)).alias("DataType"),
-            distinct.cast("bigint").alias("DistinctCount"),
-            F.coalesce(first, F.lit("NaN")).alias("FirstValue")).alias(f.name))
-    return _stack_structs(df.agg(*aggs), df.columns)
+    present = {c: ~is_missing(df, c) for c in names}
+    firsts = df.agg(*[F.min_by(F.col(c), F.when(present[c], key)).alias(c) for c in names])
+    first_text = firsts.select(*[F.coalesce(value_text(F.col(c), df.schema[c].dataType),
+                                            F.lit("NaN")).alias(c) for c in names])
+    pairs = ", ".join(f"'{c}', `{c}`" for c in names)
+    first_long = first_text.selectExpr(f"stack({len(names)}, {pairs}) as (ColumnName, FirstValue)")
+    long = (df.select(*[F.when(present[c], _distinct_text(F.col(c), df.schema[c].dataType)).alias(c)
+                        for c in names])
+            .selectExpr(f"stack({len(names)}, {pairs}) as (ColumnName, Value)")
+            .filter(F.col("Value").isNotNull()))
+    if approx_rsd:
+        counts = long.groupBy("ColumnName").agg(
+            F.approx_count_distinct("Value", approx_rsd).alias("DistinctCount"))
+    else:
+        counts = long.distinct().groupBy("ColumnName").agg(F.count(F.lit(1)).alias("DistinctCount"))
+    types = df.sparkSession.createDataFrame(
+        [(c, sql_type_name(df.schema[c].dataType)) for c in names], "ColumnName string, DataType string")
+    return (F.broadcast(types).join(first_long, "ColumnName")
+            .join(counts, "ColumnName", "left")
+            .select("ColumnName", "DataType",
+                    F.coalesce(F.col("DistinctCount"), F.lit(0)).cast("bigint").alias("DistinctCount"),
+                    "FirstValue"))
 
 
 def numeric_summary(df: DataFrame, columns: list[str],
@@ -92,26 +113,26 @@ def numeric_summary(df: DataFrame, columns: list[str],
                     moments: bool = True) -> DataFrame:
     """Count, mean, sample std, min, percentiles, max, adjusted skew and kurtosis.
 
-    Percentiles interpolate linearly at (n - 1) q; with ``approx_accuracy``
-    they come from ``percentile_approx`` instead (rank error about 1/accuracy).
+    The columns are unpivoted to (column, value) and summarised by one
+    grouped aggregate, which keeps the generated code small however many
+    columns are described; partial aggregation leaves one row per column and
+    task before the shuffle. Percentiles interpolate linearly at (n - 1) q;
+    with ``approx_accuracy`` they come from ``percentile_approx`` instead
+    (rank error about 1 / accuracy, bounded memory).
     """
     labels = [f"P{int(round(q * 100))}" for q in quantiles]
     qs = F.array(*[F.lit(q) for q in quantiles])
-    aggs = []
-    for name in columns:
-        x = nan_to_null(F.col(name).cast("double"))
-        if approx_accuracy:
-            pct = F.percentile_approx(x, qs, approx_accuracy).cast("array<double>")
-        else:
-            pct = F.percentile(x, qs)
-        fields = [F.count(x).alias("Count"), F.avg(x).alias("Mean"),
-                  F.stddev_samp(x).alias("Std"), F.min(x).alias("Min"), pct.alias("_p"),
-                  F.max(x).alias("Max")]
-        if moments:
-            fields += [F.skewness(x).alias("_g1"), F.kurtosis(x).alias("_g2"),
-                       F.var_pop(x).alias("_var")]
-        aggs.append(F.struct(*fields).alias(name))
-    long = _stack_structs(df.agg(*aggs), columns)
+    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+    long = (df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+            .selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, x)"))
+    x = F.col("x")
+    pct = (F.percentile_approx(x, qs, approx_accuracy).cast("array<double>") if approx_accuracy
+           else F.percentile(x, qs))
+    fields = [F.count(x).alias("Count"), F.avg(x).alias("Mean"), F.stddev_samp(x).alias("Std"),
+              F.min(x).alias("Min"), pct.alias("_p"), F.max(x).alias("Max")]
+    if moments:
+        fields += [F.skewness(x).alias("_g1"), F.kurtosis(x).alias("_g2"), F.var_pop(x).alias("_var")]
+    agg = long.groupBy("ColumnName").agg(*fields)
     out = [F.col("ColumnName"), F.col("Count").cast("bigint"), "Mean",
            F.when(F.col("Count") >= 2, F.col("Std")).alias("Std"), "Min"]
     out += [F.col("_p")[i].cast("double").alias(label) for i, label in enumerate(labels)]
@@ -119,7 +140,7 @@ def numeric_summary(df: DataFrame, columns: list[str],
     if moments:
         out += [adjusted_skewness(F.col("Count"), F.col("_g1"), F.col("_var")).alias("Skewness"),
                 adjusted_kurtosis(F.col("Count"), F.col("_g2"), F.col("_var")).alias("Kurtosis")]
-    return long.select(*out)
+    return agg.select(*out)
 
 
 def categorical_top_values(df: DataFrame, columns: list[str], n: int = 10) -> DataFrame:
@@ -216,26 +237,57 @@ def numeric_histograms(df: DataFrame, columns: list[str], bins: int = 40,
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r for each pair (strict lower triangle) on rows where both exist.
 
-    All pairs come from one aggregate of co-moments (``regr_sxx``, ``regr_syy``,
-    ``regr_sxy`` skip rows where either value is null). r is null for fewer than
-    two rows or a column that is constant on them.
+    Rows are grouped by their pattern of present columns: within a pattern a
+    column is either always present or always absent, so one aggregate of
+    sums, cross-products, minima and maxima per pattern (a handful of groups,
+    combined map-side before the shuffle) holds everything every pair needs.
+    Values are shifted by their column minimum first, which keeps the sums of
+    squares well conditioned. r is null for fewer than two rows or a column
+    that is constant on the pair's rows.
     """
-    xs = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
-    proj = df.select(*[x.alias(c) for c, x in xs.items()])
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        ya, xb = F.col(b), F.col(a)
-        aggs.append(F.struct(
-            F.lit(a).alias("ColumnA"), F.lit(b).alias("ColumnB"),
-            F.regr_count(ya, xb).alias("n"), F.regr_sxx(ya, xb).alias("sxx"),
-            F.regr_syy(ya, xb).alias("syy"), F.regr_sxy(ya, xb).alias("sxy")).alias(f"p{k}"))
-    row = proj.agg(*aggs)
-    long = row.select(F.explode(F.array(*[F.col(f"p{k}") for k in range(len(pairs))])).alias("s"))
-    r = F.when((F.col("s.n") >= 2) & (F.col("s.sxx") > 0) & (F.col("s.syy") > 0),
-               F.col("s.sxy") / F.sqrt(F.col("s.sxx") * F.col("s.syy")))
-    return long.select(F.col("s.ColumnA").alias("ColumnA"), F.col("s.ColumnB").alias("ColumnB"),
-                       F.col("s.n").cast("bigint").alias("Rows"), r.alias("R"))
+    k = len(columns)
+    xs = [nan_to_null(F.col(c).cast("double")).alias(c) for c in columns]
+    proj = df.select(*xs)
+    mins = proj.agg(*[F.min(c).alias(f"_m{i}") for i, c in enumerate(columns)])
+    shifted = proj.crossJoin(F.broadcast(mins)).select(
+        *[(F.col(c) - F.col(f"_m{i}")).alias(f"x{i}") for i, c in enumerate(columns)])
+    pattern = sum((F.when(F.col(f"x{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+                   for i in range(k)), F.lit(0))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i in range(k):
+        xi = F.col(f"x{i}")
+        aggs += [F.sum(xi).alias(f"s{i}"), F.min(xi).alias(f"lo{i}"), F.max(xi).alias(f"hi{i}")]
+        aggs += [F.sum(xi * F.col(f"x{j}")).alias(f"p{i}_{j}") for j in range(i, k)]
+    per_pattern = shifted.groupBy(pattern.alias("pat")).agg(*aggs)
+    # Each pattern row becomes one row per pair it covers; pairs then sum up.
+    pair_rows = []
+    for i in range(k):
+        for j in range(i + 1, k):
+            pair_rows.append(
+                f"'{columns[i]}', '{columns[j]}', {(1 << i) | (1 << j)}, s{i}, s{j}, p{i}_{i}, "
+                f"p{j}_{j}, p{i}_{j}, lo{i}, hi{i}, lo{j}, hi{j}")
+    cols = "ColumnA, ColumnB, mask, sx, sy, sxx, syy, sxy, xlo, xhi, ylo, yhi"
+    stacked = per_pattern.selectExpr(
+        "n", "pat", f"stack({len(pair_rows)}, {', '.join(pair_rows)}) as ({cols})")
+    covered = stacked.filter(F.col("pat").bitwiseAND(F.col("mask")) == F.col("mask"))
+    sums = covered.groupBy("ColumnA", "ColumnB").agg(
+        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
+        F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"),
+        F.min("xlo").alias("xlo"), F.max("xhi").alias("xhi"),
+        F.min("ylo").alias("ylo"), F.max("yhi").alias("yhi"))
+    pairs_all = df.sparkSession.createDataFrame(
+        [(columns[i], columns[j]) for i in range(k) for j in range(i + 1, k)],
+        "ColumnA string, ColumnB string")
+    long = F.broadcast(pairs_all).join(sums, ["ColumnA", "ColumnB"], "left") \
+        .withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
+    n = F.col("n").cast("double")
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    varying = (F.col("xlo") < F.col("xhi")) & (F.col("ylo") < F.col("yhi"))
+    r = F.when((F.col("n") >= 2) & varying & (cxx > 0) & (cyy > 0),
+               F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0)))
+    return long.select("ColumnA", "ColumnB", F.col("n").cast("bigint").alias("Rows"), r.alias("R"))
 
 
 def _box_from(values: DataFrame, keys: list[str], value: str, quart: DataFrame,

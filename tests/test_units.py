@@ -185,3 +185,15 @@ def test_null_keys_are_dropped_except_in_top_values(spark):
     assert [r["Segment"] for r in portfolio.loss_ratio_breakdown(df).collect()] == ["a"]
     top = profiling.categorical_top_values(df, ["Province"]).orderBy("Rank").collect()
     assert [(r["Value"], r["Rows"]) for r in top] == [(None, 2), ("a", 1)]
+
+
+def test_correlation_is_null_when_constant_on_the_pairs_rows(spark):
+    # y varies overall but is constant where x is present.
+    df = spark.createDataFrame([(1.0, 5.0, 1.0), (2.0, 5.0, 2.0), (3.0, 5.0, 2.5),
+                                (None, 9.0, 4.0), (None, 1.0, 5.0)], "x double, y double, z double")
+    got = {(r["ColumnA"], r["ColumnB"]): (r["Rows"], r["R"])
+           for r in profiling.correlation_matrix(df, ["x", "y", "z"]).collect()}
+    assert got[("x", "y")] == (3, None)
+    assert got[("x", "z")][0] == 3 and got[("x", "z")][1] == pytest.approx(0.98198050606, abs=1e-9)
+    import numpy as np
+    assert got[("y", "z")][1] == pytest.approx(np.corrcoef([5, 5, 5, 9, 1], [1, 2, 2.5, 4, 5])[0, 1])
