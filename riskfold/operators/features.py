@@ -141,3 +141,15 @@ def seeded_split(df: DataFrame, key: str = "CustomerID", fraction: float = 0.2,
             .select(key, *strata, (F.col("_before") + F.row_number().over(wr) <= F.col("_quota"))
                     .alias("IsTest")))
     return inner.unionByName(edge)
+
+
+def align_features(df: DataFrame, features: list[str], key: str | None = "CustomerID",
+                   fill: float = 0.0) -> DataFrame:
+    """Reorder columns to a model's feature list, add absent ones as ``fill``, drop extras.
+
+    Lets a frame built from a different table layout be scored by a fitted model.
+    """
+    present = set(df.columns)
+    cols = [F.col(c).cast("double").alias(c) if c in present else F.lit(fill).cast("double").alias(c)
+            for c in features]
+    return df.select(*([key] if key and key in present else []), *cols)

@@ -104,6 +104,11 @@ def risk_hypothesis_suite(spark: SparkSession, tables_dir: str, alpha: float = 0
         "Reject", F.coalesce(F.col("PValue") < alpha, F.lit(False)))
 
 
+def hypothesis_summary(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+    """The seven tests as a readable report: statistic and p-value as text."""
+    return hypothesis.format_summary(risk_hypothesis_suite(spark, tables_dir, alpha))
+
+
 def write_hypothesis_report(spark: SparkSession, tables_dir: str, report_path: str,
                             alpha: float = 0.05) -> DataFrame:
     """Run the seven tests and write them as a one-file CSV report."""

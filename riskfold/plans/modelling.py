@@ -265,3 +265,26 @@ def write_two_part_pricing(spark: SparkSession, tables_dir: str, out_path: str |
     out_path = out_path or run_folder(spark, "two_part_pricing")
     write_csv(two_part_pricing(spark, tables_dir), out_path)
     return out_path
+
+
+def shap_summary(spark: SparkSession, tables_dir: str, top_n: int = 10,
+                 background_size: int = 100) -> DataFrame:
+    """Mean absolute SHAP attribution per feature of the boosted severity model.
+
+    Attributions are computed for every held-out claimant against a background
+    of ``background_size`` held-out claimants chosen by a seeded hash; the
+    fitted trees are read from the saved model.
+    """
+    from riskfold.operators import explain
+    data = ModelData(spark, tables_dir)
+    model = data.severity_model("severity_boosted")
+    test = data.severity_split()[1].select("CustomerID", *features.FEATURE_COLUMNS)
+    inputs = explain.model_inputs(model, test, "CustomerID")
+    background = explain.background_rows(inputs, "CustomerID", background_size)
+    gbt = model.stages[-1]
+    paths = explain.leaf_paths(explain.ensemble_nodes(spark, data.path("severity_boosted")),
+                               list(gbt.treeWeights), depth=gbt.getMaxDepth())
+    values = explain.explain_rows(inputs, "CustomerID", "x", background, paths,
+                                  features.FEATURE_COLUMNS, gbt.getMaxDepth())
+    return explain.mean_abs_shap(values, top_n).select(
+        F.lit("severity_boosted").alias("ModelName"), "Rank", "Feature", "MeanAbsShap")

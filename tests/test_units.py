@@ -197,3 +197,21 @@ def test_correlation_is_null_when_constant_on_the_pairs_rows(spark):
     assert got[("x", "z")][0] == 3 and got[("x", "z")][1] == pytest.approx(0.98198050606, abs=1e-9)
     import numpy as np
     assert got[("y", "z")][1] == pytest.approx(np.corrcoef([5, 5, 5, 9, 1], [1, 2, 2.5, 4, 5])[0, 1])
+
+
+def test_align_features_adds_missing_and_drops_extra(spark):
+    from riskfold.operators.features import align_features
+    df = spark.createDataFrame([("A", 1.0, 7, "x")], "CustomerID string, b double, a long, extra string")
+    out = align_features(df, ["a", "b", "c"])
+    assert out.columns == ["CustomerID", "a", "b", "c"]
+    assert tuple(out.first()) == ("A", 7.0, 1.0, 0.0)
+
+
+def test_summary_formats_statistics(spark):
+    res = spark.createDataFrame([("h", "chi2", 18.2576941, 4.0, None, 0.0010985, True),
+                                 ("w", "welch", -0.2321, 203.9, None, 0.8166, False)],
+                                "Hypothesis string, Test string, Statistic double, DF1 double, "
+                                "DF2 double, PValue double, Reject boolean")
+    rows = {r["Hypothesis"]: r for r in hypothesis.format_summary(res).collect()}
+    assert rows["h"]["Statistic"] == "chi2 = 18.2577" and rows["h"]["p-value"] == "1.0985e-03"
+    assert rows["h"]["Decision"] == "Reject H0" and rows["w"]["Statistic"] == "t = -0.2321"
