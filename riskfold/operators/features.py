@@ -115,21 +115,23 @@ def seeded_split(df: DataFrame, key: str = "CustomerID", fraction: float = 0.2,
         exact = F.col("_size").cast("decimal(38,0)") * F.lit(frac)
         sizes = sizes.withColumns({"_floor": F.floor(exact).cast("bigint"),
                                    "_rem": exact - F.floor(exact)})
-        total_k = sizes.agg(_quota(F.sum("_size"), fraction).alias("_k"),
-                            F.sum("_floor").alias("_base"))
+        # Test rows still to hand out after every class got its floor share.
+        extra = sizes.agg(_quota(F.sum("_size"), fraction) - F.sum("_floor")).scalar()
+        # One row per class: the ordering window runs over the few classes only.
         w = Window.orderBy(F.col("_rem").desc(), F.col(stratum).asc_nulls_last())
-        quotas = (sizes.crossJoin(total_k)
-                  .withColumn("_rank", F.row_number().over(w))
-                  .select(*strata, (F.col("_floor") + F.when(
-                      F.col("_rank") <= F.col("_k") - F.col("_base"), 1).otherwise(0))
-                      .alias("_quota")))
+        quotas = (sizes.withColumn("_rank", F.row_number().over(w))
+                  .select(*strata, (F.col("_floor") + F.when(F.col("_rank") <= extra, 1)
+                                    .otherwise(0)).alias("_quota")))
     else:
-        quotas = sizes.select(_quota(F.col("_size"), fraction).alias("_quota"))
+        quotas = None
     wb = (Window.partitionBy(*strata).orderBy("_b")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cum = (buckets.withColumn("_after", F.sum("_n").over(wb))
            .withColumn("_before", F.col("_after") - F.col("_n")))
-    cum = cum.join(quotas, strata) if strata else cum.crossJoin(quotas)
+    if strata:
+        cum = cum.join(quotas, strata)
+    else:
+        cum = cum.withColumn("_quota", sizes.agg(_quota(F.sum("_size"), fraction)).scalar())
     # At most 65,536 buckets per stratum: a bounded table, broadcast to the rows.
     plan = cum.select(*strata, "_b", "_before", "_after", "_quota")
     marked = rows.join(F.broadcast(plan), strata + ["_b"])

@@ -17,40 +17,45 @@ from riskfold.functions.distributions import (
     chi2_upper_tail, decision, f_upper_tail, t_two_sided)
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    return left.join(right, keys) if keys else left.crossJoin(right)
-
-
 def chi_squared_from_counts(cells: DataFrame, keys: list[str] | None = None,
                             alpha: float = 0.05) -> DataFrame:
     """Chi-squared test of independence per ``keys`` from observed counts.
 
     ``cells`` holds ``keys`` plus ``g`` (group), ``o`` (outcome) and ``n``, the
-    observed count of each combination that occurs. The table is zero-filled
-    per key; expected counts are row total x column total / N over all cells;
-    Yates' correction applies when there is one degree of freedom; with none,
-    the statistic is 0 and p is 1. Returns keys, Groups, Chi2, DoF, PValue,
-    Decision.
+    observed count of each combination that occurs. The outcome labels (few,
+    size-checked) are pivoted into columns, so each group is one row holding
+    a count for every outcome, 0 where none occurred. Expected counts are row
+    total x column total / N; Yates' correction applies when there is one
+    degree of freedom; with none, the statistic is 0 and p is 1. Returns
+    keys, Groups, Chi2, DoF, PValue, Decision.
     """
-    keys = keys or []
-    gs = cells.select(*keys, "g").distinct()
-    os_ = cells.select(*keys, "o").distinct()
-    full = (_join(gs, os_, keys).join(cells, keys + ["g", "o"], "left")
-            .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("double")))
-    rows = full.groupBy(*keys, "g").agg(F.sum("n").alias("rt"))
-    cols = full.groupBy(*keys, "o").agg(F.sum("n").alias("ct"))
-    tot = _join(
-        _join(full.groupBy(*keys).agg(F.sum("n").alias("_total")),
-              gs.groupBy(*keys).agg(F.count(F.lit(1)).alias("r")), keys),
-        os_.groupBy(*keys).agg(F.count(F.lit(1)).alias("c")), keys)
-    cell = _join(full.join(rows, keys + ["g"]).join(cols, keys + ["o"]), tot, keys)
-    e = F.col("rt") * F.col("ct") / F.col("_total")
-    dof = (F.col("r") - 1) * (F.col("c") - 1)
-    dev = F.abs(F.col("n") - e)
-    term = F.when(dof == 1, F.pow(F.greatest(dev - 0.5, F.lit(0.0)), 2) / e) \
-        .otherwise(F.pow(dev, 2) / e)
-    stat = cell.groupBy(*keys).agg(F.sum(term).alias("_chi2"), F.first(dof).alias("DoF"),
-                                   F.first("r").alias("Groups"))
+    from riskfold.operators.portfolio import present_values
+    keys = list(keys or [])
+    ks = keys or ["_all"]
+    if not keys:
+        cells = cells.withColumn("_all", F.lit(0))
+    outcomes = present_values(cells, "o")
+    wide = cells.groupBy(*ks, "g").pivot("o", outcomes).agg(F.sum("n"))
+    m = len(outcomes)
+    obs = wide.select(*ks, "g", *[F.coalesce(wide[c], F.lit(0)).cast("double").alias(f"_o{i}")
+                                  for i, c in enumerate(wide.columns[len(ks) + 1:])])
+    row_total = sum((F.col(f"_o{i}") for i in range(m)), F.lit(0.0))
+    obs = obs.withColumn("_rt", row_total)
+    totals = obs.groupBy(*ks).agg(*[F.sum(f"_o{i}").alias(f"_ct{i}") for i in range(m)],
+                                  F.sum("_rt").alias("_total"), F.count(F.lit(1)).alias("_r"))
+    joined = obs.join(totals, ks)
+    c = sum((F.when(F.col(f"_ct{i}") > 0, 1).otherwise(0) for i in range(m)), F.lit(0))
+    dof = (F.col("_r") - 1) * (c - 1)
+    terms = []
+    for i in range(m):
+        e = F.col("_rt") * F.col(f"_ct{i}") / F.col("_total")
+        dev = F.abs(F.col(f"_o{i}") - e)
+        term = F.when(dof == 1, F.pow(F.greatest(dev - 0.5, F.lit(0.0)), 2) / e) \
+            .otherwise(F.pow(dev, 2) / e)
+        terms.append(F.when(F.col(f"_ct{i}") > 0, term).otherwise(F.lit(0.0)))
+    cell_sum = sum(terms, F.lit(0.0))
+    stat = joined.groupBy(*ks).agg(F.sum(cell_sum).alias("_chi2"), F.first(dof).alias("DoF"),
+                                   F.first("_r").alias("Groups"))
     chi2 = F.when(F.col("DoF") == 0, F.lit(0.0)).otherwise(F.col("_chi2"))
     p = chi2_upper_tail(chi2, F.col("DoF"))
     return stat.select(*keys, F.col("Groups").cast("bigint"), chi2.alias("Chi2"),
@@ -145,25 +150,22 @@ def anova_from_moments(g: DataFrame, min_group_size: int = 2, alpha: float = 0.0
     """
     ing = F.col("N") >= min_group_size
     g2 = g.withColumn("InTest", ing)
-    tot = g2.filter("InTest").agg(
+    tested = g2.filter("InTest")
+    tot = tested.agg(F.struct(
         F.count(F.lit(1)).alias("k"), F.sum("N").alias("NT"),
-        (F.sum(F.col("N") * F.col("Mean")) / F.sum("N")).alias("m"))
-    parts = (g2.filter("InTest").crossJoin(F.broadcast(tot))
-             .agg(F.sum(F.col("N") * F.pow(F.col("Mean") - F.col("m"), 2)).alias("ssb"),
-                  F.sum((F.col("N") - 1) * F.coalesce(F.col("Var"), F.lit(0.0))).alias("ssw"),
-                  F.first("k").alias("k"), F.first("NT").alias("NT")))
-    d1 = (F.col("k") - 1)
-    d2 = (F.col("NT") - F.col("k"))
-    ok = (d1 >= 1) & (d2 >= 1) & (F.col("ssw") > 0)
-    fstat = F.when(ok, (F.col("ssb") / d1) / (F.col("ssw") / d2))
-    test = parts.select(fstat.alias("FStat"), d1.cast("bigint").alias("DF1"),
-                        d2.cast("bigint").alias("DF2"))
-    p = f_upper_tail(F.col("FStat"), F.col("DF1"), F.col("DF2"))
-    test = test.select("FStat", "DF1", "DF2", p.alias("PValue"),
-                       decision(p, alpha).alias("Decision"))
-    return (g2.crossJoin(F.broadcast(test))
-            .select("GroupValue", F.col("N").cast("bigint"), "Mean", "InTest", "FStat",
-                    "DF1", "DF2", "PValue", "Decision"))
+        (F.sum(F.col("N") * F.col("Mean")) / F.sum("N")).alias("m"))).scalar()
+    parts = tested.agg(F.struct(
+        F.sum(F.col("N") * F.pow(F.col("Mean") - tot["m"], 2)).alias("ssb"),
+        F.sum((F.col("N") - 1) * F.coalesce(F.col("Var"), F.lit(0.0))).alias("ssw"))).scalar()
+    d1 = (tot["k"] - 1)
+    d2 = (tot["NT"] - tot["k"])
+    ok = (d1 >= 1) & (d2 >= 1) & (parts["ssw"] > 0)
+    fstat = F.when(ok, (parts["ssb"] / d1) / (parts["ssw"] / d2))
+    p = f_upper_tail(fstat, d1, d2)
+    return g2.select("GroupValue", F.col("N").cast("bigint"), "Mean", "InTest",
+                     fstat.alias("FStat"), d1.cast("bigint").alias("DF1"),
+                     d2.cast("bigint").alias("DF2"), p.alias("PValue"),
+                     decision(p, alpha).alias("Decision"))
 
 
 def anova_test(view: DataFrame, group: str = "Province", value: str = "ClaimAmount",

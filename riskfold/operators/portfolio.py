@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.parsing import parse_bool, parse_timestamp
+from riskfold.functions.parsing import parse_timestamp
 from riskfold.functions.values import (
     has_claim, nan_to_null, policy_loss_ratio, ratio_of_sums)
 
@@ -98,16 +98,13 @@ def province_metrics(policies: DataFrame, by: str = "Province") -> DataFrame:
 def risk_profit_matrix(policies: DataFrame, by: str = "Province") -> DataFrame:
     """Mean premium against mean loss ratio with counts and bubble sizes.
 
-    The largest count is a one-row aggregate of the (small) per-segment
-    result, joined back by broadcast.
+    The largest count is a scalar subquery over the (small) per-segment result.
     """
     seg = _segment_means(policies, by)
-    top = seg.agg(F.max("PolicyCount").alias("_max"))
-    return (seg.crossJoin(F.broadcast(top))
-            .select(by, "MeanPremium", "MeanLossRatio", "PolicyCount",
-                    (F.col("PolicyCount") / F.col("_max") * 2000 + 200).cast("double")
-                    .alias("BubbleSize"),
-                    _loss_flag().alias("Loss")))
+    top = seg.agg(F.max("PolicyCount")).scalar()
+    return seg.select(by, "MeanPremium", "MeanLossRatio", "PolicyCount",
+                      (F.col("PolicyCount") / top * 2000 + 200).cast("double").alias("BubbleSize"),
+                      _loss_flag().alias("Loss"))
 
 
 def gender_risk_profile(policies: DataFrame, by: str = "Gender") -> DataFrame:
@@ -160,18 +157,34 @@ def loss_ratio_pivot_wide(long: DataFrame) -> DataFrame:
     return long.groupBy("RowValue").pivot("ColValue").agg(F.first("MeanLossRatio"))
 
 
+# Most labels a zero-filled table may have along its pivoted side.
+MAX_PIVOT_VALUES = 10_000
+
+
+def present_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
+    """Sorted distinct present values of a label column, checked to be few."""
+    values = [r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct()
+              .orderBy(col).limit(limit + 1).collect()]
+    if len(values) > limit:
+        raise ValueError(f"{col} has more than {limit} distinct values to pivot on")
+    return values
+
+
 def zero_filled_counts(df: DataFrame, a: str, b: str, count_name: str = "Count") -> DataFrame:
     """Counts of every (a, b) combination of present values, 0 for unseen ones.
 
-    The observed counts come from a hash aggregate. The full grid is the
-    product of the two lists of distinct labels, which are small (labels,
-    not rows); AQE picks the join strategy for it from their runtime sizes.
+    One aggregate pivots the (few, size-checked) labels of ``b`` into columns,
+    so each value of ``a`` gets a count for every label of ``b`` in one row;
+    the row is then unpivoted with missing counts as 0.
     """
     kept = df.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
-    counts = kept.groupBy(a, b).agg(F.count(F.lit(1)).alias(count_name))
-    grid = counts.select(a).distinct().crossJoin(counts.select(b).distinct())
-    return (grid.join(counts, [a, b], "left")
-            .withColumn(count_name, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint")))
+    labels = present_values(kept, b)
+    wide = kept.groupBy(a).pivot(b, labels).count()
+    dtype = kept.schema[b].dataType
+    cells = F.array(*[F.struct(F.lit(v).cast(dtype).alias(b),
+                               F.coalesce(wide[c], F.lit(0)).cast("bigint").alias(count_name))
+                      for v, c in zip(labels, wide.columns[1:])])
+    return wide.select(a, F.inline(cells))
 
 
 def contingency_table(view: DataFrame, group: str = "Province",
@@ -218,9 +231,9 @@ def tail_concentration(policies: DataFrame, col: str = "TotalClaims", q: float =
                        approx_accuracy: int | None = None) -> DataFrame:
     """Share of claim value strictly above the q-th percentile of all policies.
 
-    The threshold is one aggregate (exact by default; ``approx_accuracy`` uses
-    ``percentile_approx`` with bounded memory), broadcast back as one row for a
-    second aggregate of the rows above it.
+    The threshold is a scalar subquery (exact by default; ``approx_accuracy``
+    uses ``percentile_approx`` with bounded memory) used by a second aggregate
+    of the rows above it.
     """
     x = nan_to_null(col)
     values = policies.select(x.alias("_x")).filter(F.col("_x").isNotNull())
@@ -228,17 +241,11 @@ def tail_concentration(policies: DataFrame, col: str = "TotalClaims", q: float =
         thr = F.percentile_approx("_x", q, approx_accuracy).cast("double")
     else:
         thr = F.percentile("_x", F.lit(q)).cast("double")
-    threshold = values.agg(thr.alias("Threshold"))
-    above = F.col("_x") > F.col("Threshold")
-    return (values.crossJoin(F.broadcast(threshold))
-            .groupBy("Threshold")
-            .agg(F.count_if(above).alias("RowsAbove"),
+    threshold = values.agg(thr).scalar()
+    above = F.col("_x") > threshold
+    return (values.agg(F.count_if(above).alias("RowsAbove"),
                  _sum0(F.when(above, F.col("_x"))).alias("ClaimsAbove"),
                  _sum0(F.col("_x")).alias("TotalClaims"))
-            .select("Threshold", "RowsAbove", "ClaimsAbove", "TotalClaims",
+            .select(threshold.alias("Threshold"), "RowsAbove", "ClaimsAbove", "TotalClaims",
                     F.when(F.col("TotalClaims") != 0,
                            100.0 * F.col("ClaimsAbove") / F.col("TotalClaims")).alias("SharePct")))
-
-
-def parsed_flag(policies: DataFrame, flag: str = "Claimed") -> Column:
-    return parse_bool(F.col(flag))

@@ -2,8 +2,8 @@
 
 Per-column statistics are computed for all columns in one aggregate over a
 single scan, and the one-row result is unpivoted. Where a second pass needs
-values from the first (histogram ranges, box-plot fences), those values form
-one small row that is broadcast back. Exact percentiles use Spark's
+values from the first (histogram ranges, outlier fences), those values form
+one small row read by the second pass as a scalar subquery. Exact percentiles use Spark's
 ``percentile``, whose memory grows with the number of distinct values of a
 column; the ``approx_accuracy`` options switch to ``percentile_approx``.
 """
@@ -213,15 +213,15 @@ def numeric_histograms(df: DataFrame, columns: list[str], bins: int = 40,
         lo2, hi2 = bin_range(lo, hi)
         ranges.append(F.struct(logged.alias("lg"), lo2.alias("lo"), hi2.alias("hi")).alias(c))
     rng = raw.select(*ranges)
-    joined = df.select(*[x.alias(c) for c, x in xs.items()]).crossJoin(
-        F.broadcast(rng.select(*[F.col(c).alias(f"_r_{c}") for c in columns])))
+    # The ranges are one row, used by every binned row as a scalar subquery.
+    limits = rng.select(F.struct(*[F.col(c) for c in columns]).alias("r")).scalar()
     binned_cols = []
-    for c in columns:
-        r = F.col(f"_r_{c}")
-        v = F.when(r["lg"], F.log1p(F.col(c))).otherwise(F.col(c))
+    for c, x in xs.items():
+        r = limits[c]
+        v = F.when(r["lg"], F.log1p(x)).otherwise(x)
         binned_cols.append(bin_index(v, r["lo"], r["hi"], bins).alias(c))
     pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    counts = (joined.select(*binned_cols)
+    counts = (df.select(*binned_cols)
               .selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, Bin)")
               .filter(F.col("Bin").isNotNull())
               .groupBy("ColumnName", "Bin").agg(F.count(F.lit(1)).alias("Rows")))
@@ -248,9 +248,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     k = len(columns)
     xs = [nan_to_null(F.col(c).cast("double")).alias(c) for c in columns]
     proj = df.select(*xs)
-    mins = proj.agg(*[F.min(c).alias(f"_m{i}") for i, c in enumerate(columns)])
-    shifted = proj.crossJoin(F.broadcast(mins)).select(
-        *[(F.col(c) - F.col(f"_m{i}")).alias(f"x{i}") for i, c in enumerate(columns)])
+    mins = proj.agg(F.struct(*[F.min(c).alias(c) for c in columns])).scalar()
+    shifted = proj.select(*[(F.col(c) - mins[c]).alias(f"x{i}") for i, c in enumerate(columns)])
     pattern = sum((F.when(F.col(f"x{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
                    for i in range(k)), F.lit(0))
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -309,8 +308,8 @@ def box_stats(df: DataFrame, columns: list[str], log_scale: bool = True) -> Data
 
     With ``log_scale`` a column is taken as ``ln(1 + x)`` when its minimum is
     >= 0. One aggregate computes the minimum and the quartiles on both scales;
-    a second pass, with the fences broadcast as one row, finds whiskers and
-    outliers of all columns at once.
+    a second pass, joined by column name to the per-column quartiles (one row
+    per column, broadcast), finds whiskers and outliers of all columns at once.
     """
     qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
     aggs = []
@@ -366,15 +365,15 @@ def iqr_outliers(df: DataFrame, columns: list[str]) -> DataFrame:
                                (q1 - 1.5 * (q3 - q1)).alias("LowerFence"),
                                (q3 + 1.5 * (q3 - q1)).alias("UpperFence")).alias(c))
     fence_row = first.select("__rows", *fences)
-    joined = df.select(*[x.alias(c) for c, x in xs.items()]).crossJoin(
-        F.broadcast(fence_row.select(*[F.col(c).alias(f"_f_{c}") for c in columns])))
-    counts = joined.agg(*[
-        F.count_if((F.col(c) < F.col(f"_f_{c}.LowerFence")) | (F.col(c) > F.col(f"_f_{c}.UpperFence")))
-        .alias(c) for c in columns])
+    # The fences are one row, used by the counting pass as a scalar subquery.
+    limits = fence_row.select(F.struct(*[F.col(c) for c in columns]).alias("f")).scalar()
+    counts = df.agg(*[
+        F.count_if((x < limits[c]["LowerFence"]) | (x > limits[c]["UpperFence"])).alias(c)
+        for c, x in xs.items()])
     pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
     out = (counts.selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, Outliers)")
-           .join(_stack_structs(fence_row.drop("__rows"), columns), "ColumnName")
-           .crossJoin(fence_row.select("__rows")))
+           .join(_stack_structs(fence_row.select(*columns), columns), "ColumnName")
+           .withColumn("__rows", fence_row.select("__rows").scalar()))
     from riskfold.functions.values import round_half_even
     return out.select("ColumnName", "Q1", "Q3", "LowerFence", "UpperFence",
                       F.col("Outliers").cast("bigint"),
