@@ -12,10 +12,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Adaptive execution coalesces small shuffle partitions towards the advisory
+# size and splits skewed join partitions, so a generous shuffle partition count
+# serves both small and very large inputs.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

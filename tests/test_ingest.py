@@ -68,3 +68,19 @@ def test_load_clean_command_line_stage_reads_csv(spark, scratch):
     assert [got[k]["HasClaim"] for k in sorted(got)] == [0, 1, 0, 1]
     assert got["AC-001"]["TransactionYear"] == 2024
     assert got["AC-004"]["TransactionMonth"] == "2025-01"
+
+
+def test_validate_uploads_splits_clean_and_quarantined_rows(spark, scratch):
+    from riskfold.schema import FEED_SCHEMA
+    # Made-up upload lines: line 3 has an unreadable age and date, line 4 a bad flag.
+    base = ["PN-1", "30", "Male", "North", "Sedan", "1", "2", "3", "4", "5", "6", "False", "0", "10",
+            "0", "Comprehensive", "Make", "M-1", "NA", "10001", "2024-01-02"]
+    rows = [("u.csv", 2, *base),
+            ("u.csv", 3, *base[:1], "12d", *base[2:20], "2024-02-30"),
+            ("u.csv", 4, *base[:11], "Y", *base[12:])]
+    src = f"{scratch}/in"
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(src)
+    counts = I.validate_uploads(spark, src, f"{scratch}/clean", f"{scratch}/bad", fmt="parquet")
+    assert counts == {"read": 3, "clean": 1, "quarantined": 2}
+    bad = {r["LineNo"]: r["BadColumns"] for r in spark.read.parquet(f"{scratch}/bad").collect()}
+    assert bad == {3: ["Age", "TransactionDate"], 4: ["Claimed"]}
