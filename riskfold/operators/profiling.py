@@ -10,13 +10,13 @@ column; the ``approx_accuracy`` options switch to ``percentile_approx``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold.functions.bins import bin_edges, bin_index, bin_range
 from riskfold.functions.moments import adjusted_kurtosis, adjusted_skewness
-from riskfold.functions.values import is_missing, nan_to_null
+from riskfold.functions.values import is_missing, nan_to_null, round_half_even
 
 
 def _stack_structs(row: DataFrame, names: list[str]) -> DataFrame:
@@ -150,7 +150,6 @@ def categorical_top_values(df: DataFrame, columns: list[str], n: int = 10) -> Da
     ranking uses ``row_number`` with a limit, which Spark turns into a
     partial top-k before the shuffle (WindowGroupLimit).
     """
-    from pyspark.sql import Window
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in columns)
     long = df.selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, Value)")
     counts = long.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("Rows"))
@@ -374,7 +373,6 @@ def iqr_outliers(df: DataFrame, columns: list[str]) -> DataFrame:
     out = (counts.selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, Outliers)")
            .join(_stack_structs(fence_row.select(*columns), columns), "ColumnName")
            .withColumn("__rows", fence_row.select("__rows").scalar()))
-    from riskfold.functions.values import round_half_even
     return out.select("ColumnName", "Q1", "Q3", "LowerFence", "UpperFence",
                       F.col("Outliers").cast("bigint"),
                       round_half_even(100.0 * F.col("Outliers") / F.col("__rows"), 2)

@@ -11,10 +11,10 @@ explanation and pricing.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskfold.operators import current, features, models
+from riskfold.operators import current, explain, features, models
 from riskfold.session import input_fingerprint, model_folder, run_folder
 from riskfold.sources.tables import read_policies
 from riskfold.sources.uploads import write_csv
@@ -228,7 +228,6 @@ def feature_importance(spark: SparkSession, tables_dir: str, top_n: int = 10) ->
                         ("claim_boosted", data.claim_model("claim_boosted"))):
         rows += [(name, f, v) for f, v in models.feature_importances(model)]
     imp = spark.createDataFrame(rows, "ModelName string, Feature string, Importance double")
-    from pyspark.sql import Window
     w = Window.partitionBy("ModelName").orderBy(F.col("Importance").desc(), F.col("Feature"))
     return (imp.withColumn("Rank", F.row_number().over(w).cast("int"))
             .filter(F.col("Rank") <= top_n)
@@ -275,7 +274,6 @@ def shap_summary(spark: SparkSession, tables_dir: str, top_n: int = 10,
     of ``background_size`` held-out claimants chosen by a seeded hash; the
     fitted trees are read from the saved model.
     """
-    from riskfold.operators import explain
     data = ModelData(spark, tables_dir)
     model = data.severity_model("severity_boosted")
     test = data.severity_split()[1].select("CustomerID", *features.FEATURE_COLUMNS)
