@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.operators.features import FEATURE_COLUMNS
+from riskfold.session import shared_root
 
 SEVERITY_MODELS = ["severity_linear", "severity_forest", "severity_boosted"]
 CLAIM_MODELS = ["claim_logistic", "claim_forest", "claim_boosted"]
@@ -68,14 +69,17 @@ def as_training_frame(df: DataFrame, label: str, key: str = "CustomerID",
 
     The partition count follows the row count (not the cluster size), and
     rows are hash-partitioned by key and sorted, so a seeded fit sees the same
-    layout on any cluster. The frame is persisted for the iterative fit.
+    layout on any cluster. The frame is checkpointed to the shared folder, so
+    the iterative fit reads it back instead of replaying the feature lineage
+    when an executor is lost.
     """
     features = features or FEATURE_COLUMNS
     out = df.select(key, *[F.col(c).cast("double").alias(c) for c in features],
                     F.col(label).cast("double").alias("label"))
     if partitions is None:
         partitions = max(1, -(-out.count() // rows_per_partition))
-    return out.repartition(partitions, key).sortWithinPartitions(key).persist()
+    shared_root(df.sparkSession)
+    return out.repartition(partitions, key).sortWithinPartitions(key).checkpoint()
 
 
 def build_pipeline(name: str, n_train: int | None = None, features: list[str] | None = None,
