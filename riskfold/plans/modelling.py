@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.operators import current, explain, features, models
-from riskfold.session import input_fingerprint, model_folder, run_folder
+from riskfold.session import input_fingerprint, model_folder, run_folder, shared_root
 from riskfold.sources.tables import read_policies
 from riskfold.sources.uploads import write_csv
 
@@ -43,9 +43,16 @@ FROM l
 
 
 def model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 19 numeric model features per current policy, with the labels."""
+    """The 19 numeric model features per current policy, with the labels.
+
+    The code table (one row per distinct label) is checkpointed to the shared
+    folder first, so the five label lookups read that small table instead of
+    each repeating the reduction to current policies.
+    """
     cur = current_policies(spark, tables_dir)
-    return features.model_features(cur, features.label_encoding(cur))
+    shared_root(spark)
+    codes = features.label_encoding(cur).checkpoint()
+    return features.model_features(cur, codes)
 
 
 MODEL_FEATURES_SQL = """
