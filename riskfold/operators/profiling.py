@@ -70,7 +70,7 @@ def _distinct_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "ReceivedAt"),
-                   approx_rsd: float | None = None) -> DataFrame:
+                   approx_rsd: float | None = None, exact_below: int = 1000) -> DataFrame:
     """Per column: type, distinct present values and the first present value.
 
     The first value belongs to the row with the smallest ``order`` among rows
@@ -79,7 +79,8 @@ def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "Recei
     Distinct counts come from the unpivoted (column, value-as-text) pairs:
     exact counts use a distinct aggregate (partial aggregation removes repeats
     before the shuffle), approximate ones one HyperLogLog++ sketch per column
-    with relative error ``approx_rsd``.
+    with relative error ``approx_rsd``, replaced by an exact count for columns
+    whose sketch is below ``exact_below``.
     """
     names = df.columns
     key = F.struct(*[F.col(c) for c in order])
@@ -94,8 +95,15 @@ def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "Recei
             .selectExpr(f"stack({len(names)}, {pairs}) as (ColumnName, Value)")
             .filter(F.col("Value").isNotNull()))
     if approx_rsd:
-        counts = long.groupBy("ColumnName").agg(
+        # Sketch every column; count exactly where the sketch says the column is
+        # small (there partial aggregation already collapses the values).
+        sketch = long.groupBy("ColumnName").agg(
             F.approx_count_distinct("Value", approx_rsd).alias("DistinctCount"))
+        small = [r["ColumnName"] for r in sketch.filter(F.col("DistinctCount") < exact_below)
+                 .select("ColumnName").collect()]
+        exact = (long.filter(F.col("ColumnName").isin(small)).distinct()
+                 .groupBy("ColumnName").agg(F.count(F.lit(1)).alias("DistinctCount")))
+        counts = sketch.filter(~F.col("ColumnName").isin(small)).unionByName(exact)
     else:
         counts = long.distinct().groupBy("ColumnName").agg(F.count(F.lit(1)).alias("DistinctCount"))
     types = df.sparkSession.createDataFrame(
