@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.operators import current, explain, features, models
-from riskfold.session import input_fingerprint, model_folder, run_folder, shared_root
+from riskfold.session import input_fingerprint, model_folder, shared_root
 from riskfold.sources.tables import read_policies
 from riskfold.sources.uploads import write_csv
 
@@ -266,11 +266,11 @@ def two_part_pricing(spark: SparkSession, tables_dir: str, expense: float = 0.10
         (premium - F.col("TotalPremium")).alias("PremiumDiff"))
 
 
-def write_two_part_pricing(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> str:
+def write_two_part_pricing(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Run two-part pricing and write the table as CSV with CustomerID."""
-    out_path = out_path or run_folder(spark, "two_part_pricing")
-    write_csv(two_part_pricing(spark, tables_dir), out_path)
-    return out_path
+    table = two_part_pricing(spark, tables_dir)
+    write_csv(table, out_path)
+    return table
 
 
 def shap_summary(spark: SparkSession, tables_dir: str, top_n: int = 10,
