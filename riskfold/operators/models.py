@@ -64,7 +64,7 @@ def estimator(name: str, label: str, n_train: int | None = None, **overrides):
 
 def as_training_frame(df: DataFrame, label: str, key: str = "CustomerID",
                       features: list[str] | None = None, partitions: int | None = None,
-                      rows_per_partition: int = 200_000) -> DataFrame:
+                      rows_per_partition: int = 50_000) -> DataFrame:
     """Key, double features and a double label, laid out reproducibly.
 
     The partition count follows the row count (not the cluster size), and
