@@ -151,21 +151,25 @@ def anova_from_moments(g: DataFrame, min_group_size: int = 2, alpha: float = 0.0
     ing = F.col("N") >= min_group_size
     g2 = g.withColumn("InTest", ing)
     tested = g2.filter("InTest")
+    # Totals over the groups in the test: one row, read once as a scalar subquery.
     tot = tested.agg(F.struct(
         F.count(F.lit(1)).alias("k"), F.sum("N").alias("NT"),
-        (F.sum(F.col("N") * F.col("Mean")) / F.sum("N")).alias("m"))).scalar()
-    parts = tested.agg(F.struct(
-        F.sum(F.col("N") * F.pow(F.col("Mean") - tot["m"], 2)).alias("ssb"),
+        (F.sum(F.col("N") * F.col("Mean")) / F.sum("N")).alias("m"),
+        F.sum(F.col("N") * F.col("Mean") * F.col("Mean")).alias("snm2"),
         F.sum((F.col("N") - 1) * F.coalesce(F.col("Var"), F.lit(0.0))).alias("ssw"))).scalar()
-    d1 = (tot["k"] - 1)
-    d2 = (tot["NT"] - tot["k"])
-    ok = (d1 >= 1) & (d2 >= 1) & (parts["ssw"] > 0)
-    fstat = F.when(ok, (parts["ssb"] / d1) / (parts["ssw"] / d2))
-    p = f_upper_tail(fstat, d1, d2)
-    return g2.select("GroupValue", F.col("N").cast("bigint"), "Mean", "InTest",
-                     fstat.alias("FStat"), d1.cast("bigint").alias("DF1"),
-                     d2.cast("bigint").alias("DF2"), p.alias("PValue"),
-                     decision(p, alpha).alias("Decision"))
+    with_tot = g2.select("*", tot.alias("_t"))
+    t = F.col("_t")
+    d1 = (t["k"] - 1)
+    d2 = (t["NT"] - t["k"])
+    # Between-group sum of squares: sum n_g m_g^2 - N m^2 (= sum n_g (m_g - m)^2).
+    ssb = t["snm2"] - t["NT"] * t["m"] * t["m"]
+    ok = (d1 >= 1) & (d2 >= 1) & (t["ssw"] > 0)
+    fstat = F.when(ok, (ssb / d1) / (t["ssw"] / d2))
+    staged = with_tot.select("GroupValue", "N", "Mean", "InTest", fstat.alias("FStat"),
+                             d1.cast("bigint").alias("DF1"), d2.cast("bigint").alias("DF2"))
+    p = f_upper_tail(F.col("FStat"), F.col("DF1"), F.col("DF2"))
+    return staged.select("GroupValue", F.col("N").cast("bigint"), "Mean", "InTest", "FStat",
+                         "DF1", "DF2", p.alias("PValue"), decision(p, alpha).alias("Decision"))
 
 
 def anova_test(view: DataFrame, group: str = "Province", value: str = "ClaimAmount",

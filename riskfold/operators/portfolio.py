@@ -242,10 +242,12 @@ def tail_concentration(policies: DataFrame, col: str = "TotalClaims", q: float =
     else:
         thr = F.percentile("_x", F.lit(q)).cast("double")
     threshold = values.agg(thr).scalar()
-    above = F.col("_x") > threshold
-    return (values.agg(F.count_if(above).alias("RowsAbove"),
-                 _sum0(F.when(above, F.col("_x"))).alias("ClaimsAbove"),
-                 _sum0(F.col("_x")).alias("TotalClaims"))
-            .select(threshold.alias("Threshold"), "RowsAbove", "ClaimsAbove", "TotalClaims",
+    marked = values.select("_x", threshold.alias("_t"))
+    above = F.col("_x") > F.col("_t")
+    return (marked.agg(F.any_value("_t").alias("Threshold"),
+                       F.count_if(above).alias("RowsAbove"),
+                       _sum0(F.when(above, F.col("_x"))).alias("ClaimsAbove"),
+                       _sum0(F.col("_x")).alias("TotalClaims"))
+            .select("Threshold", "RowsAbove", "ClaimsAbove", "TotalClaims",
                     F.when(F.col("TotalClaims") != 0,
                            100.0 * F.col("ClaimsAbove") / F.col("TotalClaims")).alias("SharePct")))

@@ -220,15 +220,16 @@ def numeric_histograms(df: DataFrame, columns: list[str], bins: int = 40,
         lo2, hi2 = bin_range(lo, hi)
         ranges.append(F.struct(logged.alias("lg"), lo2.alias("lo"), hi2.alias("hi")).alias(c))
     rng = raw.select(*ranges)
-    # The ranges are one row, used by every binned row as a scalar subquery.
+    # The ranges are one row, read once per query as a scalar subquery.
     limits = rng.select(F.struct(*[F.col(c) for c in columns]).alias("r")).scalar()
+    with_limits = df.select(*[x.alias(c) for c, x in xs.items()], limits.alias("_lim"))
     binned_cols = []
-    for c, x in xs.items():
-        r = limits[c]
-        v = F.when(r["lg"], F.log1p(x)).otherwise(x)
+    for c in columns:
+        r = F.col("_lim")[c]
+        v = F.when(r["lg"], F.log1p(F.col(c))).otherwise(F.col(c))
         binned_cols.append(bin_index(v, r["lo"], r["hi"], bins).alias(c))
     pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    counts = (df.select(*binned_cols)
+    counts = (with_limits.select(*binned_cols)
               .selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, Bin)")
               .filter(F.col("Bin").isNotNull())
               .groupBy("ColumnName", "Bin").agg(F.count(F.lit(1)).alias("Rows")))
@@ -256,7 +257,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     xs = [nan_to_null(F.col(c).cast("double")).alias(c) for c in columns]
     proj = df.select(*xs)
     mins = proj.agg(F.struct(*[F.min(c).alias(c) for c in columns])).scalar()
-    shifted = proj.select(*[(F.col(c) - mins[c]).alias(f"x{i}") for i, c in enumerate(columns)])
+    shifted = (proj.select("*", mins.alias("_min"))
+               .select(*[(F.col(c) - F.col("_min")[c]).alias(f"x{i}") for i, c in enumerate(columns)]))
     pattern = sum((F.when(F.col(f"x{i}").isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
                    for i in range(k)), F.lit(0))
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -359,29 +361,26 @@ def grouped_box_stats(values: DataFrame, key: str, value: str) -> DataFrame:
 def iqr_outliers(df: DataFrame, columns: list[str]) -> DataFrame:
     """Quartiles, 1.5 IQR fences and the count and share of rows outside them.
 
+    The quartiles and the row count are one aggregate, read once as a scalar
+    subquery by the counting pass, which carries them into its one-row result.
     The share is of all rows of the table, missing values included.
     """
     qs = F.array(F.lit(0.25), F.lit(0.75))
     xs = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
-    first = df.agg(F.count(F.lit(1)).alias("__rows"),
-                   *[F.percentile(x, qs).alias(c) for c, x in xs.items()])
-    fences = []
+    quart = df.agg(F.struct(F.count(F.lit(1)).alias("rows"),
+                            *[F.percentile(x, qs).alias(c) for c, x in xs.items()])).scalar()
+    fenced = df.select(*[x.alias(c) for c, x in xs.items()], quart.alias("_q"))
+    per_column = []
     for c in columns:
-        q1, q3 = F.col(c)[0], F.col(c)[1]
-        fences.append(F.struct(q1.alias("Q1"), q3.alias("Q3"),
-                               (q1 - 1.5 * (q3 - q1)).alias("LowerFence"),
-                               (q3 + 1.5 * (q3 - q1)).alias("UpperFence")).alias(c))
-    fence_row = first.select("__rows", *fences)
-    # The fences are one row, used by the counting pass as a scalar subquery.
-    limits = fence_row.select(F.struct(*[F.col(c) for c in columns]).alias("f")).scalar()
-    counts = df.agg(*[
-        F.count_if((x < limits[c]["LowerFence"]) | (x > limits[c]["UpperFence"])).alias(c)
-        for c, x in xs.items()])
-    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    out = (counts.selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, Outliers)")
-           .join(_stack_structs(fence_row.select(*columns), columns), "ColumnName")
-           .withColumn("__rows", fence_row.select("__rows").scalar()))
-    return out.select("ColumnName", "Q1", "Q3", "LowerFence", "UpperFence",
-                      F.col("Outliers").cast("bigint"),
-                      round_half_even(100.0 * F.col("Outliers") / F.col("__rows"), 2)
-                      .alias("OutlierPct"))
+        q1, q3 = F.col("_q")[c][0], F.col("_q")[c][1]
+        lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        outside = F.count_if((F.col(c) < lower) | (F.col(c) > upper))
+        per_column.append(F.struct(
+            F.any_value(q1).alias("Q1"), F.any_value(q3).alias("Q3"),
+            F.any_value(lower).alias("LowerFence"), F.any_value(upper).alias("UpperFence"),
+            outside.cast("bigint").alias("Outliers"),
+            F.any_value(F.col("_q")["rows"]).alias("_rows")).alias(c))
+    long = _stack_structs(fenced.agg(*per_column), columns)
+    return long.select("ColumnName", "Q1", "Q3", "LowerFence", "UpperFence", "Outliers",
+                       round_half_even(100.0 * F.col("Outliers") / F.col("_rows"), 2)
+                       .alias("OutlierPct"))
