@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.parsing import parse_timestamp
@@ -98,10 +98,11 @@ def province_metrics(policies: DataFrame, by: str = "Province") -> DataFrame:
 def risk_profit_matrix(policies: DataFrame, by: str = "Province") -> DataFrame:
     """Mean premium against mean loss ratio with counts and bubble sizes.
 
-    The largest count is a scalar subquery over the (small) per-segment result.
+    The largest count is a window over the per-segment result, which holds
+    one row per segment value, not per policy.
     """
     seg = _segment_means(policies, by)
-    top = seg.agg(F.max("PolicyCount")).scalar()
+    top = F.max("PolicyCount").over(Window.partitionBy())
     return seg.select(by, "MeanPremium", "MeanLossRatio", "PolicyCount",
                       (F.col("PolicyCount") / top * 2000 + 200).cast("double").alias("BubbleSize"),
                       _loss_flag().alias("Loss"))
