@@ -19,7 +19,7 @@ from riskfold.session import input_fingerprint, model_folder, shared_root
 from riskfold.sources.tables import read_policies
 from riskfold.sources.uploads import write_csv
 
-MODEL_LAYOUT = "v2"
+MODEL_LAYOUT = "v3"
 
 
 def current_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
