@@ -121,10 +121,3 @@ def predict_claim(model: PipelineModel, df: DataFrame) -> DataFrame:
         "ProbClaim": prob,
         "PredClaimed": F.when(prob >= 0.5, 1).otherwise(0).cast("int"),
     })
-
-
-def feature_importances(model: PipelineModel, features: list[str] | None = None) -> list[tuple[str, float]]:
-    """Normalised split-gain importances of a fitted tree ensemble."""
-    features = features or FEATURE_COLUMNS
-    vec = model.stages[-1].featureImportances.toArray()
-    return [(f, float(v)) for f, v in zip(features, vec)]

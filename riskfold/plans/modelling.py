@@ -224,17 +224,17 @@ def write_scores(spark: SparkSession, tables_dir: str, out_path: str) -> None:
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
-    """The ten largest split-gain importances of the two default boosted models.
+    """The ten largest shares of total split gain of the two default boosted models.
 
-    The importances are a 19-entry vector per model held in the fitted model's
-    metadata; they become a small DataFrame for ranking.
+    Shares are computed from the saved trees' split gains and row counts.
     """
     data = ModelData(spark, tables_dir)
-    rows = []
-    for name, model in (("severity_boosted", data.severity_model("severity_boosted")),
-                        ("claim_boosted", data.claim_model("claim_boosted"))):
-        rows += [(name, f, v) for f, v in models.feature_importances(model)]
-    imp = spark.createDataFrame(rows, "ModelName string, Feature string, Importance double")
+    data.severity_model("severity_boosted")
+    data.claim_model("claim_boosted")
+    parts = [explain.split_gain_importance(spark, data.path(name), features.FEATURE_COLUMNS)
+             .withColumn("ModelName", F.lit(name))
+             for name in ("severity_boosted", "claim_boosted")]
+    imp = parts[0].unionByName(parts[1])
     w = Window.partitionBy("ModelName").orderBy(F.col("Importance").desc(), F.col("Feature"))
     return (imp.withColumn("Rank", F.row_number().over(w).cast("int"))
             .filter(F.col("Rank") <= top_n)
