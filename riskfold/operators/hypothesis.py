@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskfold.operators.portfolio import present_values
 from riskfold.functions.distributions import (
@@ -34,7 +35,12 @@ def chi_squared_from_counts(cells: DataFrame, keys: list[str] | None = None,
     ks = keys or ["_all"]
     if not keys:
         cells = cells.withColumn("_all", F.lit(0))
-    outcomes = present_values(cells, "o")
+    # A boolean outcome has known labels; one that never occurs has a zero
+    # column total and drops out of the degrees of freedom and the sum.
+    if isinstance(cells.schema["o"].dataType, T.BooleanType):
+        outcomes = [False, True]
+    else:
+        outcomes = present_values(cells, "o")
     wide = cells.groupBy(*ks, "g").pivot("o", outcomes).agg(F.sum("n"))
     m = len(outcomes)
     obs = wide.select(*ks, "g", *[F.coalesce(wide[c], F.lit(0)).cast("double").alias(f"_o{i}")

@@ -215,3 +215,9 @@ def test_summary_formats_statistics(spark):
     rows = {r["Hypothesis"]: r for r in hypothesis.format_summary(res).collect()}
     assert rows["h"]["Statistic"] == "chi2 = 18.2577" and rows["h"]["p-value"] == "1.0985e-03"
     assert rows["h"]["Decision"] == "Reject H0" and rows["w"]["Statistic"] == "t = -0.2321"
+
+
+def test_chi_squared_with_one_outcome_has_no_degrees_of_freedom(spark):
+    cells = spark.createDataFrame([("g1", False, 10), ("g2", False, 30)], "g string, o boolean, n long")
+    r = hypothesis.chi_squared_from_counts(cells).first()
+    assert (r["DoF"], r["Chi2"], r["PValue"], r["Decision"]) == (0, 0.0, 1.0, "Fail to Reject H0")
