@@ -32,24 +32,28 @@ def chi_squared_from_counts(cells: DataFrame, keys: list[str] | None = None,
     keys, Groups, Chi2, DoF, PValue, Decision.
     """
     keys = list(keys or [])
-    ks = keys or ["_all"]
-    if not keys:
-        cells = cells.withColumn("_all", F.lit(0))
     # A boolean outcome has known labels; one that never occurs has a zero
     # column total and drops out of the degrees of freedom and the sum.
     if isinstance(cells.schema["o"].dataType, T.BooleanType):
         outcomes = [False, True]
     else:
         outcomes = present_values(cells, "o")
-    wide = cells.groupBy(*ks, "g").pivot("o", outcomes).agg(F.sum("n"))
+    wide = cells.groupBy(*keys, "g").pivot("o", outcomes).agg(F.sum("n"))
     m = len(outcomes)
-    obs = wide.select(*ks, "g", *[F.coalesce(wide[c], F.lit(0)).cast("double").alias(f"_o{i}")
-                                  for i, c in enumerate(wide.columns[len(ks) + 1:])])
+    obs = wide.select(*keys, "g", *[F.coalesce(wide[c], F.lit(0)).cast("double").alias(f"_o{i}")
+                                    for i, c in enumerate(wide.columns[len(keys) + 1:])])
     row_total = sum((F.col(f"_o{i}") for i in range(m)), F.lit(0.0))
     obs = obs.withColumn("_rt", row_total)
-    totals = obs.groupBy(*ks).agg(*[F.sum(f"_o{i}").alias(f"_ct{i}") for i in range(m)],
-                                  F.sum("_rt").alias("_total"), F.count(F.lit(1)).alias("_r"))
-    joined = obs.join(totals, ks)
+    sums = [*[F.sum(f"_o{i}").alias(f"_ct{i}") for i in range(m)],
+            F.sum("_rt").alias("_total"), F.count(F.lit(1)).alias("_r")]
+    names = [f"_ct{i}" for i in range(m)] + ["_total", "_r"]
+    if keys:
+        joined = obs.join(obs.groupBy(*keys).agg(*sums), keys)
+    else:
+        # One table: its totals are one row, read once as a scalar subquery.
+        tot = obs.agg(F.struct(*sums)).scalar()
+        joined = obs.select("*", tot.alias("_tot")).select(
+            *obs.columns, *[F.col("_tot")[n].alias(n) for n in names])
     c = sum((F.when(F.col(f"_ct{i}") > 0, 1).otherwise(0) for i in range(m)), F.lit(0))
     dof = (F.col("_r") - 1) * (c - 1)
     terms = []
@@ -60,7 +64,7 @@ def chi_squared_from_counts(cells: DataFrame, keys: list[str] | None = None,
             .otherwise(F.pow(dev, 2) / e)
         terms.append(F.when(F.col(f"_ct{i}") > 0, term).otherwise(F.lit(0.0)))
     cell_sum = sum(terms, F.lit(0.0))
-    stat = joined.groupBy(*ks).agg(F.sum(cell_sum).alias("_chi2"), F.first(dof).alias("DoF"),
+    stat = joined.groupBy(*keys).agg(F.sum(cell_sum).alias("_chi2"), F.first(dof).alias("DoF"),
                                    F.first("_r").alias("Groups"))
     chi2 = F.when(F.col("DoF") == 0, F.lit(0.0)).otherwise(F.col("_chi2"))
     p = chi2_upper_tail(chi2, F.col("DoF"))
