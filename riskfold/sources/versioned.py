@@ -42,8 +42,13 @@ class VersionedTable:
     def snapshot_path(self, version: int) -> str:
         return f"{self.root}/version={version:08d}"
 
-    def read(self) -> DataFrame | None:
-        v = self.latest_version()
+    def versions(self) -> DataFrame | None:
+        """The commit log: one row per committed version and its batch id."""
+        return self._log()
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The latest committed snapshot, or the one of an earlier ``version``."""
+        v = self.latest_version() if version is None else version
         return self.spark.read.parquet(self.snapshot_path(v)) if v else None
 
     def commit(self, df: DataFrame, batch_id: str, partition_key: str | None = None,

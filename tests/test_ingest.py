@@ -84,3 +84,15 @@ def test_validate_uploads_splits_clean_and_quarantined_rows(spark, scratch):
     assert counts == {"read": 3, "clean": 1, "quarantined": 2}
     bad = {r["LineNo"]: r["BadColumns"] for r in spark.read.parquet(f"{scratch}/bad").collect()}
     assert bad == {3: ["Age", "TransactionDate"], 4: ["Claimed"]}
+
+
+def test_earlier_versions_stay_readable(spark, sf001, scratch):
+    policies = spark.read.parquet(f"{sf001}/policies.parquet")
+    root = f"{scratch}/cur"
+    I.upsert_policies(spark, root, policies.filter(F.col("ReceivedAt") < "2024-01-01"), "a")
+    first_n = VersionedTable(spark, root).read().count()
+    I.upsert_policies(spark, root, policies, "b")
+    table = VersionedTable(spark, root)
+    assert table.read(1).count() == first_n
+    assert table.read().count() == policies.select("CustomerID").distinct().count()
+    assert sorted(r["batch_id"] for r in table.versions().collect()) == ["a", "b"]
