@@ -13,6 +13,13 @@ from riskfold.functions.values import nan_to_null
 # Text columns encoded as codes for the models.
 ENCODED_COLUMNS = ["Gender", "Province", "VehicleType", "CoverType", "AutoMake"]
 
+# Stored policy columns the model features and labels are built from.
+MODEL_INPUT_COLUMNS = [
+    "Age", "Gender", "Province", "VehicleType", "AnnualIncome", "RiskScore", "AnnualPremium",
+    "Deductible", "NCD", "PastClaims", "Claimed", "TotalPremium", "TotalClaims", "CoverType",
+    "AutoMake", "CustomValueEstimate", "ZipCode", "TransactionDate",
+]
+
 # The 19 model features, in output order.
 FEATURE_COLUMNS = [
     "Age", "Gender", "Province", "VehicleType", "AnnualIncome", "RiskScore", "AnnualPremium",

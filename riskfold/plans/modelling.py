@@ -23,7 +23,13 @@ MODEL_LAYOUT = "v3"
 
 
 def current_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current.latest_versions(read_policies(spark, tables_dir))
+    """Latest version of each policy, carrying only the columns models use.
+
+    Free-text columns the models never read (vehicle model, file names) stay
+    out of the shuffle that reduces versions.
+    """
+    return current.latest_versions(read_policies(spark, tables_dir),
+                                   columns=features.MODEL_INPUT_COLUMNS)
 
 
 def label_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
