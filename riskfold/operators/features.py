@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.parsing import parse_bool, parse_timestamp
 from riskfold.functions.values import nan_to_null
+from riskfold.session import shared_root
 
 # Text columns encoded as codes for the models.
 ENCODED_COLUMNS = ["Gender", "Province", "VehicleType", "CoverType", "AutoMake"]
@@ -110,11 +111,16 @@ def seeded_split(df: DataFrame, key: str = "CustomerID", fraction: float = 0.2,
     With ``stratum``, each class gets floor(fraction * size) test rows plus
     one more for the classes with the largest remainders until the total is
     ceil(fraction * n), so each class is within one row of its share.
+    The narrow hashed projection is checkpointed once, so the passes (bucket
+    counts, class sizes, marking) do not recompute the input.
     Returns key, the stratum (if any) and IsTest.
     """
     strata = [stratum] if stratum else []
     h = F.xxhash64(F.lit(str(seed)), F.col(key).cast("string"))
-    rows = df.select(key, *strata, h.alias("_h"), F.shiftright(h, 48).alias("_b"))
+    # Every pass below reads this narrow projection; checkpointing it to the
+    # shared folder computes the input once and cuts its lineage.
+    shared_root(df.sparkSession)
+    rows = df.select(key, *strata, h.alias("_h"), F.shiftright(h, 48).alias("_b")).checkpoint()
     buckets = rows.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_n"))
     sizes = buckets.groupBy(*strata).agg(F.sum("_n").alias("_size"))
     if strata:

@@ -129,19 +129,24 @@ class ModelData:
         policies = read_policies(spark, tables_dir)
         self.fingerprint = f"{MODEL_LAYOUT}-{input_fingerprint(policies)}-{policies.count()}"
         self.feats = model_features(spark, tables_dir)
+        self._splits: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def path(self, name: str) -> str:
         return model_folder(self.spark, name, self.fingerprint)
 
     def severity_split(self) -> tuple[DataFrame, DataFrame]:
-        rows = claimant_rows(self.feats)
-        split = features.seeded_split(rows, "CustomerID", 0.2, 42)
-        return self._sides(rows, split)
+        if "severity" not in self._splits:
+            rows = claimant_rows(self.feats)
+            split = features.seeded_split(rows, "CustomerID", 0.2, 42)
+            self._splits["severity"] = self._sides(rows, split)
+        return self._splits["severity"]
 
     def claim_split(self) -> tuple[DataFrame, DataFrame]:
-        rows = flagged_rows(self.feats)
-        split = features.seeded_split(rows, "CustomerID", 0.2, 42, stratum="Claimed")
-        return self._sides(rows, split.drop("Claimed"))
+        if "claim" not in self._splits:
+            rows = flagged_rows(self.feats)
+            split = features.seeded_split(rows, "CustomerID", 0.2, 42, stratum="Claimed")
+            self._splits["claim"] = self._sides(rows, split.drop("Claimed"))
+        return self._splits["claim"]
 
     @staticmethod
     def _sides(rows: DataFrame, split: DataFrame) -> tuple[DataFrame, DataFrame]:
