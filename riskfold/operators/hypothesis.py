@@ -190,10 +190,10 @@ def anova_test(view: DataFrame, group: str = "Province", value: str = "ClaimAmou
 def format_summary(results: DataFrame) -> DataFrame:
     """Readable stacked results: statistic and p-value as text, and the decision.
 
-    Statistic reads ``chi2 = ``, ``F = `` or ``t = `` with four decimals; the
+    Statistic reads ``χ² = ``, ``F = `` or ``t = `` with four decimals; the
     p-value is in scientific notation with four decimals.
     """
-    label = (F.when(F.col("Test") == "chi2", F.lit("chi2 = "))
+    label = (F.when(F.col("Test") == "chi2", F.lit("χ² = "))
              .when(F.col("Test") == "anova", F.lit("F = ")).otherwise(F.lit("t = ")))
     return results.select(
         "Hypothesis", "Test",

@@ -213,7 +213,7 @@ def test_summary_formats_statistics(spark):
                                 "Hypothesis string, Test string, Statistic double, DF1 double, "
                                 "DF2 double, PValue double, Reject boolean")
     rows = {r["Hypothesis"]: r for r in hypothesis.format_summary(res).collect()}
-    assert rows["h"]["Statistic"] == "chi2 = 18.2577" and rows["h"]["p-value"] == "1.0985e-03"
+    assert rows["h"]["Statistic"] == "χ² = 18.2577" and rows["h"]["p-value"] == "1.0985e-03"
     assert rows["h"]["Decision"] == "Reject H0" and rows["w"]["Statistic"] == "t = -0.2321"
 
 
