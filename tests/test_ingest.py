@@ -96,3 +96,14 @@ def test_earlier_versions_stay_readable(spark, sf001, scratch):
     assert table.read(1).count() == first_n
     assert table.read().count() == policies.select("CustomerID").distinct().count()
     assert sorted(r["batch_id"] for r in table.versions().collect()) == ["a", "b"]
+
+
+def test_upsert_command_line_stage(spark, sf001, scratch, capsys):
+    src = f"{sf001}/policies.parquet"
+    args = ["upsert", "--input", src, "--table", f"{scratch}/cur", "--batch-id", "day-1"]
+    I._main(args)
+    I._main(args)
+    out = capsys.readouterr().out.strip().splitlines()
+    assert [line.endswith('"version": 1}') for line in out] == [True, True]
+    table = VersionedTable(spark, f"{scratch}/cur").read()
+    assert table.count() == spark.read.parquet(src).select("CustomerID").distinct().count()
