@@ -47,6 +47,14 @@ def table_overview(df: DataFrame) -> DataFrame:
         F.lit(len(names)).cast("int").alias("ColumnCount"))
 
 
+def preview(df: DataFrame, n: int = 5, order: tuple[str, ...] = ("CustomerID", "ReceivedAt")) -> DataFrame:
+    """The first ``n`` rows by ``order``: a stable look at the table.
+
+    Planned as a per-task top-n merged once (TakeOrderedAndProject).
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
+
+
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """A value as display text.
 

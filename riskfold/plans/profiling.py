@@ -46,6 +46,14 @@ TABLE_OVERVIEW_SQL = "\nUNION ALL\n".join(
     for i, (c, t) in enumerate(_POLICY_TYPES))
 
 
+def table_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first policy rows by id and arrival, all columns as stored."""
+    return profiling.preview(read_policies(spark, tables_dir), n)
+
+
+TABLE_PREVIEW_SQL = "SELECT * FROM policies ORDER BY CustomerID, ReceivedAt LIMIT 5"
+
+
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column: type, exact distinct present values and the first value."""
     return profiling.column_profile(read_policies(spark, tables_dir))

@@ -5,6 +5,7 @@ from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
     (P.table_overview, P.TABLE_OVERVIEW_SQL),
+    (P.table_preview, P.TABLE_PREVIEW_SQL),
     (P.column_profile, P.COLUMN_PROFILE_SQL),
     (P.numeric_summary, P.NUMERIC_SUMMARY_SQL),
     (P.categorical_top_values, P.CATEGORICAL_TOP_VALUES_SQL),
