@@ -107,3 +107,23 @@ def test_upsert_command_line_stage(spark, sf001, scratch, capsys):
     assert [line.endswith('"version": 1}') for line in out] == [True, True]
     table = VersionedTable(spark, f"{scratch}/cur").read()
     assert table.count() == spark.read.parquet(src).select("CustomerID").distinct().count()
+
+
+def test_unlogged_snapshot_from_a_failed_run_is_ignored_and_replaced(spark, scratch):
+    root = f"{scratch}/t"
+    table = VersionedTable(spark, root)
+    table.commit(spark.createDataFrame([("A", 1)], "k string, v int"), "b1")
+    # A run that died after writing its snapshot folder but before logging it.
+    spark.createDataFrame([("JUNK", 0)], "k string, v int").write.parquet(table.snapshot_path(2))
+    assert table.latest_version() == 1
+    assert [tuple(r) for r in table.read().collect()] == [("A", 1)]
+    assert table.commit(spark.createDataFrame([("B", 2)], "k string, v int"), "b2") == 2
+    assert [tuple(r) for r in table.read().collect()] == [("B", 2)]
+
+
+def test_pivot_labels_are_size_checked(spark):
+    from riskfold.operators.portfolio import present_values
+    df = spark.range(30).selectExpr("CAST(id AS STRING) AS label")
+    assert len(present_values(df, "label", limit=30)) == 30
+    with pytest.raises(ValueError):
+        present_values(df, "label", limit=29)
