@@ -221,3 +221,24 @@ def test_chi_squared_with_one_outcome_has_no_degrees_of_freedom(spark):
     cells = spark.createDataFrame([("g1", False, 10), ("g2", False, 30)], "g string, o boolean, n long")
     r = hypothesis.chi_squared_from_counts(cells).first()
     assert (r["DoF"], r["Chi2"], r["PValue"], r["Decision"]) == (0, 0.0, 1.0, "Fail to Reject H0")
+
+
+def test_scatter_points_keep_the_first_twelve_provinces_by_smallest_id(spark):
+    # Thirteen made-up provinces; P13 has the largest smallest id and is left out.
+    rows = [(f"ID{i:03d}", f"P{i:02d}", 100.0, 10.0) for i in range(1, 14)]
+    rows += [("ID000", "P05", 50.0, 0.0), ("ID900", "P13", 0.0, 5.0)]
+    df = spark.createDataFrame(rows, "CustomerID string, Province string, TotalPremium double, "
+                                     "TotalClaims double")
+    got = cleaning.premium_claims_log_points(df).collect()
+    assert sorted({r["Province"] for r in got}) == [f"P{i:02d}" for i in range(1, 13)]
+    assert len(got) == 13
+    assert {r["CustomerID"]: r["LogPremium"] for r in got}["ID000"] == pytest.approx(math.log1p(50.0))
+
+
+def test_gender_labels_are_matched_exactly(spark):
+    labels = ["Female", "F", "female", "Male", "M", "male", " Female", "f", "MALE", "Not specified", None]
+    df = spark.createDataFrame([(f"C{i}", T0, g) for i, g in enumerate(labels)],
+                               "CustomerID string, ReceivedAt timestamp_ntz, Gender string")
+    got = {r["GenderRaw"]: r["Gender"] for r in cleaning.gender_normalised(df).collect()}
+    assert got == {"Female": "Female", "F": "Female", "female": "Female",
+                   "Male": "Male", "M": "Male", "male": "Male"}
