@@ -242,3 +242,30 @@ def test_gender_labels_are_matched_exactly(spark):
     got = {r["GenderRaw"]: r["Gender"] for r in cleaning.gender_normalised(df).collect()}
     assert got == {"Female": "Female", "F": "Female", "female": "Female",
                    "Male": "Male", "M": "Male", "male": "Male"}
+
+
+def test_missing_profile_threshold(spark):
+    rows = [(None if i < 10 else 1.0, None if i < 3 else 1.0) for i in range(100)]
+    df = spark.createDataFrame(rows, "ten double, three double")
+    got = {r["ColumnName"]: (r["MissingPct"], r["Over50"]) for r in missing.missing_profile(df, 5.0).collect()}
+    assert got == {"ten": (10.0, False)}
+    assert missing.missing_profile(df, 10.0).count() == 0
+
+
+def test_log_histograms_only_for_non_negative_columns(spark):
+    df = spark.createDataFrame([(0.0, -1.0), (9.0, 3.0), (99.0, 5.0)], "pos double, neg double")
+    rows = profiling.numeric_histograms(df, ["pos", "neg"], bins=4, log_scale=True).collect()
+    pos = sorted((r["Bin"], r["BinLow"], r["Rows"]) for r in rows if r["ColumnName"] == "pos")
+    neg = sorted((r["Bin"], r["BinLow"], r["Rows"]) for r in rows if r["ColumnName"] == "neg")
+    assert pos[0][1] == 0.0 and pos[-1][2] == 1           # ln(1 + 99) lands in the last bin
+    assert [p[2] for p in pos] == [1, 0, 1, 1]             # ln 1 = 0, ln 10 = 2.30, ln 100 = 4.61
+    assert neg[0][1] == -1.0 and [n[2] for n in neg] == [1, 0, 1, 1]     # bins of width 1.5 from -1
+
+
+def test_box_stats_on_raw_scale(spark):
+    df = spark.createDataFrame([(float(x),) for x in (1, 2, 3, 4, 100)], "v double")
+    r = profiling.box_stats(df, ["v"], log_scale=False).first()
+    assert (r["Logged"], r["Q1"], r["Median"], r["Q3"]) == (False, 2.0, 3.0, 4.0)
+    assert (r["LowWhisker"], r["HighWhisker"], r["Outliers"]) == (1.0, 4.0, 1)
+    logged = profiling.box_stats(df, ["v"]).first()
+    assert logged["Logged"] is True and logged["Median"] == pytest.approx(math.log(4.0))
