@@ -269,3 +269,30 @@ def test_box_stats_on_raw_scale(spark):
     assert (r["LowWhisker"], r["HighWhisker"], r["Outliers"]) == (1.0, 4.0, 1)
     logged = profiling.box_stats(df, ["v"]).first()
     assert logged["Logged"] is True and logged["Median"] == pytest.approx(math.log(4.0))
+
+
+def test_zero_totals_give_null_ratios_and_shares(spark):
+    df = spark.createDataFrame([(0.0, 0.0), (0.0, 0.0), (None, None)], "TotalPremium double, TotalClaims double")
+    r = portfolio.portfolio_loss_ratio(df).first()
+    assert (r["LossRatio"], r["Status"]) == (None, "UNPROFITABLE")
+    t = portfolio.tail_concentration(df).first()
+    assert (t["Threshold"], t["RowsAbove"], t["TotalClaims"], t["SharePct"]) == (0.0, 0, 0.0, None)
+    inf = spark.createDataFrame([(0.0, 5.0)], "TotalPremium double, TotalClaims double")
+    assert portfolio.portfolio_loss_ratio(inf).first()["LossRatio"] == float("inf")
+
+
+def test_zip_segments_are_reported_as_digits(spark):
+    df = spark.createDataFrame([(10001, True), (10001, False), (20002, None)], "ZipCode long, Claimed boolean")
+    got = {r["Segment"]: (r["Rows"], r["ClaimFreq"])
+           for r in portfolio.claim_frequency_by_segment(df, "ZipCode").collect()}
+    assert got == {"10001": (2, 0.5)}
+
+
+def test_a_null_leaves_only_its_own_dimension(spark):
+    df = spark.createDataFrame([("N", None, "Male", 10.0, 5.0), ("S", "SUV", None, 10.0, 0.0)],
+                               "Province string, VehicleType string, Gender string, "
+                               "TotalPremium double, TotalClaims double")
+    got = {(r["Dimension"], r["Segment"]): r["Policies"]
+           for r in portfolio.loss_ratio_all_dimensions(df).collect()}
+    assert got == {("Province", "N"): 1, ("Province", "S"): 1, ("VehicleType", "SUV"): 1,
+                   ("Gender", "Male"): 1}
