@@ -296,3 +296,23 @@ def test_a_null_leaves_only_its_own_dimension(spark):
            for r in portfolio.loss_ratio_all_dimensions(df).collect()}
     assert got == {("Province", "N"): 1, ("Province", "S"): 1, ("VehicleType", "SUV"): 1,
                    ("Gender", "Male"): 1}
+
+
+def test_r2_with_a_constant_actual(spark):
+    m = spark.createDataFrame([("r", "perfect", "a", 5.0, 5.0), ("r", "perfect", "b", 5.0, 5.0),
+                               ("r", "off", "a", 5.0, 4.0), ("r", "off", "b", 5.0, 6.0)],
+                              "RunID string, ModelName string, CustomerID string, Actual double, "
+                              "PredSeverity double")
+    got = {r["ModelName"]: (r["RMSE"], r["R2"]) for r in evaluation.evaluate_regression(m).collect()}
+    assert got == {"perfect": (0.0, 1.0), "off": (1.0, 0.0)}
+
+
+def test_leaderboard_ties_keep_the_listed_order_and_zero_is_a_value(spark):
+    reg = spark.createDataFrame([("r", "severity_boosted", 2.0), ("r", "severity_linear", 2.0),
+                                 ("r", "severity_forest", 3.0)], "RunID string, ModelName string, RMSE double")
+    cls = spark.createDataFrame([("r", "claim_forest", 0.0), ("r", "claim_logistic", 0.0)],
+                                "RunID string, ModelName string, F1 double")
+    got = {r["ModelName"]: (r["Rank"], r["Best"])
+           for r in evaluation.model_leaderboard(reg, cls).collect()}
+    assert got == {"severity_linear": (1, True), "severity_boosted": (2, False),
+                   "severity_forest": (3, False), "claim_logistic": (1, True), "claim_forest": (2, False)}
