@@ -101,7 +101,10 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 def _pack(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
     """One best-fit round over a partition's bins. ``rows`` are a bin's pieces, ``offsets`` their places."""
-    bins = pd.concat(list(batches), ignore_index=True)
+    batches = list(batches)
+    if not batches:
+        return
+    bins = pd.concat(batches, ignore_index=True)
     lengths = bins["length"].to_numpy(np.int64)
     rows, offsets = bins["rows"].tolist(), bins["offsets"].tolist()
     packed = []
