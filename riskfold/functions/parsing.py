@@ -48,17 +48,8 @@ def parse_timestamp(c: Column, allow_t: bool = False) -> Column:
     with_time = F.regexp_like(text, F.lit(DATE_SPACE_TIME))
     if allow_t:
         with_time = with_time | F.regexp_like(text, F.lit(DATE_T_TIME))
-        spaced = F.regexp_replace(text, "T", " ")
-    else:
-        spaced = text
-    return (F.when(F.regexp_like(text, F.lit(DATE_ONLY)),
-                   F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-            .when(with_time, F.try_to_timestamp(spaced, F.lit("yyyy-MM-dd HH:mm:ss")))
-            .cast("timestamp_ntz"))
-
-
-def is_timestamp_text(c: Column, allow_t: bool = True) -> Column:
-    return parse_timestamp(c, allow_t).isNotNull()
+    # Cast straight to the zoneless type, so the session's time zone has no part in it.
+    return F.when(F.regexp_like(text, F.lit(DATE_ONLY)) | with_time, text.try_cast("timestamp_ntz"))
 
 
 def parse_bool(c: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.operators.portfolio import present_values
 from riskfold.functions.distributions import (
     chi2_upper_tail, decision, f_upper_tail, t_two_sided)
 
@@ -37,7 +36,7 @@ def chi_squared_from_counts(cells: DataFrame, keys: list[str] | None = None,
     if isinstance(cells.schema["o"].dataType, T.BooleanType):
         outcomes = [False, True]
     else:
-        outcomes = present_values(cells, "o")
+        outcomes = [r[0] for r in cells.select("o").distinct().orderBy("o").collect()]
     wide = cells.groupBy(*keys, "g").pivot("o", outcomes).agg(F.sum("n"))
     m = len(outcomes)
     obs = wide.select(*keys, "g", *[F.coalesce(wide[c], F.lit(0)).cast("double").alias(f"_o{i}")
@@ -127,8 +126,11 @@ def welch_from_moments(m: DataFrame, alpha: float = 0.05) -> DataFrame:
 def student_from_moments(m: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Pooled-variance t-test (sign A minus B) from two-group moments."""
     dof = (F.col("NA") + F.col("NB") - 2).cast("double")
-    sp2 = ((F.col("NA") - 1) * F.col("VarA") + (F.col("NB") - 1) * F.col("VarB")) / dof
-    ok = (dof >= 1) & (sp2 > 0)
+    # A group of one value has no variance of its own and adds nothing to the pooled one.
+    squares = [(F.col(n) - 1) * F.when(F.col(n) > 1, F.col(var)).otherwise(0.0)
+               for n, var in (("NA", "VarA"), ("NB", "VarB"))]
+    sp2 = F.try_divide(squares[0] + squares[1], dof)
+    ok = (dof >= 1) & (sp2 > 0) & (F.col("NA") >= 1) & (F.col("NB") >= 1)
     t = F.when(ok, (F.col("MeanA") - F.col("MeanB"))
                / F.sqrt(sp2 * (1.0 / F.col("NA") + 1.0 / F.col("NB"))))
     return _t_result(m, t, F.when(F.col("NA") + F.col("NB") >= 0, dof), alpha)

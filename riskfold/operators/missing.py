@@ -47,7 +47,7 @@ def missing_profile(df: DataFrame, threshold: float = 0.0,
                     columns: list[str] | None = None) -> DataFrame:
     """Columns whose unrounded missing share is above ``threshold`` percent."""
     counts = missing_counts(df, columns)
-    pct = (100.0 * F.col("MissingCount") / F.col("Rows")).cast("double")
+    pct = F.try_divide(100.0 * F.col("MissingCount"), F.col("Rows")).cast("double")
     return (counts.select("ColumnName", pct.alias("MissingPct"))
             .filter(F.col("MissingPct") > threshold)
             .withColumn("Over50", F.col("MissingPct") > 50))

@@ -9,13 +9,16 @@ partitioning. Fitted models are saved and found again by path.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier, LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.operators.features import FEATURE_COLUMNS
@@ -99,14 +102,24 @@ def fit(name: str, train: DataFrame, features: list[str] | None = None, **overri
     return build_pipeline(name, n, features, **overrides).fit(train)
 
 
-def fit_or_load(name: str, path: str, train: DataFrame, **overrides) -> PipelineModel:
-    """Load the model saved at ``path``, or fit it on ``train`` and save it there."""
+def fit_or_load(spark: SparkSession, name: str, path: str, train: Callable[[], DataFrame],
+                **overrides) -> PipelineModel:
+    """Load the model saved at ``path``, or fit it on what ``train`` returns and save it there.
+
+    A saved model counts once the mark beside it is written, which is last. A marked model
+    that can't be read is an error, not a reason to fit again.
+    """
+    mark = f"{path}.saved"
     try:
-        return PipelineModel.load(path)
-    except Exception:
-        model = fit(name, train, **overrides)
+        spark.read.parquet(mark)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        model = fit(name, train(), **overrides)
         model.write().overwrite().save(path)
+        spark.createDataFrame([(name,)], "model string").write.mode("overwrite").parquet(mark)
         return model
+    return PipelineModel.load(path)
 
 
 def predict_severity(model: PipelineModel, df: DataFrame, out: str = "Predicted") -> DataFrame:

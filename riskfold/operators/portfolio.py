@@ -128,7 +128,7 @@ def claim_kpis(view: DataFrame, flag: str = "Claimed", amount: str = "ClaimAmoun
     return view.agg(
         F.count(F.lit(1)).alias("Rows"),
         claimants.alias("Claimants"),
-        (claimants / F.count(F.col(flag))).cast("double").alias("ClaimRate"),
+        F.try_divide(claimants, F.count(F.col(flag))).cast("double").alias("ClaimRate"),
         F.avg(F.when(F.col(flag), F.col(amount))).alias("Severity"))
 
 
@@ -153,39 +153,18 @@ def loss_ratio_pivot(policies: DataFrame, row: str = "Province",
                  F.avg(policy_loss_ratio(claims, premium)).alias("MeanLossRatio")))
 
 
-def loss_ratio_pivot_wide(long: DataFrame) -> DataFrame:
-    """Wide form of ``loss_ratio_pivot``: one column per column value."""
-    return long.groupBy("RowValue").pivot("ColValue").agg(F.first("MeanLossRatio"))
-
-
-# Most labels a zero-filled table may have along its pivoted side.
-MAX_PIVOT_VALUES = 10_000
-
-
-def present_values(df: DataFrame, col: str, limit: int = MAX_PIVOT_VALUES) -> list:
-    """Sorted distinct present values of a label column, checked to be few."""
-    values = [r[0] for r in df.select(col).filter(F.col(col).isNotNull()).distinct()
-              .orderBy(col).limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values to pivot on")
-    return values
-
-
 def zero_filled_counts(df: DataFrame, a: str, b: str, count_name: str = "Count") -> DataFrame:
     """Counts of every (a, b) combination of present values, 0 for unseen ones.
 
-    One aggregate pivots the (few, size-checked) labels of ``b`` into columns,
-    so each value of ``a`` gets a count for every label of ``b`` in one row;
-    the row is then unpivoted with missing counts as 0.
+    Rows are counted once. Each value of ``a`` then has its counts in a map and is spread
+    over the list of ``b``'s values, which one small aggregate of the same counts gives.
     """
-    kept = df.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
-    labels = present_values(kept, b)
-    wide = kept.groupBy(a).pivot(b, labels).count()
-    dtype = kept.schema[b].dataType
-    cells = F.array(*[F.struct(F.lit(v).cast(dtype).alias(b),
-                               F.coalesce(wide[c], F.lit(0)).cast("bigint").alias(count_name))
-                      for v, c in zip(labels, wide.columns[1:])])
-    return wide.select(a, F.inline(cells))
+    counts = (df.filter(F.col(a).isNotNull() & F.col(b).isNotNull())
+              .groupBy(a, b).agg(F.count(F.lit(1)).alias("_n")))
+    labels = counts.agg(F.collect_set(b)).scalar()
+    seen = counts.groupBy(a).agg(F.map_from_entries(F.collect_list(F.struct(b, "_n"))).alias("_seen"))
+    return (seen.withColumn("_labels", labels).select(a, "_seen", F.explode("_labels").alias(b))
+            .select(a, b, F.coalesce(F.try_element_at("_seen", F.col(b)), F.lit(0)).cast("bigint").alias(count_name)))
 
 
 def contingency_table(view: DataFrame, group: str = "Province",

@@ -37,12 +37,11 @@ def flag_rows(feed: DataFrame) -> DataFrame:
     return feed.withColumn("BadColumns", bad_columns())
 
 
-def quarantine_report(feed: DataFrame) -> DataFrame:
-    """One row per distinct (SourceFile, LineNo) holding at least one bad field.
+def quarantine_report(flagged: DataFrame) -> DataFrame:
+    """One row per distinct (SourceFile, LineNo) of quarantined rows, with their bad fields.
 
     Rows equal in SourceFile and LineNo are copies of one upload line, so the
     report keeps one of them.
     """
-    flagged = flag_rows(feed).filter(F.size("BadColumns") > 0)
     return (flagged.select("SourceFile", "LineNo", "CustomerID", "BadColumns")
             .dropDuplicates(["SourceFile", "LineNo"]))

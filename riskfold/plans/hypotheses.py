@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskfold.operators import cleaning, hypothesis, ranking
 from riskfold.schema import SEGMENT_COLUMNS
+from riskfold.session import run_folder
 from riskfold.sources.tables import read_policies
-from riskfold.sources.uploads import write_csv
+from riskfold.sources.uploads import written_csv
 
 
 def _view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +62,17 @@ def segment_chi_squared_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hypothesis.segment_chi_squared_scan(_view(spark, tables_dir), SEGMENT_COLUMNS)
 
 
-def risk_hypothesis_suite(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
+def risk_hypothesis_suite(spark: SparkSession, tables_dir: str, alpha: float = 0.05,
+                          report_path: str | None = None) -> DataFrame:
+    """The seven tests of claim risk, written as a one-file CSV report and read back from it.
+
+    Without ``report_path`` the report goes to a new folder under the shared one.
+    """
+    return written_csv(_seven_tests(spark, tables_dir, alpha),
+                       report_path or run_folder(spark, "risk_hypotheses"), single_file=True)
+
+
+def _seven_tests(spark: SparkSession, tables_dir: str, alpha: float) -> DataFrame:
     """The seven tests of claim risk by province, zip-code pair and gender.
 
     Each test reduces its rows to counts or moments; the seven one-row
@@ -106,15 +117,7 @@ def risk_hypothesis_suite(spark: SparkSession, tables_dir: str, alpha: float = 0
 
 def hypothesis_summary(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
     """The seven tests as a readable report: statistic and p-value as text."""
-    return hypothesis.format_summary(risk_hypothesis_suite(spark, tables_dir, alpha))
-
-
-def write_hypothesis_report(spark: SparkSession, tables_dir: str, report_path: str,
-                            alpha: float = 0.05) -> DataFrame:
-    """Run the seven tests and write them as a one-file CSV report."""
-    results = risk_hypothesis_suite(spark, tables_dir, alpha)
-    write_csv(results, report_path, single_file=True)
-    return results
+    return hypothesis.format_summary(_seven_tests(spark, tables_dir, alpha))
 
 
 # ---- SQL statements of the same results, for DuckDB ------------------------

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.operators import current, explain, features, models
-from riskfold.session import input_fingerprint, model_folder, shared_root
+from riskfold.session import input_fingerprint, model_folder, run_folder, shared_root
 from riskfold.sources.tables import read_policies
-from riskfold.sources.uploads import write_csv
+from riskfold.sources.uploads import written_csv
 
 MODEL_LAYOUT = "v3"
 
@@ -155,14 +155,14 @@ class ModelData:
 
     def severity_model(self, name: str = "severity_boosted",
                        train: DataFrame | None = None, tag: str | None = None) -> PipelineModel:
-        if train is None:
-            train = self.severity_split()[0]
-        frame = models.as_training_frame(train, "TotalClaims")
-        return models.fit_or_load(name, self.path(tag or name), frame)
+        def frame() -> DataFrame:
+            rows = self.severity_split()[0] if train is None else train
+            return models.as_training_frame(rows, "TotalClaims")
+        return models.fit_or_load(self.spark, name, self.path(tag or name), frame)
 
     def claim_model(self, name: str = "claim_boosted") -> PipelineModel:
-        frame = models.as_training_frame(self.claim_split()[0], "Claimed")
-        return models.fit_or_load(name, self.path(name), frame)
+        return models.fit_or_load(self.spark, name, self.path(name), lambda: models.as_training_frame(
+            self.claim_split()[0], "Claimed"))
 
 
 def _severity(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -213,11 +213,12 @@ def claim_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _claim(spark, tables_dir, "claim_boosted")
 
 
-def score_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every current policy with the saved default claim and severity models.
+def score_policies(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Score every current policy with the saved default models and return the written table.
 
     Both models are applied in one pass over the features (row-wise, so the
-    result does not depend on partitioning).
+    result does not depend on partitioning). Without ``out_path`` the table goes to a
+    new folder under the shared one.
     """
     data = ModelData(spark, tables_dir)
     claim = data.claim_model("claim_boosted")
@@ -226,12 +227,9 @@ def score_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_claim = models.predict_claim(claim, rows).select(
         "CustomerID", *features.FEATURE_COLUMNS, "ProbClaim", "PredClaimed")
     both = models.predict_severity(severity, with_claim, "PredSeverity")
-    return both.select("CustomerID", "ProbClaim", "PredClaimed", "PredSeverity")
-
-
-def write_scores(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Score current policies and write CustomerID with the scores as parquet."""
-    score_policies(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+    out_path = out_path or run_folder(spark, "policy_scores")
+    both.select("CustomerID", "ProbClaim", "PredClaimed", "PredSeverity").write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
@@ -253,9 +251,12 @@ def feature_importance(spark: SparkSession, tables_dir: str, top_n: int = 10) ->
 
 
 def two_part_pricing(spark: SparkSession, tables_dir: str, expense: float = 0.10,
-                     profit: float = 0.05) -> DataFrame:
+                     profit: float = 0.05, out_path: str | None = None) -> DataFrame:
     """Price every held-out policy at claim probability x severity x loadings.
 
+    The table is written as headed CSV, to a new folder under the shared one unless
+    ``out_path`` is given, and what was written is returned.
+
     One stratified split of current policies: the claim model learns the flag
     on its training side, the severity model learns total claims of the
     training side's claimants, and both score the held-out side in one pass.
@@ -271,17 +272,11 @@ def two_part_pricing(spark: SparkSession, tables_dir: str, expense: float = 0.10
     scored = models.predict_severity(severity, scored, "PredSeverity")
     loading = 1.0 + expense + profit
     premium = F.col("ProbClaim") * F.col("PredSeverity") * loading
-    return scored.select(
+    table = scored.select(
         "CustomerID", "ProbClaim", "PredSeverity", premium.alias("ModelPremium"),
         F.col("TotalPremium").alias("ActualPremium"),
         (premium - F.col("TotalPremium")).alias("PremiumDiff"))
-
-
-def write_two_part_pricing(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Run two-part pricing and write the table as CSV with CustomerID."""
-    table = two_part_pricing(spark, tables_dir)
-    write_csv(table, out_path)
-    return table
+    return written_csv(table, out_path or run_folder(spark, "two_part_pricing"))
 
 
 def _severity_attributions(spark: SparkSession, tables_dir: str,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.operators import evaluation, pricing
+from riskfold.session import run_folder
 from riskfold.sources.tables import read_policies, read_scores
-from riskfold.sources.uploads import write_csv
+from riskfold.sources.uploads import written_csv
 
 
 def _severity(spark, tables_dir):
@@ -48,26 +49,26 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         evaluate_classification(spark, tables_dir))
 
 
-def pricing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Model premium per run and policy from the default stored models."""
-    return pricing.pricing_table(read_scores(spark, tables_dir))
+def pricing_table(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                  claim_model: str = "claim_boosted", severity_model: str = "severity_boosted",
+                  expense: float = 0.10, profit: float = 0.05) -> DataFrame:
+    """Write the model premium per run and policy as headed CSV and return what was written.
 
-
-def write_pricing_table(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Build the pricing table and write it as a headed CSV folder."""
-    table = pricing_table(spark, tables_dir)
-    write_csv(table, out_path)
-    return table
+    Without ``out_path`` the CSV goes to a new folder under the shared one.
+    """
+    table = pricing.pricing_table(read_scores(spark, tables_dir), claim_model, severity_model, expense, profit)
+    return written_csv(table, out_path or run_folder(spark, "pricing_table"))
 
 
 def pricing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution summary of the pricing columns over all runs."""
-    return pricing.pricing_summary(pricing_table(spark, tables_dir))
+    return pricing.pricing_summary(pricing.pricing_table(read_scores(spark, tables_dir)))
 
 
 def premium_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model premium against the premium charged, per run and policy."""
-    return pricing.premium_gap(pricing_table(spark, tables_dir), read_policies(spark, tables_dir))
+    return pricing.premium_gap(pricing.pricing_table(read_scores(spark, tables_dir)),
+                               read_policies(spark, tables_dir))
 
 
 def premium_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

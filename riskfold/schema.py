@@ -18,9 +18,6 @@ POLICY_COLUMNS = [
     "VehicleModel", "CustomValueEstimate", "ZipCode", "TransactionDate",
 ]
 
-# Columns describing when and in which file a policy record arrived.
-ARRIVAL_COLUMNS = ["SourceFile", "ReceivedAt"]
-
 # Columns that hold numbers (typed as double when parsed from text).
 NUMERIC_COLUMNS = [
     "Age", "AnnualIncome", "RiskScore", "AnnualPremium", "Deductible", "NCD",
@@ -28,12 +25,6 @@ NUMERIC_COLUMNS = [
     "CustomValueEstimate", "ZipCode",
 ]
 
-# Text columns that are plain labels.
-TEXT_COLUMNS = [
-    "CustomerID", "Gender", "Province", "VehicleType", "CoverType", "AutoMake",
-    "VehicleModel",
-]
-
 DATE_COLUMN = "TransactionDate"
 CLAIM_FLAG = "Claimed"
 
@@ -58,6 +49,3 @@ FEED_SCHEMA = T.StructType(
     [T.StructField("SourceFile", T.StringType()), T.StructField("LineNo", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in POLICY_COLUMNS]
 )
-
-# Schema of the 21 columns as text, as an upload CSV file carries them.
-UPLOAD_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in POLICY_COLUMNS])

@@ -7,10 +7,10 @@ read from the session; nothing here writes to machine-local temporary storage.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Adaptive execution coalesces small shuffle partitions towards the advisory
 # size and splits skewed join partitions, so a generous shuffle partition count
@@ -64,9 +64,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def input_fingerprint(df: DataFrame) -> str:
-    """A short, stable name for the files behind a DataFrame."""
-    files = sorted(df.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """A short, stable name for the files behind a DataFrame and their state.
+
+    Path, size and time of change of every file take part, so a file rewritten in place gives
+    another name. Files are listed and hashed by Spark; one number reaches the driver.
+    """
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    mixed = df.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+    return f"{(mixed or 0) % 2**64:016x}"
 
 
 def model_folder(spark: SparkSession, name: str, fingerprint: str) -> str:

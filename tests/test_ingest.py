@@ -1,8 +1,11 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskfold.operators import current
 from riskfold.plans import ingest as I
+from riskfold.sources.uploads import read_upload_csv
 from riskfold.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, duckdb_frame
 
@@ -38,36 +41,32 @@ def test_upsert_batches_in_any_order_give_the_same_table(spark, sf001, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_load_clean_command_line_stage_reads_csv(spark, scratch):
-    # Two made-up upload files with gaps, tokens and an unreadable number.
-    header = ("CustomerID,Age,Gender,Province,VehicleType,AnnualIncome,RiskScore,AnnualPremium,"
-              "Deductible,NCD,PastClaims,Claimed,ClaimAmount,TotalPremium,TotalClaims,CoverType,"
-              "AutoMake,VehicleModel,CustomValueEstimate,ZipCode,TransactionDate")
-    rows = [
-        "AC-001,30,Male,North,Sedan,50000,40,2000,500,20,1,False,0,2000,0,Comprehensive,Toyota,Corolla,,10001,2024-01-15",
-        "AC-002,NA,Female,South,SUV,\"80,000\",70,3000,500,0,3,TRUE,8000,3000,8000,Third Party,Lifan,620,,20001,2024-03-20",
-        "AC-003,12d,Male,South,Sedan,60000,55,1500,250,10,0,false,0,0,0,Comprehensive,Suzuki,Grand Vitara,40000,30001,2024-13-01",
-        "AC-004,60,,North,Truck,n/a,80,2500,500,0,2,true,12000,2500,12000,Comprehensive,Toyota,Hilux,,10002,2025-01-05T10:00:00",
-    ]
-    src = f"{scratch}/uploads"
-    import os
-    os.makedirs(src)
-    for i, chunk in enumerate((rows[:2], rows[2:])):
-        with open(f"{src}/upload_{i}.csv", "w") as fh:
-            fh.write(header + "\n" + "\n".join(chunk) + "\n")
-    out = I.load_clean_files(spark, src, f"{scratch}/clean", fmt="csv")
-    assert "CustomValueEstimate" not in out.columns
-    got = {r["CustomerID"]: r for r in out.collect()}
-    # Present ages are 30 and 60 (NA and 12d are missing), so gaps get 45.
-    assert got["AC-002"]["Age"] == 45.0
-    assert got["AC-003"]["Age"] == 45.0
-    assert got["AC-002"]["AnnualIncome"] == 55000.0
-    assert got["AC-004"]["Gender"] == "Male"
-    assert got["AC-003"]["LossRatio"] is None
-    assert got["AC-002"]["Margin"] == -5000.0
-    assert [got[k]["HasClaim"] for k in sorted(got)] == [0, 1, 0, 1]
-    assert got["AC-001"]["TransactionYear"] == 2024
-    assert got["AC-004"]["TransactionMonth"] == "2025-01"
+def test_uploads_are_read_by_their_own_headers(spark, scratch):
+    # Made-up uploads: the second has other columns in another order, and an unreadable age.
+    uploads = {
+        "north.csv": "CustomerID,Age,Gender,TotalPremium,TotalClaims,Claimed,TransactionDate\n"
+                     "U-1,22,Female,900,0,False,2023-05-06\n"
+                     "U-2,NA,Female,\"1,200\",300,TRUE,2023-13-01\n",
+        "south.csv": "TotalClaims,Comment,TransactionDate,CustomerID,TotalPremium,Age\n"
+                     "250,\"late, again\",2024-08-09T10:00:00,U-3,500,48\n"
+                     "0,,2024-08-10,U-4,0,40y\n",
+    }
+    os.makedirs(f"{scratch}/uploads")
+    for name, text in uploads.items():
+        with open(f"{scratch}/uploads/{name}", "w") as out:
+            out.write(text)
+    raw = {r["CustomerID"]: r for r in read_upload_csv(spark, f"{scratch}/uploads").collect()}
+    assert (raw["U-3"]["TotalClaims"], raw["U-3"]["TotalPremium"], raw["U-3"]["Gender"]) == ("250", "500", None)
+    assert raw["U-3"]["SourceFile"] == "south.csv" and "Comment" not in raw["U-3"].asDict()
+    cleaned = I.load_clean_files(spark, f"{scratch}/uploads", f"{scratch}/clean", fmt="csv")
+    assert "Province" not in cleaned.columns  # no upload has it
+    got = [r for _, r in sorted((r["CustomerID"], r) for r in cleaned.collect())]
+    # Readable ages are 22 and 48, premiums 900, 500 and 0 (one has a separator).
+    assert [r["Age"] for r in got] == [22.0, 35.0, 48.0, 35.0]
+    assert [r["TotalPremium"] for r in got] == [900.0, 500.0, 500.0, 0.0]
+    assert [r["Margin"] for r in got] == [900.0, 200.0, 250.0, 0.0]
+    assert [r["LossRatio"] for r in got] == [0.0, 0.6, 0.5, None]
+    assert got[2]["TransactionMonth"] == "2024-08"
 
 
 def test_validate_uploads_splits_clean_and_quarantined_rows(spark, scratch):
@@ -119,11 +118,3 @@ def test_unlogged_snapshot_from_a_failed_run_is_ignored_and_replaced(spark, scra
     assert [tuple(r) for r in table.read().collect()] == [("A", 1)]
     assert table.commit(spark.createDataFrame([("B", 2)], "k string, v int"), "b2") == 2
     assert [tuple(r) for r in table.read().collect()] == [("B", 2)]
-
-
-def test_pivot_labels_are_size_checked(spark):
-    from riskfold.operators.portfolio import present_values
-    df = spark.range(30).selectExpr("CAST(id AS STRING) AS label")
-    assert len(present_values(df, "label", limit=30)) == 30
-    with pytest.raises(ValueError):
-        present_values(df, "label", limit=29)

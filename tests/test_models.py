@@ -82,7 +82,7 @@ def test_saved_model_is_loaded_back(spark, synthetic, scratch):
     path = f"{scratch}/m"
     model = models.fit("severity_linear", frame, features=FEATS)
     model.write().overwrite().save(path)
-    again = models.fit_or_load("severity_linear", path, frame)
+    again = models.fit_or_load(spark, "severity_linear", path, lambda: frame)
     a = models.predict_severity(model, frame).select("Predicted").collect()
     b = models.predict_severity(again, frame).select("Predicted").collect()
     assert a == b

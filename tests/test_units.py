@@ -24,47 +24,80 @@ def policy_rows(spark, rows):
 
 @pytest.fixture(scope="module")
 def four(spark):
-    # The four-row policy fixture: names and values are made up.
+    # Four policies made up for these tests; two have claims, two have a gap.
     return policy_rows(spark, [
-        ("AC-001", 30.0, "Male", "Addis Ababa", "Sedan", 50000.0, 40, 2000.0, 500.0, 20, 1,
-         "False", 0.0, 2000.0, 0.0, "Comprehensive", "Toyota", "Corolla", 30000.0, 10001, "2024-01-15"),
-        ("AC-002", 45.0, "Female", "Oromia", "SUV", 80000.0, 70, 3000.0, 500.0, 0, 3,
-         "True", 8000.0, 3000.0, 8000.0, "Third Party", "Lifan", "620", 25000.0, 20001, "2024-03-20"),
-        ("AC-003", None, "Male", "Tigray", "Sedan", 60000.0, 55, 1500.0, 250.0, 10, 0,
-         "False", 0.0, 1500.0, 0.0, "Comprehensive", "Suzuki", "Grand Vitara", 40000.0, 30001, "2024-06-10"),
-        ("AC-004", 60.0, "Female", "Addis Ababa", "Truck", None, 80, 2500.0, 500.0, 0, 2,
-         "True", 12000.0, 2500.0, 12000.0, "Comprehensive", "Toyota", "Hilux", 55000.0, 10002, "2025-01-05"),
+        ("K-11", 28.0, "Male", "North", "Sedan", 42000.0, 35, 1800.0, 250.0, 10, 0,
+         "False", 0.0, 1600.0, 0.0, "Third Party", "Aster", "A1", 21000.0, 11001, "2023-02-11"),
+        ("K-12", 51.0, "Female", "South", "Truck", 73000.0, 62, 4100.0, 1000.0, 0, 2,
+         "True", 6000.0, 4000.0, 6000.0, "Comprehensive", "Boreal", "T9", 64000.0, 12001, "2023-07-30"),
+        ("K-13", None, "Female", "West", "Minibus", 58000.0, 48, 2600.0, 500.0, 30, 1,
+         "False", 0.0, 2400.0, 0.0, "Comprehensive", "Cirrus", "S4", 38000.0, 13001, "2023-12-02"),
+        ("K-14", 39.0, "Male", "North", "Pickup", None, 77, 3300.0, 500.0, 0, 4,
+         "True", 9600.0, 3200.0, 9600.0, "Third Party", "Aster", "P2", 47000.0, 11002, "2024-04-19"),
     ])
 
 
 def test_loss_features_of_the_fixture(four):
-    rows = {r["CustomerID"]: r for r in cleaning.policy_features(four).collect()}
-    assert [round(rows[k]["LossRatio"], 4) for k in sorted(rows)] == [0.0, 2.6667, 0.0, 4.8]
-    assert [rows[k]["Margin"] for k in sorted(rows)] == [2000.0, -5000.0, 1500.0, -9500.0]
-    assert [rows[k]["HasClaim"] for k in sorted(rows)] == [0, 1, 0, 1]
-    assert [rows[k]["TransactionYear"] for k in sorted(rows)] == [2024, 2024, 2024, 2025]
-    assert [rows[k]["TransactionMonth"] for k in sorted(rows)] == ["2024-01", "2024-03", "2024-06", "2025-01"]
+    rows = [r for _, r in sorted((r["CustomerID"], r) for r in cleaning.policy_features(four).collect())]
+    assert [r["LossRatio"] for r in rows] == [0.0, 1.5, 0.0, 3.0]
+    assert [r["Margin"] for r in rows] == [1600.0, -2000.0, 2400.0, -6400.0]
+    assert [r["HasClaim"] for r in rows] == [0, 1, 0, 1]
+    assert [r["TransactionYear"] for r in rows] == [2023, 2023, 2023, 2024]
+    assert [r["TransactionMonth"] for r in rows] == ["2023-02", "2023-07", "2023-12", "2024-04"]
 
 
 def test_missing_summary_and_fill_of_the_fixture(four):
-    summary = {r["ColumnName"]: r for r in missing.missing_summary(four).collect()}
-    assert set(summary) == {"Age", "AnnualIncome"}
-    assert summary["Age"]["MissingCount"] == 1 and summary["Age"]["MissingPct"] == 25.0
+    gaps = {r["ColumnName"]: (r["MissingCount"], r["MissingPct"]) for r in missing.missing_summary(four).collect()}
+    assert gaps == {"Age": (1, 25.0), "AnnualIncome": (1, 25.0)}
     filled = missing.handle_missing(four)
     got = {r["CustomerID"]: r for r in filled.collect()}
-    assert got["AC-003"]["Age"] == 45.0
-    assert got["AC-004"]["AnnualIncome"] == 60000.0
+    assert (got["K-13"]["Age"], got["K-14"]["AnnualIncome"]) == (39.0, 58000.0)
     assert filled.columns == four.columns
 
 
 def test_portfolio_and_breakdowns_of_the_fixture(four):
     total = portfolio.portfolio_loss_ratio(four).first()
-    assert (total["TotalPremium"], total["TotalClaims"]) == (9000.0, 20000.0)
-    assert round(total["LossRatio"], 4) == 2.2222 and total["Status"] == "UNPROFITABLE"
+    assert (total["TotalPremium"], total["TotalClaims"], total["Status"]) == (11200.0, 15600.0, "UNPROFITABLE")
+    assert total["LossRatio"] == pytest.approx(39 / 28)
     by = {r["Segment"]: r["LossRatio"] for r in portfolio.loss_ratio_breakdown(four).collect()}
-    assert {k: round(v, 4) for k, v in by.items()} == {"Addis Ababa": 2.6667, "Oromia": 2.6667, "Tigray": 0.0}
+    assert by == {"North": 2.0, "South": 1.5, "West": 0.0}
     means = {r["Province"]: r["MeanLossRatio"] for r in portfolio.province_metrics(four).collect()}
-    assert {k: round(v, 4) for k, v in means.items()} == {"Oromia": 2.6667, "Addis Ababa": 2.4, "Tigray": 0.0}
+    assert means == {"North": 1.5, "South": 1.5, "West": 0.0}
+
+
+def test_reports_of_an_empty_table(four):
+    none = four.limit(0)
+    assert portfolio.claim_kpis(cleaning.analysis_view(none)).first()["ClaimRate"] is None
+    assert missing.missing_profile(none).count() == 0
+
+
+def test_student_t_with_a_group_of_one(spark):
+    rows = spark.createDataFrame([("A", 5.0), ("B", 1.0), ("B", 2.0), ("B", 3.0)], "g string, x double")
+    got = hypothesis.student_from_moments(hypothesis.two_group_moments(rows, "x", "g", "A", "B")).first()
+    # Pooled variance (2 x 1) / 2 = 1, so t = (5 - 2) / sqrt(1 + 1/3).
+    assert (got["TStat"], got["DoF"]) == (pytest.approx(3 / math.sqrt(4 / 3)), 2.0)
+    alone = rows.where("g = 'B'")
+    assert hypothesis.student_from_moments(hypothesis.two_group_moments(alone, "x", "g", "A", "B")).first()["TStat"] is None
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Africa/Cairo"])
+def test_timestamps_do_not_depend_on_the_time_zone(spark, zone):
+    from riskfold.functions.parsing import parse_timestamp
+    # Times that clocks skip in New York and Cairo.
+    texts = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-04-26",), ("2024-02-30",)], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [r[0] for r in texts.select(parse_timestamp(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 4, 26), None]
+
+
+def test_zero_filled_counts_have_no_label_limit(spark):
+    rows = spark.range(12_000).selectExpr("IF(id < 3, 'x', 'y') AS a", "CAST(id AS STRING) AS b")
+    got = portfolio.zero_filled_counts(rows, "a", "b")
+    assert got.count() == 24_000 and got.where("Count = 1").count() == 12_000
 
 
 def test_feed_typing_rejects_separators_suffixes_and_impossible_dates(spark):
