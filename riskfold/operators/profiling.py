@@ -123,6 +123,41 @@ def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "Recei
                     "FirstValue"))
 
 
+def exact_quantiles(long: DataFrame, quantiles: tuple[float, ...], accuracy: int = 10_000) -> DataFrame:
+    """(ColumnName, _p): exact interpolated quantiles of ``long`` (ColumnName, x; no NaN).
+
+    A first pass brackets each quantile between two approximate ones. A second counts the rows
+    below the bracket and the values inside, about 4 / ``accuracy`` of all, and only those are
+    sorted. So no task holds a column's distinct values.
+    """
+    rows = long.filter(F.col("x").isNotNull())
+    probes = [p for q in quantiles for p in (max(q - 2 / accuracy, 0.0), min(q + 2 / accuracy, 1.0))]
+    ends = rows.groupBy("ColumnName").agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
+        F.percentile_approx("x", F.array(*map(F.lit, probes)), accuracy).alias("near"))
+    # The approximation's error must span whole rows to be a safe margin; else the range is the bracket.
+    wide = F.col("n") >= 4 * accuracy
+    brackets = ends.select("ColumnName", "n", F.array(*[F.struct(
+        F.lit(i).alias("i"), ((F.col("n") - 1) * F.lit(float(q))).alias("at"),
+        F.when(wide, F.col("near")[2 * i]).otherwise(F.col("mn")).alias("lo"),
+        F.when(wide, F.col("near")[2 * i + 1]).otherwise(F.col("mx")).alias("hi"))
+        for i, q in enumerate(quantiles)]).alias("b"))
+    # One row per column, so the brackets are broadcast. Rows below a bracket share a null value.
+    placed = (rows.join(F.broadcast(brackets), "ColumnName").select("ColumnName", "x", F.explode("b").alias("b"))
+              .filter(F.col("x") <= F.col("b.hi"))
+              .groupBy("ColumnName", F.col("b.i").alias("i"), F.col("b.at").alias("at"),
+                       F.when(F.col("x") >= F.col("b.lo"), F.col("x")).alias("v")).agg(F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("ColumnName", "i", "at").orderBy(F.col("v").asc_nulls_first())
+    ranked = placed.withColumn("upto", F.sum("n").over(order))
+    low, part = F.floor("at"), F.col("at") - F.floor("at")
+    found = ranked.groupBy("ColumnName", "i", "at").agg(
+        F.min(F.when(F.col("upto") > low, F.col("v"))).alias("a"),
+        F.min(F.when(F.col("upto") > F.ceil("at"), F.col("v"))).alias("b"))
+    value = F.when(part > 0, (1 - part) * F.col("a") + part * F.col("b")).otherwise(F.col("a"))
+    return (found.select("ColumnName", F.struct("i", value.alias("v")).alias("s")).groupBy("ColumnName")
+            .agg(F.transform(F.sort_array(F.collect_list("s")), lambda s: s["v"]).alias("_p")))
+
+
 def numeric_summary(df: DataFrame, columns: list[str],
                     quantiles: tuple[float, ...] = (0.25, 0.5, 0.75, 0.95),
                     approx_accuracy: int | None = None,
@@ -132,7 +167,7 @@ def numeric_summary(df: DataFrame, columns: list[str],
     The columns are unpivoted to (column, value) and summarised by one
     grouped aggregate, which keeps the generated code small however many
     columns are described; partial aggregation leaves one row per column and
-    task before the shuffle. Percentiles interpolate linearly at (n - 1) q;
+    task before the shuffle. Percentiles are exact and interpolate linearly at (n - 1) q;
     with ``approx_accuracy`` they come from ``percentile_approx`` instead
     (rank error about 1 / accuracy, bounded memory).
     """
@@ -142,13 +177,15 @@ def numeric_summary(df: DataFrame, columns: list[str],
     long = (df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
             .selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, x)"))
     x = F.col("x")
-    pct = (F.percentile_approx(x, qs, approx_accuracy).cast("array<double>") if approx_accuracy
-           else F.percentile(x, qs))
     fields = [F.count(x).alias("Count"), F.avg(x).alias("Mean"), F.stddev_samp(x).alias("Std"),
-              F.min(x).alias("Min"), pct.alias("_p"), F.max(x).alias("Max")]
+              F.min(x).alias("Min"), F.max(x).alias("Max")]
+    if approx_accuracy:
+        fields.append(F.percentile_approx(x, qs, approx_accuracy).cast("array<double>").alias("_p"))
     if moments:
         fields += [F.skewness(x).alias("_g1"), F.kurtosis(x).alias("_g2"), F.var_pop(x).alias("_var")]
     agg = long.groupBy("ColumnName").agg(*fields)
+    if not approx_accuracy:
+        agg = agg.join(exact_quantiles(long, quantiles), "ColumnName", "left")
     out = [F.col("ColumnName"), F.col("Count").cast("bigint"), "Mean",
            F.when(F.col("Count") >= 2, F.col("Std")).alias("Std"), "Min"]
     out += [F.col("_p")[i].cast("double").alias(label) for i, label in enumerate(labels)]

@@ -80,9 +80,8 @@ def test_saved_model_is_loaded_back(spark, synthetic, scratch):
     df, *_ = synthetic
     frame = models.as_training_frame(df, "y", features=FEATS)
     path = f"{scratch}/m"
-    model = models.fit("severity_linear", frame, features=FEATS)
-    model.write().overwrite().save(path)
-    again = models.fit_or_load(spark, "severity_linear", path, lambda: frame)
+    model = models.fit_or_load(spark, "severity_linear", path, lambda: frame, features=FEATS)
+    again = models.fit_or_load(spark, "severity_linear", path, lambda: pytest.fail("a saved model needs no rows"))
     a = models.predict_severity(model, frame).select("Predicted").collect()
     b = models.predict_severity(again, frame).select("Predicted").collect()
     assert a == b

@@ -1,5 +1,6 @@
 import pytest
 
+from riskfold.operators.profiling import exact_quantiles
 from riskfold.plans import profiling as P
 from tests.compare import assert_same_rows, duckdb_frame
 
@@ -26,3 +27,12 @@ CASES = [
 def test_matches_sql(spark, data_root, job, sql, folder):
     tables = f"{data_root}/{folder}"
     assert_same_rows(job(spark, tables), duckdb_frame(tables, sql), rel=1e-8, abs_tol=1e-8)
+
+
+def test_exact_quantiles_of_many_distinct_values(spark):
+    # Brackets are narrow only for large columns; one value fills half of the second one.
+    rows = spark.range(200_000).selectExpr("stack(2, 'a', CAST(id * 0.5 AS DOUBLE), 'b', "
+                                           "CAST(greatest(id, 100000) AS DOUBLE)) AS (ColumnName, x)")
+    got = {r["ColumnName"]: r["_p"] for r in exact_quantiles(rows, (0.0, 0.25, 0.5, 0.95, 1.0)).collect()}
+    assert got["a"] == pytest.approx([0.0, 24999.875, 49999.75, 94999.525, 99999.5], rel=1e-12)
+    assert got["b"] == pytest.approx([100000.0, 100000.0, 100000.0, 189999.05, 199999.0], rel=1e-12)
