@@ -279,38 +279,24 @@ def two_part_pricing(spark: SparkSession, tables_dir: str, expense: float = 0.10
     return written_csv(table, out_path or run_folder(spark, "two_part_pricing"))
 
 
-def _severity_attributions(spark: SparkSession, tables_dir: str,
-                           background_size: int = 100) -> DataFrame:
+def shap_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SHAP value of every feature for every held-out claimant, of the boosted severity model.
+
+    A row's values add up to its prediction minus the model's mean prediction over the rows
+    it was trained on, as the trees' row counts give it.
+    """
     data = ModelData(spark, tables_dir)
     model = data.severity_model("severity_boosted")
     test = data.severity_split()[1].select("CustomerID", *features.FEATURE_COLUMNS)
-    inputs = explain.model_inputs(model, test, "CustomerID")
-    background = explain.background_rows(inputs, "CustomerID", background_size)
     gbt = model.stages[-1]
     paths = explain.leaf_paths(explain.ensemble_nodes(spark, data.path("severity_boosted")),
                                list(gbt.treeWeights), depth=gbt.getMaxDepth())
-    return explain.explain_rows(inputs, "CustomerID", "x", background, paths,
-                                features.FEATURE_COLUMNS, gbt.getMaxDepth())
-
-
-def shap_values(spark: SparkSession, tables_dir: str, background_size: int = 100) -> DataFrame:
-    """Interventional SHAP value of every feature for every held-out claimant.
-
-    Attributions of the boosted severity model against a background of
-    ``background_size`` held-out claimants chosen by a seeded hash; a row's
-    values add up to its prediction minus the mean background prediction.
-    """
-    return _severity_attributions(spark, tables_dir, background_size)
+    return explain.explain_rows(explain.model_inputs(model, test, "CustomerID"), "CustomerID", "x", paths,
+                                features.FEATURE_COLUMNS)
 
 
-def shap_summary(spark: SparkSession, tables_dir: str, top_n: int = 10,
-                 background_size: int = 100) -> DataFrame:
-    """Mean absolute SHAP attribution per feature of the boosted severity model.
-
-    Attributions are computed for every held-out claimant against a background
-    of ``background_size`` held-out claimants chosen by a seeded hash; the
-    fitted trees are read from the saved model.
-    """
-    values = _severity_attributions(spark, tables_dir, background_size)
+def shap_summary(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
+    """Mean absolute SHAP value per feature over all held-out claimants, largest first."""
+    values = shap_values(spark, tables_dir)
     return explain.mean_abs_shap(values, top_n).select(
         F.lit("severity_boosted").alias("ModelName"), "Rank", "Feature", "MeanAbsShap")
