@@ -14,6 +14,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskfold.functions.parsing import parse_bool
+from riskfold.functions.values import nan_to_null
 from riskfold.operators import current, explain, features, models
 from riskfold.session import input_fingerprint, model_folder, run_folder, shared_root
 from riskfold.sources.tables import read_policies
@@ -107,17 +109,24 @@ def flagged_rows(feats: DataFrame) -> DataFrame:
     return feats.filter(F.col("Claimed").isNotNull())
 
 
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CustomerID, Claimed and TotalClaims of current policies, all that a split depends on."""
+    cur = current.latest_versions(read_policies(spark, tables_dir), columns=["CustomerID", "Claimed", "TotalClaims"])
+    return cur.select("CustomerID", parse_bool(F.col("Claimed")).alias("Claimed"),
+                      nan_to_null("TotalClaims").alias("TotalClaims"))
+
+
 def holdout_split(spark: SparkSession, tables_dir: str, fraction: float = 0.2,
                   seed: int = 42) -> DataFrame:
     """Seeded exact split of current claimants: CustomerID, IsTest."""
-    return features.seeded_split(claimant_rows(model_features(spark, tables_dir)),
+    return features.seeded_split(claimant_rows(_outcomes(spark, tables_dir)),
                                  "CustomerID", fraction, seed)
 
 
 def stratified_holdout_split(spark: SparkSession, tables_dir: str, fraction: float = 0.2,
                              seed: int = 42) -> DataFrame:
     """Seeded exact split of current policies keeping the claim share per side."""
-    return features.seeded_split(flagged_rows(model_features(spark, tables_dir)),
+    return features.seeded_split(flagged_rows(_outcomes(spark, tables_dir)),
                                  "CustomerID", fraction, seed, stratum="Claimed")
 
 
