@@ -143,7 +143,7 @@ def fit_language_model(docs: DataFrame, most: int = 3000, id_col: str = "doc_id"
     if not rows:
         return None
     bits = np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8).reshape(len(rows), -1)
-    return fit_kernel(np.unpackbits(bits, axis=1)[:, :SIZE].astype(bool), np.array([r["label"] for r in rows], object))
+    return fit_kernel(np.unpackbits(bits, axis=1, count=SIZE).view(bool), np.array([r["label"] for r in rows], object))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
