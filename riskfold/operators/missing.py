@@ -2,7 +2,7 @@
 
 All columns are counted in one aggregate over a single scan; the one-row
 result is then unpivoted. Fill values are only computed for columns that have
-gaps, in one more aggregate: exact medians for numbers, and a distributed
+gaps: exact medians for numbers by ``exact_quantiles``, and a distributed
 ``groupBy(column, value).count()`` for the most frequent text value, so no
 task holds more than one column's partial counts.
 """
@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.functions.values import is_missing, round_half_even
+from riskfold.functions.values import is_missing, nan_to_null, round_half_even
+from riskfold.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType,
                  T.ByteType, T.DecimalType)
 
 
-def _unpivot_row(row_df: DataFrame, names: list[str], value_name: str) -> DataFrame:
+def _unpivot(df: DataFrame, names: list[str], value_name: str) -> DataFrame:
     pairs = ", ".join(f"'{n}', `{n}`" for n in names)
-    return row_df.selectExpr(f"stack({len(names)}, {pairs}) as (ColumnName, {value_name})")
+    return df.selectExpr(f"stack({len(names)}, {pairs}) as (ColumnName, {value_name})")
 
 
 def missing_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -88,13 +89,11 @@ def fill_values(df: DataFrame, columns: list[str] | None = None,
     text = [c for c in gaps if c not in numeric]
     spark = df.sparkSession
     if numeric:
-        def med(c):
-            x = F.col(c).cast("double")
-            x = F.when(~F.isnan(x), x)
-            if approx_accuracy:
-                return F.percentile_approx(x, 0.5, approx_accuracy).cast("double").alias(c)
-            return F.median(x).cast("double").alias(c)
-        medians = _unpivot_row(df.agg(*[med(c) for c in numeric]), numeric, "FillNumber")
+        long = _unpivot(df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in numeric]), numeric, "x")
+        if approx_accuracy:
+            medians = long.groupBy("ColumnName").agg(F.percentile_approx("x", 0.5, approx_accuracy).alias("FillNumber"))
+        else:
+            medians = exact_quantiles(long, (0.5,)).select("ColumnName", F.col("_p")[0].alias("FillNumber"))
     else:
         medians = spark.createDataFrame([], "ColumnName string, FillNumber double")
     modes = _mode_per_column(df, text)

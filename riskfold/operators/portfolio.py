@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskfold.functions.parsing import parse_timestamp
 from riskfold.functions.values import (
     has_claim, nan_to_null, policy_loss_ratio, ratio_of_sums)
+from riskfold.operators.quantiles import exact_quantiles
 
 
 def _sum0(c: Column) -> Column:
@@ -218,10 +219,10 @@ def tail_concentration(policies: DataFrame, col: str = "TotalClaims", q: float =
     x = nan_to_null(col)
     values = policies.select(x.alias("_x")).filter(F.col("_x").isNotNull())
     if approx_accuracy:
-        thr = F.percentile_approx("_x", q, approx_accuracy).cast("double")
+        threshold = values.agg(F.percentile_approx("_x", q, approx_accuracy).cast("double")).scalar()
     else:
-        thr = F.percentile("_x", F.lit(q)).cast("double")
-    threshold = values.agg(thr).scalar()
+        threshold = exact_quantiles(values.select(F.lit(col).alias("ColumnName"), F.col("_x").alias("x")), (q,)).select(
+            F.col("_p")[0]).scalar()
     marked = values.select("_x", threshold.alias("_t"))
     above = F.col("_x") > F.col("_t")
     return (marked.agg(F.any_value("_t").alias("Threshold"),

@@ -3,9 +3,8 @@
 Per-column statistics are computed for all columns in one aggregate over a
 single scan, and the one-row result is unpivoted. Where a second pass needs
 values from the first (histogram ranges, outlier fences), those values form
-one small row read by the second pass as a scalar subquery. Exact percentiles use Spark's
-``percentile``, whose memory grows with the number of distinct values of a
-column; the ``approx_accuracy`` options switch to ``percentile_approx``.
+a small table with a row per column or group. Exact percentiles come from
+``exact_quantiles``; the ``approx_accuracy`` options use ``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 from riskfold.functions.bins import bin_edges, bin_index, bin_range
 from riskfold.functions.moments import adjusted_kurtosis, adjusted_skewness
 from riskfold.functions.values import is_missing, nan_to_null, round_half_even
+from riskfold.operators.quantiles import exact_quantiles
 
 
 def _stack_structs(row: DataFrame, names: list[str]) -> DataFrame:
@@ -78,7 +78,7 @@ def _distinct_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "ReceivedAt"),
-                   approx_rsd: float | None = None, exact_below: int = 1000) -> DataFrame:
+                   sketch_size: int | None = None) -> DataFrame:
     """Per column: type, distinct present values and the first present value.
 
     The first value belongs to the row with the smallest ``order`` among rows
@@ -86,9 +86,9 @@ def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "Recei
     values in one global aggregate and formatted afterwards, on one row.
     Distinct counts come from the unpivoted (column, value-as-text) pairs:
     exact counts use a distinct aggregate (partial aggregation removes repeats
-    before the shuffle), approximate ones one HyperLogLog++ sketch per column
-    with relative error ``approx_rsd``, replaced by an exact count for columns
-    whose sketch is below ``exact_below``.
+    before the shuffle), approximate ones a theta sketch per column. It keeps
+    2 ** ``sketch_size`` hashes, so it counts fewer values than that exactly and
+    others with a relative error of about 2 ** (-``sketch_size`` / 2).
     """
     names = df.columns
     key = F.struct(*[F.col(c) for c in order])
@@ -102,16 +102,9 @@ def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "Recei
                         for c in names])
             .selectExpr(f"stack({len(names)}, {pairs}) as (ColumnName, Value)")
             .filter(F.col("Value").isNotNull()))
-    if approx_rsd:
-        # Sketch every column; count exactly where the sketch says the column is
-        # small (there partial aggregation already collapses the values).
-        sketch = long.groupBy("ColumnName").agg(
-            F.approx_count_distinct("Value", approx_rsd).alias("DistinctCount"))
-        small = [r["ColumnName"] for r in sketch.filter(F.col("DistinctCount") < exact_below)
-                 .select("ColumnName").collect()]
-        exact = (long.filter(F.col("ColumnName").isin(small)).distinct()
-                 .groupBy("ColumnName").agg(F.count(F.lit(1)).alias("DistinctCount")))
-        counts = sketch.filter(~F.col("ColumnName").isin(small)).unionByName(exact)
+    if sketch_size:
+        counts = long.groupBy("ColumnName").agg(
+            F.theta_sketch_estimate(F.theta_sketch_agg("Value", sketch_size)).alias("DistinctCount"))
     else:
         counts = long.distinct().groupBy("ColumnName").agg(F.count(F.lit(1)).alias("DistinctCount"))
     types = df.sparkSession.createDataFrame(
@@ -123,41 +116,6 @@ def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "Recei
                     "FirstValue"))
 
 
-def exact_quantiles(long: DataFrame, quantiles: tuple[float, ...], accuracy: int = 10_000) -> DataFrame:
-    """(ColumnName, _p): exact interpolated quantiles of ``long`` (ColumnName, x; no NaN).
-
-    A first pass brackets each quantile between two approximate ones. A second counts the rows
-    below the bracket and the values inside, about 4 / ``accuracy`` of all, and only those are
-    sorted. So no task holds a column's distinct values.
-    """
-    rows = long.filter(F.col("x").isNotNull())
-    probes = [p for q in quantiles for p in (max(q - 2 / accuracy, 0.0), min(q + 2 / accuracy, 1.0))]
-    ends = rows.groupBy("ColumnName").agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
-        F.percentile_approx("x", F.array(*map(F.lit, probes)), accuracy).alias("near"))
-    # The approximation's error must span whole rows to be a safe margin; else the range is the bracket.
-    wide = F.col("n") >= 4 * accuracy
-    brackets = ends.select("ColumnName", "n", F.array(*[F.struct(
-        F.lit(i).alias("i"), ((F.col("n") - 1) * F.lit(float(q))).alias("at"),
-        F.when(wide, F.col("near")[2 * i]).otherwise(F.col("mn")).alias("lo"),
-        F.when(wide, F.col("near")[2 * i + 1]).otherwise(F.col("mx")).alias("hi"))
-        for i, q in enumerate(quantiles)]).alias("b"))
-    # One row per column, so the brackets are broadcast. Rows below a bracket share a null value.
-    placed = (rows.join(F.broadcast(brackets), "ColumnName").select("ColumnName", "x", F.explode("b").alias("b"))
-              .filter(F.col("x") <= F.col("b.hi"))
-              .groupBy("ColumnName", F.col("b.i").alias("i"), F.col("b.at").alias("at"),
-                       F.when(F.col("x") >= F.col("b.lo"), F.col("x")).alias("v")).agg(F.count(F.lit(1)).alias("n")))
-    order = Window.partitionBy("ColumnName", "i", "at").orderBy(F.col("v").asc_nulls_first())
-    ranked = placed.withColumn("upto", F.sum("n").over(order))
-    low, part = F.floor("at"), F.col("at") - F.floor("at")
-    found = ranked.groupBy("ColumnName", "i", "at").agg(
-        F.min(F.when(F.col("upto") > low, F.col("v"))).alias("a"),
-        F.min(F.when(F.col("upto") > F.ceil("at"), F.col("v"))).alias("b"))
-    value = F.when(part > 0, (1 - part) * F.col("a") + part * F.col("b")).otherwise(F.col("a"))
-    return (found.select("ColumnName", F.struct("i", value.alias("v")).alias("s")).groupBy("ColumnName")
-            .agg(F.transform(F.sort_array(F.collect_list("s")), lambda s: s["v"]).alias("_p")))
-
-
 def numeric_summary(df: DataFrame, columns: list[str],
                     quantiles: tuple[float, ...] = (0.25, 0.5, 0.75, 0.95),
                     approx_accuracy: int | None = None,
@@ -173,9 +131,7 @@ def numeric_summary(df: DataFrame, columns: list[str],
     """
     labels = [f"P{int(round(q * 100))}" for q in quantiles]
     qs = F.array(*[F.lit(q) for q in quantiles])
-    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    long = (df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
-            .selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, x)"))
+    long = _numbers(df, columns)
     x = F.col("x")
     fields = [F.count(x).alias("Count"), F.avg(x).alias("Mean"), F.stddev_samp(x).alias("Std"),
               F.min(x).alias("Min"), F.max(x).alias("Max")]
@@ -221,21 +177,20 @@ def _bin_grid(ranges: DataFrame, keys: list[str], bins: int) -> DataFrame:
                        low.alias("BinLow"), high.alias("BinHigh"))
 
 
-def grouped_histogram(df: DataFrame, value: str, keys: list[str], bins: int,
-                      broadcast_ranges: bool = False) -> DataFrame:
+def grouped_histogram(df: DataFrame, value: str, keys: list[str], bins: int) -> DataFrame:
     """Equal-width histogram of ``value`` per group, empty bins included.
 
     Each group gets its own range (min to max, value +/- 0.5 when constant).
-    The per-group ranges are small; they are broadcast when the caller knows
-    their count is bounded, else AQE chooses the join from their runtime size.
+    The ranges are one row a group, ``bins`` times fewer than the result, and are
+    broadcast, so that rows are counted where they are read: a group holding
+    most of them never meets in one task.
     """
     vals = df.select(*keys, nan_to_null(F.col(value).cast("double")).alias("_x")) \
         .filter(F.col("_x").isNotNull())
     raw = vals.groupBy(*keys).agg(F.min("_x").alias("_min"), F.max("_x").alias("_max"))
     lo, hi = bin_range(F.col("_min"), F.col("_max"))
     ranges = raw.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
-    side = F.broadcast(ranges) if broadcast_ranges else ranges
-    binned = (vals.join(side, keys)
+    binned = (vals.join(F.broadcast(ranges), keys)
               .select(*keys, bin_index(F.col("_x"), F.col("_lo"), F.col("_hi"), bins).alias("Bin"))
               .groupBy(*keys, "Bin").agg(F.count(F.lit(1)).alias("Rows")))
     grid = _bin_grid(ranges, keys, bins)
@@ -343,89 +298,61 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.select("ColumnA", "ColumnB", F.col("n").cast("bigint").alias("Rows"), r.alias("R"))
 
 
-def _box_from(values: DataFrame, keys: list[str], value: str, quart: DataFrame,
-              broadcast_quart: bool) -> DataFrame:
-    """Whiskers and outlier counts from quartiles joined back to the values."""
-    fence_lo = F.col("Q1") - 1.5 * (F.col("Q3") - F.col("Q1"))
-    fence_hi = F.col("Q3") + 1.5 * (F.col("Q3") - F.col("Q1"))
-    side = F.broadcast(quart) if broadcast_quart else quart
-    x = F.col(value)
-    return (values.join(side, keys)
-            .groupBy(*keys)
-            .agg(F.min(F.when(x >= fence_lo, x)).alias("LowWhisker"),
-                 F.max(F.when(x <= fence_hi, x)).alias("HighWhisker"),
-                 F.count_if((x < fence_lo) | (x > fence_hi)).alias("Outliers")))
+def _numbers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(ColumnName, x) for every row and column; NaN becomes null."""
+    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
+    return (df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+            .selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, x)"))
+
+
+def _box_figures(values: DataFrame) -> DataFrame:
+    """Box-plot figures of ``values`` (ColumnName, x; no nulls) for each ColumnName.
+
+    The quartiles, one row a name, are broadcast back to the values.
+    """
+    quart = exact_quantiles(values, (0.25, 0.5, 0.75)).select(
+        "ColumnName", *[F.col("_p")[i].alias(q) for i, q in enumerate(("Q1", "Median", "Q3"))])
+    x, reach = F.col("x"), 1.5 * (F.col("Q3") - F.col("Q1"))
+    low, high = F.col("Q1") - reach, F.col("Q3") + reach
+    return values.join(F.broadcast(quart), "ColumnName").groupBy("ColumnName", "Q1", "Median", "Q3").agg(
+        F.count(F.lit(1)).alias("N"),
+        F.min(F.when(x >= low, x)).alias("LowWhisker"),
+        F.max(F.when(x <= high, x)).alias("HighWhisker"),
+        F.count_if((x < low) | (x > high)).alias("Outliers"))
 
 
 def box_stats(df: DataFrame, columns: list[str], log_scale: bool = True) -> DataFrame:
     """Quartiles, whisker ends and outlier counts per column.
 
-    With ``log_scale`` a column is taken as ``ln(1 + x)`` when its minimum is
-    >= 0. One aggregate computes the minimum and the quartiles on both scales;
-    a second pass, joined by column name to the per-column quartiles (one row
-    per column, broadcast), finds whiskers and outliers of all columns at once.
+    With ``log_scale`` a column is taken as ``ln(1 + x)`` when its minimum is >= 0.
     """
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = []
-    for c in columns:
-        x = nan_to_null(F.col(c).cast("double"))
-        aggs.append(F.struct(F.min(x).alias("mn"), F.percentile(x, qs).alias("raw"),
-                             F.percentile(F.when(x >= 0, F.log1p(x)), qs).alias("lg"))
-                    .alias(c))
-    first = _stack_structs(df.agg(*aggs), columns).filter(F.col("mn").isNotNull())
-    logged = F.lit(log_scale) & (F.col("mn") >= 0)
-    q = F.when(logged, F.col("lg")).otherwise(F.col("raw"))
-    quart = first.select("ColumnName", logged.alias("Logged"), q[0].alias("Q1"),
-                         q[1].alias("Median"), q[2].alias("Q3"))
-    pairs = ", ".join(f"'{c}', `{c}`" for c in columns)
-    values = (df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
-              .selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, _raw)")
-              .filter(F.col("_raw").isNotNull()))
-    values = values.join(F.broadcast(quart.select("ColumnName", "Logged")), "ColumnName") \
-        .select("ColumnName", F.when(F.col("Logged"), F.log1p("_raw"))
-                .otherwise(F.col("_raw")).alias("_x"))
-    box = _box_from(values, ["ColumnName"], "_x", quart, broadcast_quart=True)
-    return (quart.join(box, "ColumnName")
-            .select("ColumnName", "Logged", "Q1", "Median", "Q3", "LowWhisker", "HighWhisker",
-                    F.col("Outliers").cast("bigint")))
+    values = _numbers(df, columns).filter(F.col("x").isNotNull())
+    scales = values.groupBy("ColumnName").agg((F.lit(log_scale) & (F.min("x") >= 0)).alias("Logged"))
+    scaled = values.join(F.broadcast(scales), "ColumnName").select(
+        "ColumnName", F.when(F.col("Logged"), F.log1p("x")).otherwise(F.col("x")).alias("x"))
+    return (_box_figures(scaled).join(F.broadcast(scales), "ColumnName")
+            .select("ColumnName", "Logged", "Q1", "Median", "Q3", "LowWhisker", "HighWhisker", "Outliers"))
 
 
 def grouped_box_stats(values: DataFrame, key: str, value: str) -> DataFrame:
     """Box-plot figures of ``value`` for each value of ``key`` (raw scale)."""
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = (values.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("N"), F.percentile(F.col(value), qs).alias("_q"))
-             .select(key, "N", F.col("_q")[0].alias("Q1"), F.col("_q")[1].alias("Median"),
-                     F.col("_q")[2].alias("Q3")))
-    box = _box_from(values, [key], value, quart, broadcast_quart=False)
-    return (quart.join(box, key)
-            .select(key, F.col("N").cast("bigint"), "Q1", "Median", "Q3",
-                    "LowWhisker", "HighWhisker", F.col("Outliers").cast("bigint")))
+    figures = _box_figures(values.select(F.col(key).alias("ColumnName"), F.col(value).alias("x")))
+    return figures.select(F.col("ColumnName").alias(key), "N", "Q1", "Median", "Q3",
+                          "LowWhisker", "HighWhisker", "Outliers")
 
 
 def iqr_outliers(df: DataFrame, columns: list[str]) -> DataFrame:
     """Quartiles, 1.5 IQR fences and the count and share of rows outside them.
 
-    The quartiles and the row count are one aggregate, read once as a scalar
-    subquery by the counting pass, which carries them into its one-row result.
     The share is of all rows of the table, missing values included.
     """
-    qs = F.array(F.lit(0.25), F.lit(0.75))
-    xs = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
-    quart = df.agg(F.struct(F.count(F.lit(1)).alias("rows"),
-                            *[F.percentile(x, qs).alias(c) for c, x in xs.items()])).scalar()
-    fenced = df.select(*[x.alias(c) for c, x in xs.items()], quart.alias("_q"))
-    per_column = []
-    for c in columns:
-        q1, q3 = F.col("_q")[c][0], F.col("_q")[c][1]
-        lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
-        outside = F.count_if((F.col(c) < lower) | (F.col(c) > upper))
-        per_column.append(F.struct(
-            F.any_value(q1).alias("Q1"), F.any_value(q3).alias("Q3"),
-            F.any_value(lower).alias("LowerFence"), F.any_value(upper).alias("UpperFence"),
-            outside.cast("bigint").alias("Outliers"),
-            F.any_value(F.col("_q")["rows"]).alias("_rows")).alias(c))
-    long = _stack_structs(fenced.agg(*per_column), columns)
-    return long.select("ColumnName", "Q1", "Q3", "LowerFence", "UpperFence", "Outliers",
-                       round_half_even(100.0 * F.col("Outliers") / F.col("_rows"), 2)
-                       .alias("OutlierPct"))
+    values = _numbers(df, columns)
+    q1, q3 = F.col("_p")[0], F.col("_p")[1]
+    fences = exact_quantiles(values, (0.25, 0.75)).select(
+        "ColumnName", q1.alias("Q1"), q3.alias("Q3"),
+        (q1 - 1.5 * (q3 - q1)).alias("LowerFence"), (q3 + 1.5 * (q3 - q1)).alias("UpperFence"))
+    outside = (F.col("x") < F.col("LowerFence")) | (F.col("x") > F.col("UpperFence"))
+    counted = values.join(F.broadcast(fences), "ColumnName", "left").groupBy(fences.columns).agg(
+        F.count_if(outside).alias("Outliers"), F.count(F.lit(1)).alias("_rows"))
+    return counted.select(*fences.columns, "Outliers",
+                          round_half_even(100.0 * F.col("Outliers") / F.col("_rows"), 2).alias("OutlierPct"))

@@ -60,8 +60,8 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column profile with HyperLogLog++ distinct counts (about 1% error)."""
-    return profiling.column_profile(read_policies(spark, tables_dir), approx_rsd=0.01)
+    """Column profile with sketched distinct counts (about 1% error, exact up to 16,384)."""
+    return profiling.column_profile(read_policies(spark, tables_dir), sketch_size=14)
 
 
 def _text_sql(c: str, t: str) -> str:
@@ -155,7 +155,7 @@ def margin_histogram_zip_pair(spark: SparkSession, tables_dir: str, bins: int =
     pair = ranking.ab_pair(policies, "ZipCode").select("ZipCode")
     rows = (policies.join(F.broadcast(pair), "ZipCode", "left_semi")
             .select("ZipCode", cleaning.margin_no_nan().alias("Margin")))
-    return profiling.grouped_histogram(rows, "Margin", ["ZipCode"], bins, broadcast_ranges=True)
+    return profiling.grouped_histogram(rows, "Margin", ["ZipCode"], bins)
 
 
 MARGIN_HISTOGRAM_ZIP_PAIR_SQL = """

@@ -1,6 +1,6 @@
 import pytest
 
-from riskfold.operators.profiling import exact_quantiles
+from riskfold.operators.quantiles import exact_quantiles
 from riskfold.plans import profiling as P
 from tests.compare import assert_same_rows, duckdb_frame
 
