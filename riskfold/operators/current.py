@@ -29,13 +29,3 @@ def latest_versions(records: DataFrame, key: str = "CustomerID",
         *[F.col(key) if c == key else
           F.col("_latest._v").alias(version) if c == version else
           F.col(f"_latest.{c}").alias(c) for c in order])
-
-
-def merge_latest(current: DataFrame, batch: DataFrame, key: str = "CustomerID",
-                 version: str = "ReceivedAt") -> DataFrame:
-    """Merge a batch of records into a current table; older versions lose.
-
-    The result does not depend on the order of batches, and merging a batch
-    again (or one holding only older versions) leaves the table unchanged.
-    """
-    return latest_versions(current.unionByName(batch.select(*current.columns)), key, version)

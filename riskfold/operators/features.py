@@ -168,3 +168,36 @@ def align_features(df: DataFrame, features: list[str], key: str | None = "Custom
     cols = [F.col(c).cast("double").alias(c) if c in present else F.lit(fill).cast("double").alias(c)
             for c in features]
     return df.select(*([key] if key and key in present else []), *cols)
+
+
+def prepare_features(current: DataFrame, target: str = "TotalClaims", drop: tuple[str, ...] = (), test_share: float = 0.2,
+                     seed: int = 42, key: str = "CustomerID", leaking: tuple[str, ...] = ("ClaimAmount", "TotalClaims", "Claimed"),
+                     date_col: str = "TransactionDate") -> DataFrame:
+    """A training table for any target: features, Target and IsTest, one row per row of ``current``.
+
+    ``leaking`` columns tell the outcome and are never features; unknown names in ``drop`` are
+    ignored. Text becomes label codes, the date its year and month, numbers doubles with NaN as null.
+    Nothing is filled and no row is dropped.
+    """
+    number = lambda c: nan_to_null(F.col(c).cast("double"))
+    is_text = lambda c: current.schema[c].dataType.simpleString() == "string"
+    used = [c for c in current.columns if c not in (key, target, *leaking, *drop)]
+    texts = [c for c in used if is_text(c) and c != date_col]
+    flag = target == "Claimed"
+    # A text target is encoded like a feature, under its own name.
+    encoded = texts + ([target] if is_text(target) and not flag else [])
+    out = current.select(key, *used, target)
+    if encoded:
+        shared_root(current.sparkSession)
+        out = encode(out, label_encoding(current, encoded).checkpoint(), encoded)
+    tx = parse_timestamp(F.col(date_col))
+    values = []
+    for c in used:
+        if c == date_col:
+            continue
+        values.append(F.col(c).cast("int") if c in texts else number(c).alias(c))
+    if date_col in used:
+        values += [F.year(tx).alias("TxYear"), F.month(tx).alias("TxMonth")]
+    goal = parse_bool(F.col(target)).cast("double") if flag else number(target)
+    split = seeded_split(current.select(key), key, test_share, seed)
+    return out.select(key, *values, goal.alias("Target")).join(split, key)

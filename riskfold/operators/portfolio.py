@@ -232,3 +232,29 @@ def tail_concentration(policies: DataFrame, col: str = "TotalClaims", q: float =
             .select("Threshold", "RowsAbove", "ClaimsAbove", "TotalClaims",
                     F.when(F.col("TotalClaims") != 0,
                            100.0 * F.col("ClaimsAbove") / F.col("TotalClaims")).alias("SharePct")))
+
+
+def claims_development(policies: DataFrame, key: str = "CustomerID", received: str = "ReceivedAt") -> DataFrame:
+    """What was known of each transaction month's premium and claims at the end of every later month.
+
+    A version of a policy counts from the month it was received until the month before the
+    next one. Versions are first summed by (transaction month, first and last month that they
+    count), a table whose size depends on the calendar alone, and only that is spread over months.
+    """
+    month = lambda c: F.year(c) * 12 + F.month(c) - 1
+    versions = policies.select(key, received, month(received).alias("_from"), month(parse_timestamp(F.col("TransactionDate"))).alias("_tx"),
+                               nan_to_null("TotalPremium").alias("_premium"), nan_to_null("TotalClaims").alias("_claims"))
+    # Only a month's last version of a policy is ever current at the end of a month.
+    last = versions.groupBy(key, "_from").agg(F.max(F.struct(received, "_tx", "_premium", "_claims")).alias("_v"))
+    end = policies.agg(month(F.max(received))).scalar()
+    until = F.lead("_from").over(Window.partitionBy(key).orderBy("_from")) - 1
+    spans = last.select("_v.*", "_from", until.alias("_next")).filter(F.col("_tx").isNotNull())
+    sums = spans.groupBy("_tx", "_from", "_next").agg(
+        F.count(F.lit(1)).alias("n"), _sum0(F.col("_premium")).alias("p"), _sum0(F.col("_claims")).alias("c"))
+    sums = sums.withColumns({"_from": F.greatest("_from", "_tx"), "_next": F.coalesce("_next", end)})
+    known = (sums.filter(F.col("_from") <= F.col("_next")).withColumn("_month", F.explode(F.sequence("_from", "_next")))
+             .groupBy("_tx", "_month").agg(F.sum("n").alias("Policies"), F.sum("p").alias("Premium"), F.sum("c").alias("Claims")))
+    return known.select(
+        F.format_string("%04d-%02d", F.floor(F.col("_tx") / 12), F.col("_tx") % 12 + 1).alias("TransactionMonth"),
+        (F.col("_month") - F.col("_tx")).cast("int").alias("Age"), "Policies", "Premium", "Claims",
+        ratio_of_sums(F.col("Claims"), F.col("Premium")).alias("LossRatio"))

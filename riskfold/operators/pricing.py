@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfold.functions.values import nan_to_null, ratio_of_sums
+from riskfold.operators.current import latest_versions
 from riskfold.operators.evaluation import current_outcomes
 from riskfold.operators.profiling import grouped_histogram, numeric_summary
 
@@ -55,3 +57,23 @@ def premium_gap_histogram(gap: DataFrame, bins: int = 40) -> DataFrame:
     return hist.join(counts, "RunID").select("RunID", "Bin", "BinLow", "BinHigh", "Rows",
                                              F.col("Over").cast("bigint"),
                                              F.col("Under").cast("bigint"))
+
+
+def repricing_impact(pricing: DataFrame, policies: DataFrame, share: float = 0.5, review_above: float = 0.3) -> DataFrame:
+    """Per run and province: what closing ``share`` of the gap of under-priced policies would do.
+
+    Premiums only rise. Policies with a claim probability above ``review_above`` are counted
+    for review.
+    """
+    now = latest_versions(policies, columns=["Province", "TotalPremium", "TotalClaims"]).select(
+        "CustomerID", "Province", nan_to_null("TotalPremium").alias("_premium"), nan_to_null("TotalClaims").alias("_claims"))
+    gap = F.col("ModelPremium") - F.col("_premium")
+    rows = pricing.join(now, "CustomerID").withColumn("_gap", gap).filter("_gap IS NOT NULL AND Province IS NOT NULL")
+    sums = rows.groupBy("RunID", "Province").agg(
+        F.count(F.lit(1)).alias("Policies"), F.count_if(F.col("ProbClaim") > review_above).alias("Review"),
+        F.count_if(F.col("_gap") > 0).alias("UnderPriced"), F.sum("_premium").alias("Premium"),
+        F.sum(F.greatest("_gap", F.lit(0.0))).alias("_short"), F.coalesce(F.sum("_claims"), F.lit(0.0)).alias("Claims"))
+    sums = sums.withColumn("NewPremium", F.col("Premium") + share * F.col("_short"))
+    return sums.select("RunID", "Province", "Policies", "Review", "UnderPriced", "Premium", "NewPremium", "Claims",
+                       ratio_of_sums(F.col("Claims"), F.col("Premium")).alias("LossRatio"),
+                       ratio_of_sums(F.col("Claims"), F.col("NewPremium")).alias("NewLossRatio"))

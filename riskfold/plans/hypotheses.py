@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.operators import cleaning, hypothesis, ranking
 from riskfold.schema import SEGMENT_COLUMNS
-from riskfold.session import run_folder
+from riskfold.session import run_folder, shared_root
 from riskfold.sources.tables import read_policies
 from riskfold.sources.uploads import written_csv
 
@@ -22,12 +22,15 @@ def _zip_pair_rows(view: DataFrame) -> DataFrame:
     return view.join(F.broadcast(pair), "ZipCode")
 
 
-def _gender_rows(view: DataFrame) -> DataFrame:
-    """Analysis rows with a recognised gender label mapped to Female / Male."""
-    mapping = cleaning.GENDER_LABELS
-    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return (view.filter(F.col("Gender").isin(*mapping.keys()))
-            .withColumn("Gender", lookup[F.col("Gender")]))
+def _two_group_moments(spark: SparkSession, tables_dir: str, value: str, group: str, a, b) -> DataFrame:
+    """Moments of claimants' ``value`` in two groups, the two busiest zip codes unless others are named."""
+    view = _view(spark, tables_dir)
+    if a is None or b is None:
+        pair = ranking.ab_pair(view, group).select(group, "Grp")
+        rows, group, a, b = view.join(F.broadcast(pair), group), "Grp", "A", "B"
+    else:
+        rows = view.filter(F.col(group).isin(a, b))
+    return hypothesis.two_group_moments(rows.filter("Claimed"), value, group, a, b)
 
 
 def chi_squared_test(spark: SparkSession, tables_dir: str, group: str = "Province",
@@ -36,18 +39,16 @@ def chi_squared_test(spark: SparkSession, tables_dir: str, group: str = "Provinc
     return hypothesis.chi_squared_test(_view(spark, tables_dir), group, "Claimed", alpha)
 
 
-def welch_t_test(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
-    """Welch t-test of claimants' claim amounts between the two busiest zip codes."""
-    rows = _zip_pair_rows(_view(spark, tables_dir)).filter(F.col("Claimed"))
-    return hypothesis.welch_from_moments(
-        hypothesis.two_group_moments(rows, "ClaimAmount", "Grp", "A", "B"), alpha)
+def welch_t_test(spark: SparkSession, tables_dir: str, value: str = "ClaimAmount", group: str = "ZipCode",
+                 a=None, b=None, alpha: float = 0.05) -> DataFrame:
+    """Welch t-test of claimants' claim amounts between two groups, by default the two busiest zip codes."""
+    return hypothesis.welch_from_moments(_two_group_moments(spark, tables_dir, value, group, a, b), alpha)
 
 
-def student_t_test(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
-    """Pooled-variance t-test of claimants' claim amounts between the two busiest zips."""
-    rows = _zip_pair_rows(_view(spark, tables_dir)).filter(F.col("Claimed"))
-    return hypothesis.student_from_moments(
-        hypothesis.two_group_moments(rows, "ClaimAmount", "Grp", "A", "B"), alpha)
+def student_t_test(spark: SparkSession, tables_dir: str, value: str = "ClaimAmount", group: str = "ZipCode",
+                   a=None, b=None, alpha: float = 0.05) -> DataFrame:
+    """Pooled-variance t-test of claimants' claim amounts between two groups, as ``welch_t_test`` takes them."""
+    return hypothesis.student_from_moments(_two_group_moments(spark, tables_dir, value, group, a, b), alpha)
 
 
 def anova_test(spark: SparkSession, tables_dir: str, group: str = "Province",
@@ -68,56 +69,79 @@ def risk_hypothesis_suite(spark: SparkSession, tables_dir: str, alpha: float = 0
 
     Without ``report_path`` the report goes to a new folder under the shared one.
     """
-    return written_csv(_seven_tests(spark, tables_dir, alpha),
+    return written_csv(seven_tests(_view(spark, tables_dir), alpha),
                        report_path or run_folder(spark, "risk_hypotheses"), single_file=True)
 
 
-def _seven_tests(spark: SparkSession, tables_dir: str, alpha: float) -> DataFrame:
+def seven_tests(view: DataFrame, alpha: float = 0.05) -> DataFrame:
     """The seven tests of claim risk by province, zip-code pair and gender.
 
-    Each test reduces its rows to counts or moments; the seven one-row
-    results are stacked into Hypothesis, Test, Statistic, DF1, DF2, PValue,
-    Reject.
+    One pass over the analysis view gives counts and moments per label. They are checkpointed,
+    a row a label, and each test is a small step from there. Returns Hypothesis, Test,
+    Statistic, DF1, DF2, PValue, Reject.
     """
-    view = _view(spark, tables_dir)
-    claimants = view.filter(F.col("Claimed"))
-    pair = _zip_pair_rows(view)
-    genders = _gender_rows(view)
-
-    def chi(name, df, group):
-        r = hypothesis.chi_squared_test(df, group, "Claimed", alpha)
-        return r.select(F.lit(name).alias("Hypothesis"), F.lit("chi2").alias("Test"),
-                        F.col("Chi2").alias("Statistic"), F.col("DoF").cast("double").alias("DF1"),
-                        F.lit(None).cast("double").alias("DF2"), "PValue")
-
-    def welch(name, df, value, group, a, b):
-        r = hypothesis.welch_from_moments(hypothesis.two_group_moments(df, value, group, a, b), alpha)
-        return r.select(F.lit(name).alias("Hypothesis"), F.lit("welch").alias("Test"),
-                        F.col("TStat").alias("Statistic"), F.col("DoF").alias("DF1"),
-                        F.lit(None).cast("double").alias("DF2"), "PValue")
-
-    anova = (hypothesis.anova_test(claimants, "Province", "ClaimAmount", 1, alpha)
-             .limit(1)
-             .select(F.lit("province_severity").alias("Hypothesis"), F.lit("anova").alias("Test"),
-                     F.col("FStat").alias("Statistic"), F.col("DF1").cast("double").alias("DF1"),
-                     F.col("DF2").cast("double").alias("DF2"), "PValue"))
+    shared_root(view.sparkSession)
+    genders = F.create_map(*[F.lit(x) for pair in cleaning.GENDER_LABELS.items() for x in pair])
+    moments = hypothesis.segment_moments(view, {
+        "Province": F.col("Province"), "ZipCode": F.col("ZipCode"),
+        "Gender": F.try_element_at(genders, F.col("Gender"))}).checkpoint()
+    province, zips, gender = (moments.filter(F.col("Dimension") == d) for d in ("Province", "ZipCode", "Gender"))
+    # The two busiest zip codes, ties to the smaller one.
+    busiest = [F.col("Rows").desc(), F.col("Label").cast(view.schema["ZipCode"].dataType)]
+    pair = zips.orderBy(*busiest).limit(2).withColumn(
+        "Grp", F.when(F.row_number().over(Window.orderBy(*busiest)) == 1, "A").otherwise("B"))
+
+    def chi(name, cells):
+        return hypothesis.chi_squared_from_counts(cells, [], alpha).select(
+            F.lit(name).alias("Hypothesis"), F.lit("chi2").alias("Test"), F.col("Chi2").alias("Statistic"),
+            F.col("DoF").cast("double").alias("DF1"), F.lit(None).cast("double").alias("DF2"), "PValue")
+
+    def welch(name, paired):
+        return hypothesis.welch_from_moments(paired, alpha).select(
+            F.lit(name).alias("Hypothesis"), F.lit("welch").alias("Test"), F.col("TStat").alias("Statistic"),
+            F.col("DoF").alias("DF1"), F.lit(None).cast("double").alias("DF2"), "PValue")
+
+    groups = province.filter("N > 0").select(F.col("Label").alias("GroupValue"), "N", "Mean", "Var")
+    # The test's figures stand on every group's row; without any group they are null.
+    anova = hypothesis.anova_from_moments(groups, 1, alpha).agg(
+        *[F.any_value(c).cast("double").alias(c) for c in ("FStat", "DF1", "DF2", "PValue")]).select(
+        F.lit("province_severity").alias("Hypothesis"), F.lit("anova").alias("Test"),
+        F.col("FStat").alias("Statistic"), "DF1", "DF2", "PValue")
     parts = [
-        chi("province_frequency", view, "Province"),
+        chi("province_frequency", hypothesis.claim_cells(province)),
         anova,
-        chi("zip_frequency", pair, "Grp"),
-        welch("zip_severity", pair.filter(F.col("Claimed")), "ClaimAmount", "Grp", "A", "B"),
-        welch("zip_margin", pair, "Margin", "Grp", "A", "B"),
-        chi("gender_frequency", genders, "Gender"),
-        welch("gender_severity", genders.filter(F.col("Claimed")), "ClaimAmount", "Gender",
-              "Female", "Male"),
+        chi("zip_frequency", hypothesis.claim_cells(pair, "Grp")),
+        welch("zip_severity", hypothesis.paired_moments(pair, "Grp", "A", "B")),
+        welch("zip_margin", hypothesis.paired_moments(pair, "Grp", "A", "B", "Margin")),
+        chi("gender_frequency", hypothesis.claim_cells(gender)),
+        welch("gender_severity", hypothesis.paired_moments(gender, "Label", "Female", "Male")),
     ]
     return hypothesis.stack_results(parts).withColumn(
         "Reject", F.coalesce(F.col("PValue") < alpha, F.lit(False)))
 
 
+#: Attributes that tell whether two test groups are alike.
+BALANCE_NUMBERS = ["Age", "AnnualIncome", "RiskScore", "NCD", "PastClaims", "CustomValueEstimate", "Deductible",
+                   "AnnualPremium"]
+BALANCE_CATEGORIES = ["Gender", "VehicleType", "AutoMake", "CoverType"]
+
+
+def ab_group_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the two busiest zip codes, used as test groups, differ in who and what they insure."""
+    return hypothesis.group_balance(_zip_pair_rows(_view(spark, tables_dir)), BALANCE_NUMBERS, BALANCE_CATEGORIES)
+
+
+def zip_within_province_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every zip code against the rest of its province, in claim frequency and margin.
+
+    It shows where prices by zip code add to prices by province.
+    """
+    return hypothesis.within_group_scan(_view(spark, tables_dir), "Province", "ZipCode")
+
+
 def hypothesis_summary(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
     """The seven tests as a readable report: statistic and p-value as text."""
-    return hypothesis.format_summary(_seven_tests(spark, tables_dir, alpha))
+    return hypothesis.format_summary(seven_tests(_view(spark, tables_dir), alpha))
 
 
 # ---- SQL statements of the same results, for DuckDB ------------------------

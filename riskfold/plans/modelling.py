@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskfold.functions.parsing import parse_bool
 from riskfold.functions.values import nan_to_null
 from riskfold.operators import current, explain, features, models
+from riskfold.schema import POLICY_COLUMNS
 from riskfold.session import input_fingerprint, model_folder, run_folder, shared_root
 from riskfold.sources.tables import read_policies
 from riskfold.sources.uploads import written_csv
@@ -130,6 +131,13 @@ def stratified_holdout_split(spark: SparkSession, tables_dir: str, fraction: flo
                                  "CustomerID", fraction, seed, stratum="Claimed")
 
 
+def prepare_features(spark: SparkSession, tables_dir: str, target: str = "TotalClaims", drop: tuple[str, ...] = (),
+                     test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Current policies as a training table for ``target``: encoded, free of leaking columns and split."""
+    cur = current.latest_versions(read_policies(spark, tables_dir), columns=POLICY_COLUMNS).drop("ReceivedAt")
+    return features.prepare_features(cur, target, drop, test_share, seed)
+
+
 class ModelData:
     """Features, splits and model storage for one policies table."""
 

@@ -212,6 +212,28 @@ SELECT * FROM r WHERE LossRatio IS NOT NULL
 """
 
 
+def claims_development(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the known claims of each transaction month grew as records were delivered and corrected."""
+    return portfolio.claims_development(read_policies(spark, tables_dir))
+
+
+CLAIMS_DEVELOPMENT_SQL = """
+WITH m AS (SELECT DISTINCT date_trunc('month', r)::DATE AS V FROM (
+       SELECT unnest(generate_series(min(ReceivedAt)::DATE, (max(ReceivedAt) + INTERVAL 31 DAY)::DATE, INTERVAL 1 DAY)) AS r
+       FROM policies) WHERE r <= (SELECT last_day(max(ReceivedAt)::DATE) FROM policies)),
+k AS (SELECT V, p.*, row_number() OVER (PARTITION BY V, CustomerID ORDER BY ReceivedAt DESC) AS rn
+      FROM m JOIN policies p ON date_trunc('month', ReceivedAt) <= V),
+t AS (SELECT V, CASE WHEN isnan(TotalPremium) THEN NULL ELSE TotalPremium END AS p,
+        CASE WHEN isnan(TotalClaims) THEN NULL ELSE TotalClaims END AS c, date_trunc('month', CASE
+          WHEN regexp_matches(TransactionDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(TransactionDate, '%Y-%m-%d')
+          WHEN regexp_matches(TransactionDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+            THEN try_strptime(TransactionDate, '%Y-%m-%d %H:%M:%S') END)::DATE AS M FROM k WHERE rn = 1),
+s AS (SELECT strftime(M, '%Y-%m') AS TransactionMonth, date_diff('month', M, V)::INT AS Age, count(*) AS Policies,
+        coalesce(sum(p), 0) AS Premium, coalesce(sum(c), 0) AS Claims FROM t WHERE M <= V GROUP BY M, V)
+SELECT *, CASE WHEN Premium <> 0 THEN Claims / Premium WHEN Claims > 0 THEN 'inf'::DOUBLE END AS LossRatio FROM s
+"""
+
+
 def tail_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of claim value above the 99th percentile of claims (exact)."""
     return portfolio.tail_concentration(read_policies(spark, tables_dir))

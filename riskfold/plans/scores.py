@@ -76,6 +76,12 @@ def premium_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.premium_gap_histogram(premium_gap(spark, tables_dir))
 
 
+def repricing_impact(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
+    """What closing part of the gap between charged and modelled premiums would do, per run and province."""
+    return pricing.repricing_impact(pricing.pricing_table(read_scores(spark, tables_dir)),
+                                    read_policies(spark, tables_dir), share)
+
+
 # ---- SQL statements of the same results, for DuckDB ------------------------
 
 _CURRENT = """cur AS (SELECT CustomerID,
@@ -211,3 +217,15 @@ c AS (SELECT RunID, count(*) FILTER (WHERE x > 0) AS Over, count(*) FILTER (WHER
       FROM g2 GROUP BY RunID)
 SELECT h.RunID, Bin, BinLow, BinHigh, Rows, Over, Under FROM h JOIN c ON h.RunID = c.RunID
 """
+
+REPRICING_IMPACT_SQL = "WITH " + _PRICING + """,
+cur AS (SELECT CustomerID, Province, CASE WHEN isnan(TotalClaims) THEN NULL ELSE TotalClaims END AS clm,
+    CASE WHEN isnan(TotalPremium) THEN NULL ELSE TotalPremium END AS prem
+  FROM (SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY ReceivedAt DESC) AS rn FROM policies) WHERE rn = 1),
+s AS (SELECT RunID, Province, count(*) AS Policies, count(*) FILTER (WHERE ProbClaim > 0.3) AS Review,
+    count(*) FILTER (WHERE ModelPremium > prem) AS UnderPriced, sum(prem) AS Premium,
+    sum(prem) + 0.5 * sum(greatest(ModelPremium - prem, 0)) AS NewPremium, coalesce(sum(clm), 0) AS Claims
+  FROM pr JOIN cur USING (CustomerID) WHERE ModelPremium - prem IS NOT NULL AND Province IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN Premium <> 0 THEN Claims / Premium WHEN Claims > 0 THEN 'inf'::DOUBLE END AS LossRatio,
+  CASE WHEN NewPremium <> 0 THEN Claims / NewPremium WHEN Claims > 0 THEN 'inf'::DOUBLE END AS NewLossRatio FROM s
+"""

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -6,13 +7,14 @@ from pyspark.sql import functions as F
 from riskfold.operators import current
 from riskfold.plans import ingest as I
 from riskfold.sources.uploads import read_upload_csv
-from riskfold.sources.versioned import VersionedTable
+from riskfold.sources.versioned import MergedTable, VersionedTable
 from tests.compare import assert_same_rows, duckdb_frame
 
 CASES = [
     (I.load_clean, I.LOAD_CLEAN_SQL),
     (I.feed_validation, I.FEED_VALIDATION_SQL),
     (I.policy_upsert, I.POLICY_UPSERT_SQL),
+    (I.current_policies_as_of, I.CURRENT_POLICIES_AS_OF_SQL),
 ]
 
 
@@ -31,7 +33,7 @@ def test_upsert_batches_in_any_order_give_the_same_table(spark, sf001, scratch):
     root = f"{scratch}/current"
     I.upsert_policies(spark, root, late, "late")
     I.upsert_policies(spark, root, early, "early")
-    table = VersionedTable(spark, root)
+    table = MergedTable(spark, root)
     v = table.latest_version()
     # A replayed batch id is skipped; replaying the rows under a new id changes nothing.
     assert I.upsert_policies(spark, root, early, "early") == v
@@ -89,9 +91,9 @@ def test_earlier_versions_stay_readable(spark, sf001, scratch):
     policies = spark.read.parquet(f"{sf001}/policies.parquet")
     root = f"{scratch}/cur"
     I.upsert_policies(spark, root, policies.filter(F.col("ReceivedAt") < "2024-01-01"), "a")
-    first_n = VersionedTable(spark, root).read().count()
+    first_n = MergedTable(spark, root).read().count()
     I.upsert_policies(spark, root, policies, "b")
-    table = VersionedTable(spark, root)
+    table = MergedTable(spark, root)
     assert table.read(1).count() == first_n
     assert table.read().count() == policies.select("CustomerID").distinct().count()
     assert sorted(r["batch_id"] for r in table.versions().collect()) == ["a", "b"]
@@ -104,7 +106,7 @@ def test_upsert_command_line_stage(spark, sf001, scratch, capsys):
     I._main(args)
     out = capsys.readouterr().out.strip().splitlines()
     assert [line.endswith('"version": 1}') for line in out] == [True, True]
-    table = VersionedTable(spark, f"{scratch}/cur").read()
+    table = MergedTable(spark, f"{scratch}/cur").read()
     assert table.count() == spark.read.parquet(src).select("CustomerID").distinct().count()
 
 
@@ -118,3 +120,17 @@ def test_unlogged_snapshot_from_a_failed_run_is_ignored_and_replaced(spark, scra
     assert [tuple(r) for r in table.read().collect()] == [("A", 1)]
     assert table.commit(spark.createDataFrame([("B", 2)], "k string, v int"), "b2") == 2
     assert [tuple(r) for r in table.read().collect()] == [("B", 2)]
+
+
+def test_table_as_of_a_day_ignores_later_deliveries(spark, scratch):
+    at = lambda day, hour: dt.datetime(2024, 3, day, hour)
+    # Deliveries arrive out of order, B twice, and C only on the last day.
+    batches = [[("A", at(2, 23), 2), ("B", at(1, 8), 1)], [("A", at(1, 9), 1), ("B", at(1, 8), 1)], [("A", at(3, 0), 3), ("C", at(3, 1), 1)]]
+    table = MergedTable(spark, f"{scratch}/t")
+    assert table.read() is None and table.read_as_of(dt.date(2024, 3, 1)) is None
+    for n, rows in enumerate(batches):
+        table.commit(spark.createDataFrame(rows, "CustomerID string, ReceivedAt timestamp_ntz, v int"), f"b{n}")
+    states = {day: {r["CustomerID"]: r["v"] for r in table.read_as_of(dt.date(2024, *day)).collect()}
+              for day in ((2, 29), (3, 1), (3, 2), (3, 3), (3, 9))}
+    assert states == {(2, 29): {}, (3, 1): {"A": 1, "B": 1}, (3, 2): {"A": 2, "B": 1},
+                      (3, 3): {"A": 3, "B": 1, "C": 1}, (3, 9): {"A": 3, "B": 1, "C": 1}}

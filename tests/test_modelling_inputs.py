@@ -54,3 +54,22 @@ def test_split_sizes_on_small_inputs(spark, n):
     for row in strat.groupBy("c").agg(F.count(F.lit(1)).alias("n"),
                                       F.count_if("IsTest").alias("t")).collect():
         assert abs(row["t"] - 0.2 * row["n"]) < 1
+
+
+def test_prepared_features_for_any_target(spark):
+    # Made-up policies: a null label sorts as the text nan, and a claim flag that can't be read.
+    rows = [("A", 1.0, "b", "2024-02-03", "True", 5.0), ("B", float("nan"), None, "2023-12-01", "false ", 0.0),
+            ("C", 3.0, "z", "soon", "maybe", None), ("D", 4.0, "B", None, "FALSE", 1.0)]
+    table = spark.createDataFrame(rows, "CustomerID string, Age double, Gender string, TransactionDate string, "
+                                        "Claimed string, TotalClaims double")
+    got = {r["CustomerID"]: r.asDict() for r in features.prepare_features(table, drop=("absent",)).collect()}
+    assert list(got["A"]) == ["CustomerID", "Age", "Gender", "TxYear", "TxMonth", "Target", "IsTest"]
+    assert [got[c]["Gender"] for c in "ABCD"] == [1, 2, 3, 0]
+    assert (got["B"]["Age"], got["A"]["TxYear"], got["A"]["TxMonth"], got["C"]["TxYear"]) == (None, 2024, 2, None)
+    assert [got[c]["Target"] for c in "ABCD"] == [5.0, 0.0, None, 1.0]
+    assert sum(r["IsTest"] for r in got.values()) == 1
+    flags = {r["CustomerID"]: r["Target"] for r in features.prepare_features(table, "Claimed", ("Age",)).collect()}
+    assert flags == {"A": 1.0, "B": 0.0, "C": None, "D": 0.0}
+    labels = features.prepare_features(table, "Gender")
+    assert "Gender" not in labels.columns
+    assert {r["CustomerID"]: r["Target"] for r in labels.collect()} == {"A": 1.0, "B": 2.0, "C": 3.0, "D": 0.0}

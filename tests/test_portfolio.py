@@ -17,6 +17,7 @@ CASES = [
     (P.cover_type_mix, P.COVER_TYPE_MIX_SQL),
     (P.monthly_trend, P.MONTHLY_TREND_SQL),
     (P.tail_concentration, P.TAIL_CONCENTRATION_SQL),
+    (P.claims_development, P.CLAIMS_DEVELOPMENT_SQL),
 ]
 
 

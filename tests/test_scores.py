@@ -14,6 +14,7 @@ CASES = [
     (S.pricing_summary, S.PRICING_SUMMARY_SQL),
     (S.premium_gap, S.PREMIUM_GAP_SQL),
     (S.premium_gap_histogram, S.PREMIUM_GAP_HISTOGRAM_SQL),
+    (S.repricing_impact, S.REPRICING_IMPACT_SQL),
 ]
 
 
