@@ -87,7 +87,7 @@ def claimants(df: DataFrame, by: str = "flag", flag_col: str = "Claimed",
     return df.filter(F.col(amount_col) > 0)
 
 
-def cast_feed_types(feed: DataFrame, numeric: list[str] | None = None) -> DataFrame:
+def cast_feed_types(feed: DataFrame, numeric: list[str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type raw text rows by column role without filling anything.
 
     Missing tokens become null everywhere; numbers must be plain decimal text;
@@ -106,7 +106,7 @@ def cast_feed_types(feed: DataFrame, numeric: list[str] | None = None) -> DataFr
             out.append(parse_bool(raw).alias(name))
         else:
             out.append(raw.alias(name))
-    return feed.select("SourceFile", "LineNo", *out)
+    return feed.select("SourceFile", "LineNo", *out, *keep)
 
 
 def premium_claims_log_points(policies: DataFrame, hue: str = "Province",

@@ -134,3 +134,16 @@ def test_table_as_of_a_day_ignores_later_deliveries(spark, scratch):
               for day in ((2, 29), (3, 1), (3, 2), (3, 3), (3, 9))}
     assert states == {(2, 29): {}, (3, 1): {"A": 1, "B": 1}, (3, 2): {"A": 2, "B": 1},
                       (3, 3): {"A": 3, "B": 1, "C": 1}, (3, 9): {"A": 3, "B": 1, "C": 1}}
+
+
+def test_uploads_keep_unknown_columns_and_find_renamed_ones(spark, scratch):
+    # Made-up uploads: a note that names the key column, a make under either of its names, and a given line number.
+    os.makedirs(f"{scratch}/uploads")
+    for name, text in {"a.csv": 'Note,Make,CustomerID,LineNo\n"see CustomerID, ""old"" ",K1,U-1,7\n',
+                       "b.csv": "CustomerID,AutoMake,Make,Age\nU-2, K2,other,31\n"}.items():
+        with open(f"{scratch}/uploads/{name}", "w") as out:
+            out.write(text)
+    got = {r["CustomerID"]: r for r in I.typed_uploads(spark, f"{scratch}/uploads").collect()}
+    assert (got["U-1"]["AutoMake"], got["U-1"]["LineNo"], got["U-1"]["Age"]) == ("K1", 7, None)
+    assert got["U-1"]["Note"] == 'see CustomerID, "old" ' and got["U-2"]["Note"] is None
+    assert (got["U-2"]["AutoMake"], got["U-2"]["Make"], got["U-2"]["Age"]) == (" K2", "other", 31.0)
