@@ -11,16 +11,6 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def present(c: str | Column, dtype: T.DataType | None = None) -> Column:
-    """True when a value is neither null nor (for doubles) NaN."""
-    c = col_of(c)
-    if dtype is None or isinstance(dtype, (T.DoubleType, T.FloatType)):
-        if dtype is None:
-            return c.isNotNull()
-        return c.isNotNull() & ~F.isnan(c)
-    return c.isNotNull()
-
-
 def is_missing(df: DataFrame, name: str) -> Column:
     """Missing means null, or NaN in a floating-point column."""
     dtype = df.schema[name].dataType
