@@ -22,12 +22,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.llm.common import key_bounds, range_of
+from riskfold.llm.common import key_bounds, range_of, stored
 
-#: Terms in at most this share of the documents are in the lexicon, and in at least that one.
+#: Terms in at most this share of the distinct texts are in the lexicon, and in at least that one.
 #: A share bounds the lexicon: it holds at most (mean distinct terms of a text) / LEAST_SHARE terms.
 MOST_SHARE, LEAST_SHARE = 0.1, 0.0005
 SUBSETS, LEVELS = 32, 3
+#: A text counts by its lexicon terms alone if they are at least this share of its terms, and by
+#: all of its terms if they are at most that one.
+ENOUGH_KNOWN, FEW_KNOWN = 0.5, 0.25
+#: Places that text hashes are dealt to when repeated texts are looked up; bounds what is broadcast.
+PLACES = 1 << 21
 #: Characters that separate terms, besides white space.
 _BREAKS = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
@@ -39,7 +44,7 @@ def term_hashes(text: str | None) -> np.ndarray:
 
 
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number of documents of each term, summed over blocks of texts before they are shuffled."""
+    """Number of texts with each term, summed over blocks of texts before they are shuffled."""
     for texts in batches:
         for at in range(0, len(texts), 5000):
             every = np.concatenate([term_hashes(t) for t in texts["text"].iloc[at:at + 5000]])
@@ -47,14 +52,28 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"term": terms.view(np.int64), "n": n})
 
 
+def distinct_texts(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, int]:
+    """Each different text once, and their number; null counts as empty.
+
+    Only texts that may be repeated are shuffled: those whose hash shares its place with a repeated one's.
+    """
+    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    groups = stored(texts.groupBy("hash").agg(F.count("*").alias("n")), "imatch")
+    place = F.pmod("hash", F.lit(PLACES)).alias("place")
+    repeated = F.broadcast(groups.where("n > 1").select(place).distinct())
+    placed = texts.select("text", place)
+    once = placed.join(repeated, "place", "left_anti").select("text")
+    return once.unionAll(placed.join(repeated, "place", "left_semi").select("text").distinct()), groups.count()
+
+
 def lexicon(docs: DataFrame, text_col: str = "text", least_share: float = LEAST_SHARE,
             most_share: float = MOST_SHARE) -> np.ndarray:
-    """Sorted hashes of the terms within the band, counted over all documents.
+    """Sorted hashes of the terms within the band, counted over all distinct texts.
 
-    Its size is bounded whatever the number of documents; see LEAST_SHARE.
+    Copies count once, so a text doesn't lose its terms by being copied often. The lexicon's size is bounded whatever the number of documents; see LEAST_SHARE.
     """
-    total = docs.count()
-    counts = docs.select(F.col(text_col).alias("text")).mapInPandas(_count_terms, "term long, n long")
+    texts, total = distinct_texts(docs, text_col)
+    counts = texts.mapInPandas(_count_terms, "term long, n long")
     share = F.sum("n") / max(total, 1)
     kept = counts.groupBy("term").agg(share.alias("share")).where(F.col("share").between(least_share, most_share))
     return np.sort(kept.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
@@ -66,11 +85,14 @@ _SALTS = np.array([xxhash.xxh3_64_intdigest(str(i)) | 1 for i in range(SUBSETS)]
 def fingerprint(terms: np.ndarray, known: np.ndarray) -> str:
     """Fingerprint of a text's term hashes, given the lexicon's: its first level, then a byte a part.
 
-    A text without a term in the lexicon is known by all of its terms. An empty subset is 0.
+    The fewer of a text's terms are in the lexicon, the more of its others count too, up to all of
+    them. They join in the order of their hashes, so an edit that brings in or removes some lexicon
+    terms changes the choice only a little. An empty subset is 0.
     """
-    if len(known):
-        inside = terms[known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms]
-        terms = inside if len(inside) else terms
+    if len(known) and len(terms):
+        inside = known[np.minimum(np.searchsorted(known, terms), len(known) - 1)] == terms
+        others = np.clip((ENOUGH_KNOWN - inside.mean()) / (ENOUGH_KNOWN - FEW_KNOWN), 0, 1)
+        terms = terms[inside | (terms >> np.uint64(32) < others * 2.0**32)]
     first = max(0, len(terms).bit_length() - 2)
     # Each subset draws a number for every term; level i keeps the terms whose number ends in i zero bits.
     drawn = terms[:, None] * _SALTS

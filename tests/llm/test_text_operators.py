@@ -118,6 +118,25 @@ def test_edited_texts_stay_alike(spark):
     assert np.mean(alike) > 0.25
 
 
+@pytest.mark.parametrize("near", [False, True], ids=["copies", "near copies"])
+def test_edited_texts_stay_alike_in_a_large_copy_group(spark, near):
+    # Made-up texts; every third is a copy of one text, or that text with three words of its own.
+    copied = prose("en", 1000, 80)
+    texts = [prose(("en", "de", "es")[i // 3 % 3], i, 80) if i % 3 else copied + f" a{i} b{i} c{i}" * near for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(imatch.edit_resistance(docs, imatch.lexicon(docs), shards=3))
+    assert np.mean([got[i]["near_edited"] for i in range(0, 90, 3)]) > 0.35
+    assert np.mean([got[i]["near_edited"] for i in range(90) if i % 3]) > 0.35
+
+
+def test_lexicon_counts_each_text_once(spark):
+    # Made-up texts: "often" is in one of four different texts, though in most rows.
+    texts = ["often all"] * 7 + ["one all", "two all", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    known = imatch.lexicon(docs, most_share=0.5)
+    assert set(known) == set(imatch.term_hashes("often one two"))
+
+
 def test_fingerprints_of_odd_rows(spark):
     docs = odd_docs(spark)
     rows = imatch.with_fingerprints(docs, imatch.lexicon(docs)).collect()
