@@ -147,3 +147,24 @@ def test_uploads_keep_unknown_columns_and_find_renamed_ones(spark, scratch):
     assert (got["U-1"]["AutoMake"], got["U-1"]["LineNo"], got["U-1"]["Age"]) == ("K1", 7, None)
     assert got["U-1"]["Note"] == 'see CustomerID, "old" ' and got["U-2"]["Note"] is None
     assert (got["U-2"]["AutoMake"], got["U-2"]["Make"], got["U-2"]["Age"]) == (" K2", "other", 31.0)
+
+
+def test_uploads_without_the_usual_key_column_keep_their_rows(spark, scratch):
+    # Made-up uploads: no key column, two other spellings of it, and a blank first line.
+    os.makedirs(f"{scratch}/uploads")
+    for name, text in {"a.csv": "Age,Province\n31,North\n32,\"CustomerID,\"\n", "b.csv": "customerid,Age,age\nU-3,33,0\n",
+                       "c.csv": "\n Age,Customer ID\n34,U-4\n"}.items():
+        with open(f"{scratch}/uploads/{name}", "w") as out:
+            out.write(text)
+    got = sorted((r["Age"], r["CustomerID"], r["SourceFile"]) for r in read_upload_csv(spark, f"{scratch}/uploads").collect())
+    assert got == [("31", None, "a.csv"), ("32", None, "a.csv"), ("33", "U-3", "b.csv"), ("34", "U-4", "c.csv")]
+
+
+def test_upload_without_a_header_is_an_error(spark, scratch):
+    # Made-up uploads: the second starts with a row of data.
+    os.makedirs(f"{scratch}/uploads")
+    for name, text in {"a.csv": "CustomerID,Age\nU-1,31\n", "b.csv": "U-2,32\nU-3,33\n"}.items():
+        with open(f"{scratch}/uploads/{name}", "w") as out:
+            out.write(text)
+    with pytest.raises(ValueError, match="b.csv"):
+        read_upload_csv(spark, f"{scratch}/uploads")
