@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm import (
-    imatch, language_id, mixing, packing, quality_model, quality_rules, simhash, toxicity, url_filter, warc)
+    imatch, language_id, main_text, mixing, packing, phrases, quality_model, quality_rules, simhash,
+    spelling, toxicity, url_filter, warc)
 from riskfold.llm.common import id_remainder
 from riskfold.session import run_folder
 from riskfold.sources.tables import read_table
@@ -111,3 +112,19 @@ def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("web-1").alias("kept"), "failures")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without what its site repeats around it."""
+    return main_text.main_texts(read_table(spark, tables_dir, "pages"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling variants among the documents' words, one word in about 199 having lost a letter on purpose."""
+    words = spelling.word_counts(read_table(spark, tables_dir, "documents"), misspell_every=199)
+    return spelling.spelling_groups(words)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's strongest collocations among phrases of two to five words."""
+    return phrases.collocations(phrases.frequent_phrases(read_table(spark, tables_dir, "documents")))
