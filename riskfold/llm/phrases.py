@@ -3,13 +3,13 @@
 A phrase can be frequent only if its parts are. A sample of the documents proposes phrases, with a
 lower limit than the real one. A full pass then counts the proposed phrases and their negative
 border: phrases that weren't proposed though both their parts, without the last and without the
-first word, were. If none of the border is frequent, nothing was missed. Phrases of the border
-that are frequent extend the proposal, and another full pass counts what that adds, until
-the border holds no frequent phrase. The sample thus decides how many passes it takes, never the
-result.
+first word, were. If none of the border is frequent, nothing was missed. Otherwise an expansion
+pass counts all phrases that contain a frequent one of the border. Every frequent phrase that was
+missed contains such a one, its smallest missed part, so this closes the search. The sample thus
+decides how much is counted, never the result.
 
 Border phrases are very many, so they are counted by a 64-bit key of their words; phrases that
-could share a key can only look more frequent than they are, and then the next pass counts them by
+could share a key can only look more frequent than they are, and the expansion pass counts them by
 their words. Proposals reach the tasks as a filter of bounded size, which may add phrases to count
 but leaves none out.
 """
@@ -34,12 +34,17 @@ SAMPLE_EVERY = 8
 #: The sample proposes phrases with this share of the count that a barely frequent one has there.
 CAUTION = 0.25
 #: Characters of text that a task works on at once.
-TEXT_AT_ONCE = 6_000_000
+TEXT_AT_ONCE = 4_000_000
+#: Different phrases that a task counts before it hands them on.
+PHRASES_AT_ONCE = 400_000
+#: Characters of text for each bucket of keys that one task merges at a time.
+BUCKET_TEXT = 10_000_000
 #: Ends of pieces become line feeds, A-Z lower case.
 _BYTES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
-COUNTS = "lang string, words int, phrase string, key long, n long"
+#: Either a phrase's count or, for one bucket of keys, all keys and their counts.
+COUNTS = "lang string, words int, phrase string, n long, bucket int, keys binary, counts binary"
 
 
 class _Words:
@@ -85,43 +90,125 @@ def _by_language(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, _Words]
         yield one, _Words(one, texts)
 
 
-def _table(lang: str, words: int, keys: np.ndarray, counts: np.ndarray, phrases: list[str | None]) -> pd.DataFrame:
-    return pd.DataFrame({"lang": pd.Series([lang] * len(keys), dtype=object), "words": words,
-                         "phrase": pd.Series(phrases, dtype=object), "key": keys.view(np.int64), "n": counts})
+def _blocks(keys: list[np.ndarray], counts: list[np.ndarray], buckets: int) -> pd.DataFrame:
+    """Counts by key as one row a bucket. A bucket holds the keys that start with its number.
 
+    Of each key the next 32 bits are kept: the less room it takes, and keys that then meet can
+    only count for more.
+    """
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order].astype(np.uint32)
+    depth = np.uint64(64 - buckets)
+    bounds = np.searchsorted(keys >> depth, np.arange((1 << buckets) + 1, dtype=np.uint64))
+    rest = (keys >> depth - np.uint64(32)).astype(np.uint32)
+    held = np.nonzero(np.diff(bounds))[0]
+    cut = [slice(bounds[i], bounds[i + 1]) for i in held]
+    return pd.DataFrame({"lang": None, "words": None, "phrase": None, "n": None, "bucket": held,
+                         "keys": [rest[c].tobytes() for c in cut], "counts": [counts[c].tobytes() for c in cut]})
+
+
+class _Tally:
+    """A task's counts of phrases by their words, each phrase being spelt out once."""
+
+    def __init__(self) -> None:
+        self.counts: dict[tuple[str, int, int], int] = {}
+        self.spelt: dict[tuple[str, int, int], str] = {}
+
+    def add(self, lang: str, text: _Words, words: int, at: np.ndarray, keys: np.ndarray) -> None:
+        """Count the phrases of ``words`` words that start at some places."""
+        found, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        for key, place, n in zip(found.tolist(), at[first].tolist(), counts.tolist()):
+            phrase = lang, words, key
+            if phrase in self.counts:
+                self.counts[phrase] += n
+            else:
+                self.counts[phrase] = n
+                self.spelt[phrase] = text.phrase(place, words)
 
-def _sampled(batches: Iterator[pd.DataFrame], most_words: int) -> Iterator[pd.DataFrame]:
+    def rows(self) -> pd.DataFrame:
+        """What was counted since the last call."""
+        out = pd.DataFrame({
+            "lang": pd.Series([p[0] for p in self.counts], dtype=object), "words": [p[1] for p in self.counts],
+            "phrase": pd.Series(list(self.spelt.values()), dtype=object), "n": list(self.counts.values()),
+            "bucket": None, "keys": None, "counts": None})
+        self.__init__()
+        return out
+
+
+def _sampled(batches: Iterator[pd.DataFrame], most_words: int, buckets: int) -> Iterator[pd.DataFrame]:
     """Counts of all phrases by key."""
-    for lang, text in _by_language(batches):
-        for n, (_, keys) in enumerate(text.keys(most_words), 1):
-            keys, counts = np.unique(keys, return_counts=True)
-            yield _table(lang, n, keys, counts, [None] * len(keys))
+    for _, text in _by_language(batches):
+        found = [np.unique(keys, return_counts=True) for _, keys in text.keys(most_words)]
+        yield _blocks(*map(list, zip(*found)), buckets)
 
 
-def _counted(batches: Iterator[pd.DataFrame], most_words: int, before: np.ndarray | None, proposed: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Counts of newly proposed phrases, by their words, and of their new border, by key.
+def _counted(batches: Iterator[pd.DataFrame], most_words: int, buckets: int, proposed: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Counts of proposed phrases by their words, and of their border by key.
 
-    ``before`` is the filter of the pass before this one. The first pass, without it, also counts
-    each language's words, as phrases of no word.
+    Each language's words are counted too, as phrases of no word.
     """
+    tally = _Tally()
     for lang, text in _by_language(batches):
-        if before is None:
-            yield _table(lang, 0, np.zeros(1, np.uint64), np.array([len(text.codes)]), [""])
-        parts = parts_before = np.ones(len(text.codes) + 1, bool)
+        tally.add(lang, text, 0, np.zeros(len(text.codes), int), np.zeros(len(text.codes), int))
+        parts, border = np.ones(len(text.codes) + 1, bool), []
         for n, (at, keys) in enumerate(text.keys(most_words), 1):
             known = passes(keys, proposed)
-            known_before = passes(keys, before) if before is not None else np.zeros(len(keys), bool)
-            in_border = ~known & parts[at] & parts[at + (n > 1)]
-            if before is not None:
-                in_border &= ~(parts_before[at] & parts_before[at + (n > 1)])
-            new = known & ~known_before
-            found, first, counts = np.unique(keys[new], return_index=True, return_counts=True)
-            yield _table(lang, n, found, counts, [text.phrase(i, n) for i in at[new][first]])
-            found, counts = np.unique(keys[in_border], return_counts=True)
-            yield _table(lang, n, found, counts, [None] * len(found))
-            parts, parts_before = np.zeros((2, len(text.codes) + 1), bool)
+            border.append(np.unique(keys[~known & parts[at] & parts[at + (n > 1)]], return_counts=True))
+            tally.add(lang, text, n, at[known], keys[known])
+            parts = np.zeros(len(text.codes) + 1, bool)
             parts[at[known]] = True
-            parts_before[at[known_before]] = True
+        yield _blocks(*map(list, zip(*border)), buckets)
+        if len(tally.counts) > PHRASES_AT_ONCE:
+            yield tally.rows()
+    yield tally.rows()
+
+
+def _expanded(batches: Iterator[pd.DataFrame], most_words: int, proposed: np.ndarray, failed: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Counts of the phrases that contain a frequent one of the border and weren't proposed."""
+    tally = _Tally()
+    for lang, text in _by_language(batches):
+        # By a phrase's first word: whether it contains a failure, and whether it can be frequent.
+        contains, possible = np.zeros(len(text.codes) + 1, bool), np.ones(len(text.codes) + 1, bool)
+        for n, (at, keys) in enumerate(text.keys(most_words), 1):
+            known, more = passes(keys, proposed), n > 1
+            has_failure = passes(keys, failed) & ~known | contains[at] | contains[at + more]
+            can_be = (known | has_failure) & possible[at] & possible[at + more]
+            new = has_failure & can_be & ~known
+            tally.add(lang, text, n, at[new], keys[new])
+            contains, possible = np.zeros((2, len(text.codes) + 1), bool)
+            contains[at], possible[at] = has_failure, can_be
+        if len(tally.counts) > PHRASES_AT_ONCE:
+            yield tally.rows()
+    yield tally.rows()
+
+
+def _merged(batches: Iterator[pd.DataFrame], buckets: int, least_count: int) -> Iterator[pd.DataFrame]:
+    """Keys with ``least_count`` occurrences, from blocks in the order of their buckets."""
+    def frequent(bucket: int, blocks: list[tuple[bytes, bytes]]) -> pd.DataFrame:
+        keys, counts = (np.concatenate([np.frombuffer(b[i], np.uint32) for b in blocks]) for i in (0, 1))
+        keys, place = np.unique(keys, return_inverse=True)
+        often = keys[np.bincount(place, counts) >= least_count].astype(np.uint64)
+        depth = np.uint64(64 - buckets)
+        return pd.DataFrame({"key": (np.uint64(bucket) << depth | often << depth - np.uint64(32)).view(np.int64)})
+
+    at, blocks = -1, []
+    for rows in batches:
+        for bucket, *block in rows.itertuples(index=False):
+            if bucket != at and blocks:
+                yield frequent(at, blocks)
+                blocks = []
+            at = bucket
+            blocks.append(block)
+    if blocks:
+        yield frequent(at, blocks)
+
+
+def _often(counts: DataFrame, buckets: int, least_count: int) -> DataFrame:
+    """(key) of the keys in ``counts`` with ``least_count`` occurrences."""
+    blocks = counts.where("bucket is not null").select("bucket", "keys", "counts")
+    merge = partial(_merged, buckets=buckets, least_count=least_count)
+    return stored(blocks.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(merge, "key long"), "phrases")
 
 
 def frequent_phrases(docs: DataFrame, least_count: int = 100, most_words: int = 5, sample_every: int = SAMPLE_EVERY) -> DataFrame:
@@ -133,26 +220,22 @@ def frequent_phrases(docs: DataFrame, least_count: int = 100, most_words: int =
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", "doc_id")
     drawn = F.pmod(F.xxhash64(F.lit("phrases"), F.col("doc_id").cast("string")), F.lit(sample_every)) == 0
     limit = max(2, round(CAUTION * least_count / sample_every))
-    sample = texts.where(drawn).select("lang", "text").mapInPandas(partial(_sampled, most_words=most_words), COUNTS)
-    keys = stored(sample.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= limit), "phrases")
-    bits = filter_bits(2 * keys.count())
-    before, proposed = None, key_filter(keys, bits)
-    passed = []
-    while True:
-        count = partial(_counted, most_words=most_words, before=before, proposed=proposed)
-        counts = texts.select("lang", "text").mapInPandas(count, COUNTS)
-        counts = counts.groupBy("lang", "words", "phrase", "key").agg(F.sum("n").alias("n"))
-        counts = stored(counts.where((F.col("n") >= least_count) | (F.col("words") == 0)), "phrases")
-        # Texts with one key were told apart by their words.
-        passed.append(counts.where("phrase is not null").select("lang", "words", "phrase", "n"))
-        failures = counts.where("phrase is null")
-        if not failures.limit(1).count():
-            break
-        before, proposed = proposed, proposed | key_filter(failures, bits)
-    found = passed[0]
-    for more in passed[1:]:
-        found = found.union(more)
-    return found
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = max(4, (characters // BUCKET_TEXT).bit_length())
+    sample = texts.where(drawn).select("lang", "text").mapInPandas(
+        partial(_sampled, most_words=most_words, buckets=buckets), COUNTS)
+    keys = _often(sample, buckets, limit)
+    proposed = key_filter(keys, filter_bits(keys.count()))
+    texts = texts.select("lang", "text")
+    counts = stored(texts.mapInPandas(partial(_counted, most_words=most_words, buckets=buckets, proposed=proposed), COUNTS), "phrases")
+    failures = _often(counts, buckets, least_count)
+    failed = key_filter(failures, filter_bits(failures.count()))
+    by_words = counts.where("phrase is not null")
+    if failed.any():
+        by_words = by_words.union(texts.mapInPandas(
+            partial(_expanded, most_words=most_words, proposed=proposed, failed=failed), COUNTS))
+    by_words = by_words.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    return by_words.where((F.col("n") >= least_count) | (F.col("words") == 0))
 
 
 def _exact(column: str) -> Column:
