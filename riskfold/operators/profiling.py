@@ -55,16 +55,23 @@ def preview(df: DataFrame, n: int = 5, order: tuple[str, ...] = ("CustomerID", "
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
 
 
+def _plain_decimal(c: Column) -> Column:
+    """A double's shortest text, with the exponent of large and small values carried out."""
+    text = c.cast("string")
+    # 17 digits fit either decimal: values below 0.001 have none before the point.
+    exact = F.when(F.abs(c) >= 1, text.try_cast("decimal(38,10)").cast("string")).otherwise(
+        text.try_cast("decimal(38,38)").cast("string"))
+    return F.when(text.contains("E"), F.coalesce(F.regexp_replace(exact, r"(\.\d+?)0+$", "$1"), text)).otherwise(text)
+
+
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """A value as display text.
 
-    Integers as digits; whole doubles as ``45.0``; other doubles in Java's
-    shortest form; timestamps as yyyy-MM-dd HH:mm:ss; text unchanged.
+    Integers as digits; doubles as the shortest decimal that reads back, without an exponent and
+    with one fractional digit at least (``45.0``); timestamps as yyyy-MM-dd HH:mm:ss; text unchanged.
     """
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        whole = (F.abs(c) < 1e15) & (c == F.floor(c))
-        return F.when(whole, F.concat(F.floor(c).cast("bigint").cast("string"), F.lit(".0"))
-                      ).otherwise(c.cast("string"))
+        return _plain_decimal(c)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
     return c.cast("string")

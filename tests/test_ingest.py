@@ -168,3 +168,24 @@ def test_upload_without_a_header_is_an_error(spark, scratch):
             out.write(text)
     with pytest.raises(ValueError, match="b.csv"):
         read_upload_csv(spark, f"{scratch}/uploads")
+
+
+def test_quoted_line_breaks_stay_in_their_record(spark, scratch):
+    # Made-up uploads; blocks of 64 bytes, so that records cross from one task's part of a file to the next.
+    notes = [f"line {i}\n\n{'x' * (i * 13 % 90)}\r\n\"{i}\", end" if i % 3 else f"plain {i}" for i in range(60)]
+    os.makedirs(f"{scratch}/uploads")
+    with open(f"{scratch}/uploads/a.csv", "w", newline="") as out:
+        out.write("CustomerID,VehicleModel,TotalPremium\r\n")
+        out.writelines('U-{},"{}",{}\r\n'.format(i, n.replace('"', '""'), i) for i, n in enumerate(notes))
+    with open(f"{scratch}/uploads/b c+d.csv", "w") as out:  # an inch mark that no other quote closes
+        out.write('CustomerID,VehicleModel\nV-1,wheel 15" big\nV-2,plain\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        rows = read_upload_csv(spark, f"{scratch}/uploads").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {r["CustomerID"]: r for r in rows}
+    assert len(rows) == 62 and got["V-1"]["VehicleModel"] == 'wheel 15" big' and got["V-2"]["SourceFile"] == "b c+d.csv"
+    for i, note in enumerate(notes):
+        assert (got[f"U-{i}"]["VehicleModel"], got[f"U-{i}"]["TotalPremium"]) == (note, str(i))
