@@ -221,8 +221,8 @@ def tail_concentration(policies: DataFrame, col: str = "TotalClaims", q: float =
     if approx_accuracy:
         threshold = values.agg(F.percentile_approx("_x", q, approx_accuracy).cast("double")).scalar()
     else:
-        threshold = exact_quantiles(values.select(F.lit(col).alias("ColumnName"), F.col("_x").alias("x")), (q,)).select(
-            F.col("_p")[0]).scalar()
+        threshold = exact_quantiles(values.select(F.lit(col).alias("ColumnName"), F.col("_x").alias("x")), (q,),
+                                    one_label=True).select(F.col("_p")[0]).scalar()
     marked = values.select("_x", threshold.alias("_t"))
     above = F.col("_x") > F.col("_t")
     return (marked.agg(F.any_value("_t").alias("Threshold"),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(long: DataFrame, quantiles: tuple[float, ...], accuracy: int = 10_000) -> DataFrame:
+def exact_quantiles(long: DataFrame, quantiles: tuple[float, ...], accuracy: int = 10_000,
+                    one_label: bool = False) -> DataFrame:
     """(ColumnName, _p): exact interpolated quantiles of ``long`` (ColumnName, x; no NaN).
 
-    ``ColumnName`` may be any label of a column or group.
+    ``ColumnName`` may be any label of a column or group. Where all rows have one label, say so with
+    ``one_label``: their brackets are then a scalar instead of the side of a join.
 
     A first pass brackets each quantile between two approximate ones. A second counts the rows
     below the bracket and the values inside, about 4 / ``accuracy`` of all, and only those are
@@ -28,7 +30,9 @@ def exact_quantiles(long: DataFrame, quantiles: tuple[float, ...], accuracy: int
         F.when(wide, F.col("near")[2 * i + 1]).otherwise(F.col("mx")).alias("hi"))
         for i, q in enumerate(quantiles)]).alias("b"))
     # One row per column, so the brackets are broadcast. Rows below a bracket share a null value.
-    placed = (rows.join(F.broadcast(brackets), "ColumnName").select("ColumnName", "x", F.explode("b").alias("b"))
+    bracketed = (rows.withColumn("b", brackets.select("b").scalar()) if one_label
+                 else rows.join(F.broadcast(brackets), "ColumnName"))
+    placed = (bracketed.select("ColumnName", "x", F.explode("b").alias("b"))
               .filter(F.col("x") <= F.col("b.hi"))
               .groupBy("ColumnName", F.col("b.i").alias("i"), F.col("b.at").alias("at"),
                        F.when(F.col("x") >= F.col("b.lo"), F.col("x")).alias("v")).agg(F.count(F.lit(1)).alias("n")))

@@ -1,5 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from riskfold.operators import profiling
 from riskfold.operators.quantiles import exact_quantiles
 from riskfold.plans import profiling as P
 from tests.compare import assert_same_rows, duckdb_frame
@@ -36,3 +39,10 @@ def test_exact_quantiles_of_many_distinct_values(spark):
     got = {r["ColumnName"]: r["_p"] for r in exact_quantiles(rows, (0.0, 0.25, 0.5, 0.95, 1.0)).collect()}
     assert got["a"] == pytest.approx([0.0, 24999.875, 49999.75, 94999.525, 99999.5], rel=1e-12)
     assert got["b"] == pytest.approx([100000.0, 100000.0, 100000.0, 189999.05, 199999.0], rel=1e-12)
+
+
+def test_value_text_has_no_exponent(spark):
+    values = [12345678.9, 45.0, 1e20, 0.00012, -2.5e15, 0.1]
+    texts = spark.createDataFrame([(v,) for v in values], "x double").select(profiling.value_text(F.col("x"), T.DoubleType()))
+    assert [r[0] for r in texts.collect()] == [
+        "12345678.9", "45.0", "100000000000000000000.0", "0.00012", "-2500000000000000.0", "0.1"]

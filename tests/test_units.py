@@ -23,50 +23,49 @@ def policy_rows(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def four(spark):
-    # Four policies made up for these tests; two have claims, two have a gap.
+def book(spark):
+    """A made-up book of five policies: one is free, one has no claims figure, and labels are often absent."""
+    def policy(key, province, premium, claims, day, gender=None, model=None):
+        return (key, 40.0, gender, province, "Sedan", 1.0, 1, 1.0, 250.0, 0, 0, "False", 0.0, premium, claims,
+                "Comprehensive", "Make", model, 1.0, 1, day)
     return policy_rows(spark, [
-        ("K-11", 28.0, "Male", "North", "Sedan", 42000.0, 35, 1800.0, 250.0, 10, 0,
-         "False", 0.0, 1600.0, 0.0, "Third Party", "Aster", "A1", 21000.0, 11001, "2023-02-11"),
-        ("K-12", 51.0, "Female", "South", "Truck", 73000.0, 62, 4100.0, 1000.0, 0, 2,
-         "True", 6000.0, 4000.0, 6000.0, "Comprehensive", "Boreal", "T9", 64000.0, 12001, "2023-07-30"),
-        ("K-13", None, "Female", "West", "Minibus", 58000.0, 48, 2600.0, 500.0, 30, 1,
-         "False", 0.0, 2400.0, 0.0, "Comprehensive", "Cirrus", "S4", 38000.0, 13001, "2023-12-02"),
-        ("K-14", 39.0, "Male", "North", "Pickup", None, 77, 3300.0, 500.0, 0, 4,
-         "True", 9600.0, 3200.0, 9600.0, "Third Party", "Aster", "P2", 47000.0, 11002, "2024-04-19"),
+        policy("a", "Coast", 100.0, 50.0, "2025-05-31", gender="M", model="x"),
+        policy("b", "Coast", 0.0, 0.0, "2025-06-01 12:00:00", gender="F"),
+        policy("c", "Coast", 300.0, 700.0, "31/12/2024"),
+        policy("d", "Hills", 200.0, None, "2024-02-29", gender="M", model="y"),
+        policy("e", "Hills", 400.0, 100.0, None),
     ])
 
 
-def test_loss_features_of_the_fixture(four):
-    rows = [r for _, r in sorted((r["CustomerID"], r) for r in cleaning.policy_features(four).collect())]
-    assert [r["LossRatio"] for r in rows] == [0.0, 1.5, 0.0, 3.0]
-    assert [r["Margin"] for r in rows] == [1600.0, -2000.0, 2400.0, -6400.0]
-    assert [r["HasClaim"] for r in rows] == [0, 1, 0, 1]
-    assert [r["TransactionYear"] for r in rows] == [2023, 2023, 2023, 2024]
-    assert [r["TransactionMonth"] for r in rows] == ["2023-02", "2023-07", "2023-12", "2024-04"]
+def test_loss_features_of_free_and_unknown_policies(book):
+    rows = [r for _, r in sorted((r["CustomerID"], r) for r in cleaning.policy_features(book).collect())]
+    assert [r["LossRatio"] for r in rows] == [0.5, None, 700 / 300, None, 0.25]
+    assert [r["Margin"] for r in rows] == [50.0, 0.0, -400.0, None, 300.0]
+    assert [r["HasClaim"] for r in rows] == [1, 0, 1, 0, 1]
+    assert [r["TransactionMonth"] for r in rows] == ["2025-05", "2025-06", None, "2024-02", None]
 
 
-def test_missing_summary_and_fill_of_the_fixture(four):
-    gaps = {r["ColumnName"]: (r["MissingCount"], r["MissingPct"]) for r in missing.missing_summary(four).collect()}
-    assert gaps == {"Age": (1, 25.0), "AnnualIncome": (1, 25.0)}
-    filled = missing.handle_missing(four)
+def test_gaps_are_filled_or_their_column_dropped(book):
+    gaps = {r["ColumnName"]: (r["MissingCount"], r["MissingPct"]) for r in missing.missing_summary(book).collect()}
+    assert gaps == {"TotalClaims": (1, 20.0), "Gender": (2, 40.0), "VehicleModel": (3, 60.0), "TransactionDate": (1, 20.0)}
+    filled = missing.handle_missing(book)
     got = {r["CustomerID"]: r for r in filled.collect()}
-    assert (got["K-13"]["Age"], got["K-14"]["AnnualIncome"]) == (39.0, 58000.0)
-    assert filled.columns == four.columns
+    # The known claims are 0, 50, 100 and 700.
+    assert (got["d"]["TotalClaims"], got["c"]["Gender"], got["e"]["Gender"]) == (75.0, "M", "M")
+    assert filled.columns == [c for c in book.columns if c != "VehicleModel"]
 
 
-def test_portfolio_and_breakdowns_of_the_fixture(four):
-    total = portfolio.portfolio_loss_ratio(four).first()
-    assert (total["TotalPremium"], total["TotalClaims"], total["Status"]) == (11200.0, 15600.0, "UNPROFITABLE")
-    assert total["LossRatio"] == pytest.approx(39 / 28)
-    by = {r["Segment"]: r["LossRatio"] for r in portfolio.loss_ratio_breakdown(four).collect()}
-    assert by == {"North": 2.0, "South": 1.5, "West": 0.0}
-    means = {r["Province"]: r["MeanLossRatio"] for r in portfolio.province_metrics(four).collect()}
-    assert means == {"North": 1.5, "South": 1.5, "West": 0.0}
+def test_ratios_of_sums_differ_from_mean_ratios(book):
+    total = portfolio.portfolio_loss_ratio(book).first()
+    assert (total["TotalPremium"], total["TotalClaims"], total["LossRatio"]) == (1000.0, 850.0, 0.85)
+    by = {r["Segment"]: r["LossRatio"] for r in portfolio.loss_ratio_breakdown(book).collect()}
+    assert by == {"Coast": 750 / 400, "Hills": pytest.approx(1 / 6)}
+    means = {r["Province"]: r["MeanLossRatio"] for r in portfolio.province_metrics(book).collect()}
+    assert means == {"Coast": pytest.approx(17 / 12), "Hills": 0.25}
 
 
-def test_reports_of_an_empty_table(four):
-    none = four.limit(0)
+def test_reports_of_an_empty_table(book):
+    none = book.limit(0)
     assert portfolio.claim_kpis(cleaning.analysis_view(none)).first()["ClaimRate"] is None
     assert missing.missing_profile(none).count() == 0
 
