@@ -47,6 +47,9 @@ def label_encoding(policies: DataFrame, columns: list[str] | None = None) -> Dat
 def encode(df: DataFrame, codes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Replace each text column by its code from a ``label_encoding`` table.
 
+    Text without a code, as new rows may have, counts as missing: it gets the code of ``nan``, or
+    null where the table has none.
+
     Each lookup is an equi-join with a table of distinct labels; adaptive
     execution broadcasts it when its runtime size is small, which it is for
     label columns.
@@ -58,21 +61,22 @@ def encode(df: DataFrame, codes: DataFrame, columns: list[str] | None = None) ->
                  .select(F.col("Value").alias(f"_v_{c}"), F.col("Code").alias(f"_c_{c}")))
         out = (out.withColumn(f"_k_{c}", F.coalesce(F.col(c).cast("string"), F.lit("nan")))
                .join(table, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left")
-               .withColumn(c, F.col(f"_c_{c}"))
+               .withColumn(c, F.coalesce(f"_c_{c}", table.where(F.col(f"_v_{c}") == "nan").select(f"_c_{c}").scalar()))
                .drop(f"_k_{c}", f"_v_{c}", f"_c_{c}"))
     return out
 
 
-def model_features(current: DataFrame, codes: DataFrame, base_year: int = 2020) -> DataFrame:
+def model_features(current: DataFrame, codes: DataFrame, base_year: int = 2020,
+                   key: tuple[str, ...] = ("CustomerID",)) -> DataFrame:
     """Numeric model input per policy: date parts, ratios and label codes.
 
-    ``current`` holds one row per policy. Nothing is filled; NaN becomes null.
+    ``current`` holds one row per policy, or per ``key``, which is carried. Nothing is filled; NaN becomes null.
     Claimed (parsed) and TotalClaims are carried as labels.
     """
     tx = parse_timestamp(F.col("TransactionDate"))
     d = lambda c: nan_to_null(F.col(c).cast("double"))
     base = current.select(
-        "CustomerID", d("Age").alias("Age"), "Gender", "Province", "VehicleType",
+        *key, d("Age").alias("Age"), "Gender", "Province", "VehicleType",
         d("AnnualIncome").alias("AnnualIncome"), d("RiskScore").alias("RiskScore"),
         d("AnnualPremium").alias("AnnualPremium"), d("Deductible").alias("Deductible"),
         d("NCD").alias("NCD"), d("PastClaims").alias("PastClaims"),
@@ -86,7 +90,7 @@ def model_features(current: DataFrame, codes: DataFrame, base_year: int = 2020)
         "ClaimHistory": F.when(divisor > 0, F.col("PastClaims") / divisor),
     })
     encoded = encode(feats, codes)
-    return encoded.select("CustomerID", *[F.col(c).cast("int") if c in ENCODED_COLUMNS
+    return encoded.select(*key, *[F.col(c).cast("int") if c in ENCODED_COLUMNS
                                           or c in ("TxYear", "TxMonth") else F.col(c)
                                           for c in FEATURE_COLUMNS],
                           "Claimed", "TotalClaims")

@@ -134,3 +134,9 @@ def predict_claim(model: PipelineModel, df: DataFrame) -> DataFrame:
         "ProbClaim": prob,
         "PredClaimed": F.when(prob >= 0.5, 1).otherwise(0).cast("int"),
     })
+
+
+def predict_both(claim: PipelineModel, severity: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with ProbClaim, PredClaimed and PredSeverity, in one pass over them."""
+    scored = predict_claim(claim, rows).select(*rows.columns, "ProbClaim", "PredClaimed")
+    return predict_severity(severity, scored, "PredSeverity").select(*scored.columns, "PredSeverity")

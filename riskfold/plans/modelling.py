@@ -10,16 +10,19 @@ explanation and pricing.
 
 from __future__ import annotations
 
+from functools import cached_property, reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.parsing import parse_bool
 from riskfold.functions.values import nan_to_null
-from riskfold.operators import current, explain, features, models
+from riskfold.operators import cleaning, current, evaluation, explain, features, models
 from riskfold.schema import POLICY_COLUMNS
 from riskfold.session import input_fingerprint, model_folder, run_folder, shared_root
-from riskfold.sources.tables import read_policies
+from riskfold.sources.tables import read_feed, read_policies
 from riskfold.sources.uploads import written_csv
 
 MODEL_LAYOUT = "v3"
@@ -143,14 +146,34 @@ class ModelData:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
+        self.current = current_policies(spark, tables_dir)
         policies = read_policies(spark, tables_dir)
         self.fingerprint = f"{MODEL_LAYOUT}-{input_fingerprint(policies)}-{policies.count()}"
-        self.feats = model_features(spark, tables_dir)
         self._splits: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def path(self, name: str) -> str:
         return model_folder(self.spark, name, self.fingerprint)
 
+    @cached_property
+    def codes(self) -> DataFrame:
+        """The label codes that the models learned with, saved beside them.
+
+        New rows are encoded by this table, so their codes don't depend on each other.
+        """
+        path = self.path("label_codes")
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+        features.label_encoding(self.current).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def feats(self) -> DataFrame:
+        """Features and labels of current policies; nothing is read where saved models suffice."""
+        return features.model_features(self.current, self.codes)
+
     def severity_split(self) -> tuple[DataFrame, DataFrame]:
         if "severity" not in self._splits:
             rows = claimant_rows(self.feats)
@@ -240,10 +263,7 @@ def score_policies(spark: SparkSession, tables_dir: str, out_path: str | None =
     data = ModelData(spark, tables_dir)
     claim = data.claim_model("claim_boosted")
     severity = data.severity_model("severity_boosted")
-    rows = data.feats.select("CustomerID", *features.FEATURE_COLUMNS)
-    with_claim = models.predict_claim(claim, rows).select(
-        "CustomerID", *features.FEATURE_COLUMNS, "ProbClaim", "PredClaimed")
-    both = models.predict_severity(severity, with_claim, "PredSeverity")
+    both = models.predict_both(claim, severity, data.feats.select("CustomerID", *features.FEATURE_COLUMNS))
     out_path = out_path or run_folder(spark, "policy_scores")
     both.select("CustomerID", "ProbClaim", "PredClaimed", "PredSeverity").write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
@@ -283,10 +303,7 @@ def two_part_pricing(spark: SparkSession, tables_dir: str, expense: float = 0.10
     claim = data.claim_model("claim_boosted")
     severity = data.severity_model(
         "severity_boosted", train=claimant_rows(train), tag="pricing_severity_boosted")
-    rows = test.select("CustomerID", *features.FEATURE_COLUMNS)
-    scored = models.predict_claim(claim, rows).select(
-        "CustomerID", *features.FEATURE_COLUMNS, "ProbClaim")
-    scored = models.predict_severity(severity, scored, "PredSeverity")
+    scored = models.predict_both(claim, severity, test.select("CustomerID", *features.FEATURE_COLUMNS))
     loading = 1.0 + expense + profit
     premium = F.col("ProbClaim") * F.col("PredSeverity") * loading
     table = scored.select(
@@ -296,6 +313,67 @@ def two_part_pricing(spark: SparkSession, tables_dir: str, expense: float = 0.10
     return written_csv(table, out_path or run_folder(spark, "two_part_pricing"))
 
 
+def price_uploads(uploads: DataFrame, codes: DataFrame, claim: PipelineModel, severity: PipelineModel,
+                  loading: float = 1.15) -> DataFrame:
+    """Price raw upload rows (the feed layout) with fitted models and the codes that they learned with.
+
+    One row per file and line, also where a file was uploaded twice. Missing values and text that
+    the models never met are filled as in training, so every row gets a price, and equal rows
+    get equal ones whatever else was uploaded.
+    """
+    key = ("SourceFile", "LineNo", "CustomerID")
+    typed = cleaning.cast_feed_types(uploads.dropDuplicates(["SourceFile", "LineNo"]))
+    texts = {c: F.col(c).cast("string") for c in ("TransactionDate", "Claimed")}
+    rows = features.model_features(typed.withColumns(texts), codes, key=key).select(*key, *features.FEATURE_COLUMNS)
+    premium = F.col("ProbClaim") * F.col("PredSeverity") * loading
+    return models.predict_both(claim, severity, rows).select(
+        *key, "ProbClaim", "PredSeverity", premium.alias("ModelPremium"), F.col("TotalPremium").alias("ActualPremium"),
+        (premium - F.col("TotalPremium")).alias("PremiumDiff"))
+
+
+def broker_upload_pricing(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Price new business in broker uploads with the saved default models, next to the premium charged.
+
+    The priced rows are written as headed CSV, to a new folder under the shared one unless
+    ``out_path`` is given, and what was written is returned.
+    """
+    data = ModelData(spark, tables_dir)
+    claim, severity = data.claim_model("claim_boosted"), data.severity_model("severity_boosted")
+    priced = price_uploads(read_feed(spark, tables_dir), data.codes, claim, severity)
+    return written_csv(priced, out_path or run_folder(spark, "broker_upload_pricing"))
+
+
+def model_comparison(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Fit all six models, judge each kind on the same held-out rows and mark the best.
+
+    The results of each kind are written as a headed CSV folder, ``severity`` and ``claim``, under
+    ``out_path`` or a new folder under the shared one.
+    """
+    data = ModelData(spark, tables_dir)
+    shared_root(spark)
+    # Three models read each held-out side, so it is computed once.
+    claimants = data.severity_split()[1].select("CustomerID", *features.FEATURE_COLUMNS, "TotalClaims").checkpoint()
+    flagged = data.claim_split()[1].select("CustomerID", *features.FEATURE_COLUMNS, "Claimed").checkpoint()
+    run = F.lit("comparison").alias("RunID")
+    amounts = [models.predict_severity(data.severity_model(name), claimants, "PredSeverity").select(
+        run, F.lit(name).alias("ModelName"), F.col("TotalClaims").alias("Actual"), "PredSeverity") for name in models.SEVERITY_MODELS]
+    flags = [models.predict_claim(data.claim_model(name), flagged).select(
+        run, F.lit(name).alias("ModelName"), F.col("Claimed").cast("int").alias("Actual"),
+        F.col("PredClaimed").alias("Predicted")) for name in models.CLAIM_MODELS]
+    return compare_models(reduce(DataFrame.union, amounts), reduce(DataFrame.union, flags), out_path or run_folder(spark, "model_comparison"))
+
+
+def compare_models(amounts: DataFrame, flags: DataFrame, out_path: str) -> DataFrame:
+    """Metrics of severity predictions (``amounts``) and claim predictions (``flags``), written and returned."""
+    severity, claim = evaluation.evaluate_regression(amounts), evaluation.evaluate_classification(flags)
+    severity = written_csv(severity.drop("RunID"), f"{out_path}/severity", single_file=True)
+    claim = written_csv(claim.drop("RunID"), f"{out_path}/claim", single_file=True)
+    run = F.lit("comparison").alias("RunID")
+    best = evaluation.model_leaderboard(severity.select(run, "*"), claim.select(run, "*")).select("ModelName", "Kind", "Best")
+    return severity.unionByName(claim, allowMissingColumns=True).join(best, "ModelName").select(
+        "ModelName", "Kind", "N", "RMSE", "R2", "Accuracy", "Precision", "Recall", "F1", "Best")
+
+
 def shap_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SHAP value of every feature for every held-out claimant, of the boosted severity model.
 
