@@ -1,16 +1,16 @@
 """Mixing sources to target weights by entropy balancing.
 
 Each document gets an expected number of copies, its rate. Among all rates between 0 and
-``most_copies`` that meet the constraints, entropy balancing takes those nearest to one rate
-for all (in relative entropy). The constraints are, for each source, its words and its
-documents' mean size, so that a mix doesn't favour long or short texts. The solution is an
-exponential tilt, ``most_copies / (1 + exp(-(a + b * size)))``, and its two multipliers a
-source are the minimum of a convex dual, found by Newton steps. Documents enter the dual only
-by source and size, so steps run over counts of sizes, not over documents.
-
-Rates then become whole copies: the fraction of a rate is compared with a number drawn from
-a hash of the id, and each source's limit for that comparison is set so that its words come
-out at the target. Everything is a function of the rows, so reruns agree.
+``most_copies`` that give every source its target of words, entropy balancing takes those nearest
+to an even mix (in relative entropy). The solution is an exponential tilt by size,
+``most_copies / (1 + exp(-b * size))``, and its multiplier ``b`` of each source is the minimum of a
+convex dual, found by Newton steps. Documents enter the dual only by source and size, so steps run
+over counts of sizes, not over documents.
+
+Rates then become whole copies. Sizes are rounded from the longest to the shortest, each taking up
+what the longer ones left over or overdrew, so a source misses its target by about the length of its
+shortest documents at most, if they can make up for the others. Which documents of one size get a copy more follows from a hash of their
+ids. Everything is a function of the rows, so reruns agree.
 """
 
 from __future__ import annotations
@@ -23,11 +23,6 @@ from riskfold.llm.common import stored
 #: Newton stops when no source's words differ from its target by more than this share.
 TOLERANCE = 1e-6
 MOST_STEPS = 40
-#: Steps of the limit that turns rates into copies; a source misses its target by less than
-#: one part in so many of its words, before single documents fill the gap.
-LIMIT_STEPS = 4096
-#: Single documents added to each source to fill what is left of its target.
-FILLING_ROUNDS = 5
 
 
 def text_size(text: Column) -> Column:
@@ -71,93 +66,90 @@ def _same_source(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right, on).drop("_source")
 
 
-def _rate(most_copies: int) -> Column:
-    tilted = most_copies / (1 + F.exp(-(F.col("a") + F.col("b") * F.col("size") / F.col("scale"))))
-    return F.when(F.col("full"), F.lit(float(most_copies))).when(F.col("target") <= 0, 0.0).otherwise(tilted)
-
-
-def balance(sizes: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
-    """``targets`` with the multipliers ``a`` and ``b`` of each source's rates, and ``scale``."""
-    counts = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "mix")
+def balance(counts: DataFrame, targets: DataFrame, most_copies: int) -> DataFrame:
+    """``counts`` (source, size, n) with source_size, target and the ``rate`` of each size."""
     scales = counts.groupBy("source").agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("scale"))
-    start = targets.withColumnRenamed("source", "_source").join(
-        scales, F.col("source").eqNullSafe(F.col("_source")), "left").drop("source").withColumnRenamed("_source", "source")
-    state = stored(start.select(
-        "source", "source_size", "target", F.coalesce("scale", F.lit(1.0)).alias("scale"),
-        F.lit(0.0).alias("a"), F.lit(0.0).alias("b"),
-        (F.col("target") >= most_copies * F.col("source_size")).alias("full")), "mix")
+    full = F.col("target") >= most_copies * F.col("source_size")
+    state = stored(_same_source(scales, targets).select(
+        "source", "source_size", "target", "scale", full.alias("full"), F.lit(0.0).alias("b"),
+        F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high")), "mix")
+    x = F.col("size") / F.col("scale")
+    tilted = most_copies / (1 + F.exp(-F.col("b") * x))
     for _ in range(MOST_STEPS):
-        x = F.col("size") / F.col("scale")
-        ratio = F.col("target") / F.col("source_size")
-        curve = F.col("n") * F.col("rate") * (1 - F.col("rate") / most_copies)
-        sums = (_same_source(counts, state.where("not full and target > 0")).withColumn("rate", _rate(most_copies))
+        # The dual's slope is what a source takes beyond its target, its curvature how fast that grows.
+        sums = (_same_source(counts, state.where("not full and target > 0")).withColumn("rate", tilted)
                 .groupBy("source").agg(
-                    F.sum(F.col("n") * (F.col("rate") - ratio)).alias("g0"),
-                    F.sum(F.col("n") * x * (F.col("rate") - ratio)).alias("g1"),
-                    F.sum(curve).alias("h00"), F.sum(curve * x).alias("h01"), F.sum(curve * x * x).alias("h11"),
-                    F.sum(F.col("n") * x).alias("x_total")))
+                    (F.sum(F.col("n") * F.col("size") * F.col("rate")) / F.max("target") - 1).alias("over"),
+                    (F.sum(F.col("n") * F.col("size") * x * F.col("rate") * (1 - F.col("rate") / most_copies))
+                     / F.max("target")).alias("curve")))
         sums = stored(sums, "mix")
-        worst = sums.agg(F.max(F.abs(F.col("g1")) / F.col("x_total"))).first()[0]
+        worst = sums.agg(F.max(F.abs("over"))).first()[0]
         if worst is None or worst <= TOLERANCE:
             break
-        # With a single size in a source the constraints are one, so b stays 0.
-        det = F.col("h00") * F.col("h11") - F.col("h01") * F.col("h01")
-        two = det > 1e-9 * F.col("h00") * F.col("h11")
-        a = F.when(two, (F.col("h11") * F.col("g0") - F.col("h01") * F.col("g1")) / det).otherwise(F.col("g0") / F.col("h00"))
-        b = F.when(two, (F.col("h00") * F.col("g1") - F.col("h01") * F.col("g0")) / det).otherwise(0.0)
-        steps = sums.select(F.struct("source").alias("key"), a.alias("step_a"), b.alias("step_b"))
-        moved = state.join(steps, F.struct("source").eqNullSafe(F.col("key")), "left")
-        state = stored(moved.select(
-            "source", "source_size", "target", "scale",
-            (F.col("a") - F.coalesce("step_a", F.lit(0.0))).alias("a"),
-            (F.col("b") - F.coalesce("step_b", F.lit(0.0))).alias("b"), "full"), "mix")
-    return state
-
-
-def _draw() -> Column:
-    """A number in [0, 1) from a document's id and size."""
-    return F.pmod(F.col("draw"), F.lit(1 << 52)) / float(1 << 52)
+        moved = state.join(sums.select(F.struct("source").alias("key"), "over", "curve"),
+                           F.struct("source").eqNullSafe(F.col("key")), "left")
+        low = F.when(F.col("over") < 0, F.col("b")).otherwise(F.col("low"))
+        high = F.when(F.col("over") > 0, F.col("b")).otherwise(F.col("high"))
+        moved = moved.withColumns({"low": low, "high": high}).withColumn("next", F.col("b") - F.try_divide("over", "curve"))
+        # A step that leaves the known range goes to its middle, or further out while it is open.
+        outside = F.col("next").isNull() | (F.col("next") <= F.col("low")) | (F.col("next") >= F.col("high"))
+        beyond = F.when(F.col("over") < 0, 2 * F.abs("b") + 1).otherwise(-2 * F.abs("b") - 1)
+        inner = F.when(outside | (F.abs("next") > 2 * F.abs("b") + 1), F.coalesce((F.col("low") + F.col("high")) / 2, beyond))
+        state = stored(moved.select("source", "source_size", "target", "scale", "full",
+                                    F.when(F.col("over").isNull(), F.col("b")).otherwise(
+                                        F.coalesce(inner, F.col("next"))).alias("b"), "low", "high"), "mix")
+    rate = F.when(F.col("full"), F.lit(float(most_copies))).when(F.col("target") <= 0, 0.0).otherwise(tilted)
+    return _same_source(counts, state).select("source", "size", "n", "source_size", "target", rate.alias("rate"))
+
+
+def _whole_copies(rates: DataFrame, most_copies: int) -> DataFrame:
+    """(source, size, n, copies): how often each size is taken in all.
+
+    One row per source holds its sizes, of which there are far fewer than documents.
+    """
+    longest_first = F.reverse(F.array_sort(F.collect_list(F.struct("size", "n", "rate"))))
+    sizes = rates.groupBy("source").agg(longest_first.alias("sizes"))
+    start = F.struct(F.lit(0.0).alias("left"), F.array().cast("array<long>").alias("copies"))
 
+    def take(state: Column, at: Column) -> Column:
+        wanted = state["left"] + at["size"] * at["n"] * at["rate"]
+        copies = F.least(F.greatest(F.round(wanted / at["size"]), F.lit(0.0)), at["n"] * float(most_copies)).cast("long")
+        return F.struct((wanted - copies * at["size"]).alias("left"), F.array_append(state["copies"], copies).alias("copies"))
 
-def _room(most_copies: int) -> Column:
-    """How far the fraction of a document's rate lies above its draw, from 0 (above most) to
-    ``LIMIT_STEPS``; null where there is nothing to round."""
-    part = F.col("rate") - F.floor("rate")
-    return F.when((F.col("size") > 0) & (part > 0), F.floor((1 - part + _draw()) / 2 * LIMIT_STEPS))
+    taken = sizes.withColumn("copies", F.aggregate("sizes", start, take, lambda state: state["copies"]))
+    return taken.select("source", F.explode(F.arrays_zip("sizes", "copies")).alias("at")).select(
+        "source", "at.sizes.size", "at.sizes.n", "at.copies")
 
 
 def plan_mix(sizes: DataFrame, weights: list[float], total_share: float, most_copies: int) -> DataFrame:
-    """One row per source with all that decides its documents' copies; see ``with_copies``.
+    """(source, size, source_size, target, each, last): all that decides documents' copies.
 
-    ``sizes`` has source, size and draw (any 64-bit hash of the document).
+    ``sizes`` has source, size and draw (any 64-bit hash of the document). Documents of a source
+    and size are taken ``each`` times, and once more if their draw is at most ``last``.
     """
     sizes = stored(sizes, "mix")
-    plan = balance(sizes, source_targets(sizes, weights, total_share, most_copies), most_copies)
-    rated = _same_source(sizes, plan).withColumn("rate", _rate(most_copies)).withColumn("room", _room(most_copies))
-    by_room = rated.groupBy("source", "room").agg(
-        F.sum(F.col("size") * F.floor("rate")).alias("whole"), F.sum("size").alias("more"), F.max("target").alias("target"))
-    each = Window.partitionBy("source")
-    so_far = F.sum(F.when(F.col("room").isNotNull(), F.col("more"))).over(each.orderBy(F.col("room").asc_nulls_first()))
-    whole = F.sum("whole").over(each)
-    fits = whole + F.coalesce(so_far, F.lit(0)) <= F.col("target")
-    limits = by_room.withColumns({"fits": fits, "whole": whole, "so_far": so_far})
-    limits = limits.groupBy("source").agg(
-        # Rooms below the first that doesn't fit are rounded up.
-        F.coalesce(F.min(F.when(~F.col("fits") & F.col("room").isNotNull(), F.col("room"))), F.lit(LIMIT_STEPS + 1)).alias("limit"),
-        (F.max("target") - F.max("whole") - F.coalesce(F.max(F.when(F.col("fits"), F.col("so_far"))), F.lit(0))).alias("gap"))
-    plan = stored(_same_source(plan, limits).withColumn("added", F.array().cast("array<long>")), "mix")
-    for _ in range(FILLING_ROUNDS):
-        # The largest document that still fits into a source's gap, found without sorting.
-        free = (F.col("room") >= F.col("limit")) & (F.col("size") <= F.col("gap")) & ~F.array_contains("added", F.col("draw"))
-        best = (_same_source(sizes, plan).withColumn("rate", _rate(most_copies)).withColumn("room", _room(most_copies))
-                .where(free).groupBy("source").agg(F.max(F.struct("size", "draw")).alias("best")))
-        filled = plan.join(best.select(F.struct("source").alias("key"), "best"),
-                           F.struct("source").eqNullSafe(F.col("key")), "left").drop("key")
-        plan = stored(filled.withColumns({
-            "gap": F.col("gap") - F.coalesce("best.size", F.lit(0)),
-            "added": F.when(F.col("best").isNull(), F.col("added")).otherwise(F.array_append("added", F.col("best.draw"))),
-        }).drop("best"), "mix")
-    return plan
+    targets = source_targets(sizes, weights, total_share, most_copies)
+    counts = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "mix")
+    rates = stored(balance(counts, targets, most_copies), "mix")
+    copies = stored(_whole_copies(rates, most_copies).withColumns({
+        "each": F.floor(F.col("copies") / F.col("n")), "more": F.col("copies") % F.col("n")}), "mix")
+    # The draw of the last document with a copy more: its bucket first, then its place there.
+    key = [F.coalesce("source", F.lit("")).alias("_source"), F.col("source").isNull().alias("_none"), F.col("size").alias("_size")]
+    names = ["_source", "_none", "_size"]
+    rounded = copies.where("more > 0").select(*key, "more")
+    drawn = sizes.select(*key, "draw", F.shiftright("draw", 52).alias("bucket")).join(rounded, names)
+    buckets = drawn.groupBy(*names, "more", "bucket").agg(F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*names).orderBy("bucket"))
+    ends = buckets.withColumn("rest", F.col("more") - upto + F.col("n")).where((F.col("rest") > 0) & (F.col("rest") <= F.col("n")))
+    place = F.row_number().over(Window.partitionBy(*names).orderBy("draw"))
+    last = (drawn.drop("more").join(ends.select(*names, "bucket", "rest"), [*names, "bucket"])
+            .withColumn("place", place).where("place = rest").select(*names, F.col("draw").alias("last")))
+    plan = copies.select("source", *key, "each").join(last, names, "left").select("source", F.col("_size").alias("size"), "each", "last")
+    plan = _same_source(plan, targets)
+    # Sources without words are in the mix too, with nothing to take.
+    empty = targets.select("source", F.lit(0).cast("long").alias("size"), F.lit(0).cast("long").alias("each"),
+                           F.lit(None).cast("long").alias("last"), "source_size", "target")
+    return stored(plan.unionByName(empty), "mix")
 
 
 def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -166,12 +158,12 @@ def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return sized.withColumn("draw", F.xxhash64(F.lit("mix"), F.col("doc_id").cast("string"), "size"))
 
 
-def with_copies(sized: DataFrame, plan: DataFrame, most_copies: int) -> DataFrame:
+def with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """``sized`` (source, size, draw and any other columns) with source_size, target and copies."""
-    rated = _same_source(sized, plan).withColumn("rate", _rate(most_copies)).withColumn("room", _room(most_copies))
-    up = (F.col("room") < F.col("limit")) | F.array_contains("added", F.col("draw"))
-    copies = F.floor("rate") + F.when(F.col("room").isNotNull() & up, 1).otherwise(0)
-    return rated.select(*[sized[c] for c in sized.columns], "source_size", "target", copies.cast("int").alias("copies"))
+    at = plan.select(F.col("source").alias("_source"), F.col("size").alias("_size"), "source_size", "target", "each", "last")
+    taken = sized.join(at, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+    copies = F.col("each") + F.when(F.col("draw") <= F.col("last"), 1).otherwise(0)
+    return taken.select(*[sized[c] for c in sized.columns], "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def mix(docs: DataFrame, weights: list[float], total_share: float = 1.0, most_copies: int = 2) -> DataFrame:
@@ -184,7 +176,7 @@ def mix(docs: DataFrame, weights: list[float], total_share: float = 1.0, most_co
     """
     sized = stored(document_sizes(docs), "mix")
     plan = plan_mix(sized.select("source", "size", "draw"), weights, total_share, most_copies)
-    return with_copies(sized, plan, most_copies).drop("draw")
+    return with_copies(sized, plan).drop("draw")
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], total_share: float = 1.0, most_copies: int = 2) -> DataFrame:
@@ -193,5 +185,5 @@ def mixed_documents(docs: DataFrame, weights: list[float], total_share: float =
     row = docs.select(F.struct(*docs.columns).alias("row"))
     sized = row.select("row", F.col("row.source").alias("source"), text_size(F.col("row.text")).alias("size"))
     sized = sized.withColumn("draw", F.xxhash64(F.lit("mix"), F.col("row.doc_id").cast("string"), "size"))
-    taken = with_copies(sized, plan, most_copies).where("copies > 0")
+    taken = with_copies(sized, plan).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -10,6 +10,7 @@ a bounded number of rows, and no task ever sees all pieces.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -33,10 +34,17 @@ MOST_ROUNDS = 6
 
 @lru_cache(maxsize=2)
 def encoder(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary of a ``.tiktoken`` rank file; special tokens are ordinary text."""
+    """The byte-level vocabulary of a ``.tiktoken`` rank file.
+
+    The tokenizer's own ``.json`` file beside it names the tokens that were added to the
+    vocabulary. Where a text holds one, it is that token, as the tokenizer has it.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(ranks_file)[0]}.json", encoding="utf-8") as settings:
+        added = {token["content"]: token["id"] for token in json.load(settings)["added_tokens"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
+    return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cut_lengths(length: int, capacity: int) -> list[int]:
@@ -51,7 +59,7 @@ def _pieces(batches: Iterator[pd.DataFrame], ranks_file: str, end_id: int, capac
         for at in range(0, len(docs), 500):
             rows = []
             for doc_id, text in docs.iloc[at:at + 500].itertuples(index=False):
-                ids = np.append(encode(text or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
                 start = 0
                 for piece, length in enumerate(cut_lengths(len(ids), capacity)):
                     rows.append((doc_id, piece, start, length, ids[start:start + length].tobytes()))
@@ -64,8 +72,8 @@ def token_pieces(docs: DataFrame, ranks_file: str | None = None, end_id: int = 2
 
     ``ids`` holds a piece's token ids as little-endian 32-bit integers. Each document ends
     with ``end_id``; a null or empty text is that id alone. Whole texts are tokenised, with the
-    vocabulary file ``byte_bpe_50k.tiktoken`` in $TOKENIZER_DIR unless another is named. The
-    file must be at that place on every executor.
+    vocabulary file ``byte_bpe_50k.tiktoken`` in $TOKENIZER_DIR unless another is named. It and
+    the ``.json`` file beside it must be at that place on every executor.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -42,6 +42,20 @@ def test_mix_meets_its_targets(spark):
     assert mixed == Counter({i: n for i, n in again.items() if n})
 
 
+def test_small_sources_come_near_their_targets(spark):
+    """They miss the nearest possible sum by less than their shortest document, here with few and uneven ones."""
+    lengths = {"a": [3000, 700, 350, 120, 90, 40, 30, 11, 5, 2], "b": [900, 880, 20], "c": [500], "d": [9000, 10, 10, 10]}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s in lengths for n in lengths[s])]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [3.0, 1.0, 2.0], 0.7, 2).collect()
+    for source, words in lengths.items():
+        target = next(r["target"] for r in got if r["source"] == source)
+        taken = sum(r["size"] * r["copies"] for r in got if r["source"] == source)
+        sums = {0}
+        for n in words:
+            sums = {total + n * copies for total in sums for copies in (0, 1, 2)}
+        assert abs(taken - target) <= min(abs(t - target) for t in sums) + min(words)
+
+
 def test_mix_of_odd_rows(spark):
     docs = odd_docs(spark)
     assert mixing.mix(docs, [1.0, 2.0]).count() == 10

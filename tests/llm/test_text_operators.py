@@ -152,6 +152,7 @@ def test_packing_round_trip(spark, capacity):
     import os
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = odd_docs(spark).where("doc_id <> 5")
+    docs = docs.union(spark.createDataFrame([(10, "a<|endoftext|>b <|endoftext|>", "en", "a", 1, 1)], docs.schema))
     packed = packing.pack(packing.token_pieces(docs, capacity=capacity), capacity).collect()
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     ids, places = defaultdict(list), defaultdict(list)
