@@ -15,27 +15,31 @@ from riskfold.llm import jobs, language_id, mixing, packing, quality_model, simh
 from riskfold.llm.common import stored
 from riskfold.sources.tables import read_table
 
-#: A language must lead this clearly; texts that mix languages or have no letters don't.
-LEAST_LANGUAGE_SCORE = 0.5
+#: A language must score so many times what guessing among the learned ones would. Texts without
+#: letters don't; nearly all others do, also those that mix two languages.
+LEAST_LANGUAGE_LEAD = 1.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language is recognised. Without any labelled language all stay."""
+    """Documents whose language is recognised.
+
+    Null and empty texts have none and go. Without any labelled language all documents stay.
+    """
     model = language_id.fit_language_model(docs)
     if model is None:
         return docs
     language = model.column(F.col("text"))
-    return docs.where(language["score"] >= min(LEAST_LANGUAGE_SCORE, 1.5 / (len(model.languages) + 1)))
+    return docs.where(language["score"] >= min(LEAST_LANGUAGE_LEAD / len(model.languages), 0.5))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; it judges null texts as empty ones."""
     model = quality_model.fit_quality_model(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(model.column(F.col("text")) >= 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, that with the smallest id."""
     return simhash.one_per_group(docs, shingle=3, radius=3)
 
 

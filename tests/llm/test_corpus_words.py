@@ -41,7 +41,7 @@ def test_filter_holds_every_key(spark):
     keys = np.random.default_rng(3).integers(0, 2**64, 5000, np.uint64)
     table = spark.createDataFrame([(int(k),) for k in keys[:1000].view(np.int64)], "key long")
     found = key_filter.passes(keys, key_filter.key_filter(table, key_filter.filter_bits(1000)))
-    assert found[:1000].all() and found[1000:].mean() < 0.1
+    assert found[:1000].all() and found[1000:].mean() < 0.02
 
 
 def test_spelling_groups_equal_comparing_all_words(spark):
