@@ -12,7 +12,7 @@ from riskfold.plans.catalog import jobs
 # Jobs that train models (slow here) are covered by their own tests.
 TRAINING = {"severity_linear", "severity_forest", "severity_boosted", "claim_logistic",
             "claim_forest", "claim_boosted", "score_policies", "feature_importance",
-            "two_part_pricing", "shap_summary", "shap_values"}
+            "two_part_pricing", "shap_summary", "shap_values", "broker_upload_pricing", "model_comparison"}
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
