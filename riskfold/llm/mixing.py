@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from riskfold.llm.common import stored
 
 #: Newton stops when no source's words differ from its target by more than this share.
-TOLERANCE = 1e-6
+#: Rounding to whole copies makes up for the rest.
+TOLERANCE = 1e-4
 MOST_STEPS = 40
 
 
@@ -82,11 +83,7 @@ def balance(counts: DataFrame, targets: DataFrame, most_copies: int) -> DataFram
                     (F.sum(F.col("n") * F.col("size") * F.col("rate")) / F.max("target") - 1).alias("over"),
                     (F.sum(F.col("n") * F.col("size") * x * F.col("rate") * (1 - F.col("rate") / most_copies))
                      / F.max("target")).alias("curve")))
-        sums = stored(sums, "mix")
-        worst = sums.agg(F.max(F.abs("over"))).first()[0]
-        if worst is None or worst <= TOLERANCE:
-            break
-        moved = state.join(sums.select(F.struct("source").alias("key"), "over", "curve"),
+        moved = state.drop("over").join(sums.select(F.struct("source").alias("key"), "over", "curve"),
                            F.struct("source").eqNullSafe(F.col("key")), "left")
         low = F.when(F.col("over") < 0, F.col("b")).otherwise(F.col("low"))
         high = F.when(F.col("over") > 0, F.col("b")).otherwise(F.col("high"))
@@ -97,7 +94,11 @@ def balance(counts: DataFrame, targets: DataFrame, most_copies: int) -> DataFram
         inner = F.when(outside | (F.abs("next") > 2 * F.abs("b") + 1), F.coalesce((F.col("low") + F.col("high")) / 2, beyond))
         state = stored(moved.select("source", "source_size", "target", "scale", "full",
                                     F.when(F.col("over").isNull(), F.col("b")).otherwise(
-                                        F.coalesce(inner, F.col("next"))).alias("b"), "low", "high"), "mix")
+                                        F.coalesce(inner, F.col("next"))).alias("b"), "low", "high", "over"), "mix")
+        # How far off the rates were before this last step.
+        worst = state.agg(F.max(F.abs("over"))).first()[0]
+        if worst is None or worst <= TOLERANCE:
+            break
     rate = F.when(F.col("full"), F.lit(float(most_copies))).when(F.col("target") <= 0, 0.0).otherwise(tilted)
     return _same_source(counts, state).select("source", "size", "n", "source_size", "target", rate.alias("rate"))
 
