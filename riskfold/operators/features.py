@@ -32,16 +32,24 @@ FEATURE_COLUMNS = [
 def label_encoding(policies: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Codes of each column's distinct values in code-point order, from 0.
 
-    Null is encoded as the text ``nan``. Distinct (column, value) pairs are
-    found by a hash aggregate; numbering runs per column over its distinct
-    labels only.
+    Null is encoded as the text ``nan``. The distinct labels are cut into ordered
+    ranges, kept in the shared folder, and numbered within each; a range's first
+    code follows from the sizes of those before it. So no task holds all labels
+    of a column, however many it has.
     """
     columns = columns or ENCODED_COLUMNS
     pairs = ", ".join(f"'{c}', coalesce(CAST(`{c}` AS STRING), 'nan')" for c in columns)
     labels = (policies.selectExpr(f"stack({len(columns)}, {pairs}) as (ColumnName, Value)")
               .distinct())
-    w = Window.partitionBy("ColumnName").orderBy("Value")
-    return labels.select("ColumnName", "Value", (F.row_number().over(w) - 1).cast("int").alias("Code"))
+    shared_root(policies.sparkSession)
+    ranges = labels.repartitionByRange("ColumnName", "Value").withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("ColumnName").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy("ColumnName", "_range").agg(F.count(F.lit(1)).alias("_n"))
+              .select("ColumnName", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    within = Window.partitionBy("ColumnName", "_range").orderBy("Value")
+    # One row per range and column, fewer than columns and partitions together: small enough to broadcast.
+    return (ranges.withColumn("_place", F.row_number().over(within)).join(F.broadcast(starts), ["ColumnName", "_range"])
+            .select("ColumnName", "Value", (F.col("_start") + F.col("_place") - 1).cast("int").alias("Code")))
 
 
 def encode(df: DataFrame, codes: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 All columns are counted in one aggregate over a single scan; the one-row
 result is then unpivoted. Fill values are only computed for columns that have
-gaps: exact medians for numbers by ``exact_quantiles``, and a distributed
-``groupBy(column, value).count()`` for the most frequent text value, so no
-task holds more than one column's partial counts.
+gaps: exact medians for numbers by ``exact_quantiles``, and the most frequent
+text value by exact counts of the values that can be it.
 """
 
 from __future__ import annotations
@@ -14,11 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfold.functions.values import is_missing, nan_to_null, round_half_even
-from riskfold.operators.quantiles import exact_quantiles
+from riskfold.operators.quantiles import exact_quantiles, sketch_quantiles
+from riskfold.session import shared_root
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType,
                  T.ByteType, T.DecimalType)
 
+#: From so many different values on, a column's values are counted by hash first.
+MANY_VALUES = 100_000
+HASH_SLOTS = 1 << 14
+
 
 def _unpivot(df: DataFrame, names: list[str], value_name: str) -> DataFrame:
     pairs = ", ".join(f"'{n}', `{n}`" for n in names)
@@ -54,19 +58,45 @@ def missing_profile(df: DataFrame, threshold: float = 0.0,
             .withColumn("Over50", F.col("MissingPct") > 50))
 
 
-def _mode_per_column(df: DataFrame, names: list[str]) -> DataFrame:
-    """Most frequent present value per column (smallest text on ties).
+def _value_counts(long: DataFrame) -> DataFrame:
+    return long.groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("n"))
+
 
-    Unpivots only the gap-bearing text columns, counts (column, value) pairs
-    with map-side partial aggregation, then keeps the best value per column
-    with an aggregate (no window over the values of a column).
+def _possible_modes(long: DataFrame) -> DataFrame:
+    """The rows of (ColumnName, Value) whose value may be its column's most frequent one.
+
+    Values are counted by a hash into at most ``HASH_SLOTS`` slots a column. No value is more frequent
+    than its slot. So once the values of each column's fullest slot are counted exactly, every slot
+    with fewer rows than the best of them is out, and its values never leave their tasks.
+    """
+    shared_root(long.sparkSession)
+    long = long.withColumn("slot", F.pmod(F.xxhash64("Value"), F.lit(HASH_SLOTS)))
+    slots = long.groupBy("ColumnName", "slot").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    fullest = slots.groupBy("ColumnName").agg(F.max_by("slot", F.struct("rows", "slot")).alias("slot"))
+    # Both tables sent to the tasks hold HASH_SLOTS short rows a column at most.
+    reached = _value_counts(long.join(F.broadcast(fullest), ["ColumnName", "slot"])).groupBy("ColumnName").agg(F.max("n").alias("n"))
+    possible = slots.join(F.broadcast(reached), "ColumnName").where("rows >= n").select("ColumnName", "slot")
+    return long.join(F.broadcast(possible), ["ColumnName", "slot"], "left_semi").select("ColumnName", "Value")
+
+
+def most_frequent(df: DataFrame, names: list[str], many_values: int = MANY_VALUES) -> DataFrame:
+    """(ColumnName, FillText): each column's most frequent present value as text, the smallest on ties.
+
+    Counts are exact. Columns with about ``many_values`` different values or more first rule out
+    those that can't win, so that not every different value is shuffled. Columns without a present
+    value have no row.
     """
     if not names:
         return df.sparkSession.createDataFrame([], "ColumnName string, FillText string")
-    pairs = ", ".join(f"'{n}', CAST(`{n}` AS STRING)" for n in names)
-    long = df.selectExpr(f"stack({len(names)}, {pairs}) as (ColumnName, Value)")
-    counts = (long.filter(F.col("Value").isNotNull())
-              .groupBy("ColumnName", "Value").agg(F.count(F.lit(1)).alias("n")))
+    different = df.agg(*[F.approx_count_distinct(F.col(c)).alias(c) for c in names]).first()
+    many = [c for c in names if different[c] >= many_values]
+    few = [c for c in names if c not in many]
+    parts = []
+    for columns, narrow in ((few, False), (many, True)):
+        if columns:
+            long = _unpivot(df.select(*[F.col(c).cast("string").alias(c) for c in columns]), columns, "Value").where("Value is not null")
+            parts.append(_value_counts(_possible_modes(long) if narrow else long))
+    counts = parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
     # The smallest (-count, value) is the highest count, smallest value on ties.
     best = counts.groupBy("ColumnName").agg(
         F.min(F.struct((-F.col("n")).alias("k"), F.col("Value").alias("v"))).alias("_best"))
@@ -74,12 +104,12 @@ def _mode_per_column(df: DataFrame, names: list[str]) -> DataFrame:
 
 
 def fill_values(df: DataFrame, columns: list[str] | None = None,
-                drop_above_pct: float = 50.0, approx_accuracy: int | None = None) -> DataFrame:
+                drop_above_pct: float = 50.0, sketch_size: int | None = None) -> DataFrame:
     """Decide per gap-bearing column: drop it, or the value that fills it.
 
     Numeric columns get the median of present values (exact by default, the
-    mean of the two middle values for an even count; with ``approx_accuracy``
-    a bounded-memory ``percentile_approx``), text columns their most frequent
+    mean of the two middle values for an even count; with ``sketch_size`` that
+    of a KLL sketch, in bounded memory), text columns their most frequent
     value. Returns ColumnName, MissingPct, Action, FillNumber, FillText.
     """
     columns = columns or df.columns
@@ -90,13 +120,14 @@ def fill_values(df: DataFrame, columns: list[str] | None = None,
     spark = df.sparkSession
     if numeric:
         long = _unpivot(df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in numeric]), numeric, "x")
-        if approx_accuracy:
-            medians = long.groupBy("ColumnName").agg(F.percentile_approx("x", 0.5, approx_accuracy).alias("FillNumber"))
+        if sketch_size:
+            sketches = long.groupBy("ColumnName").agg(F.kll_sketch_agg_double("x", sketch_size).alias("s"))
+            medians = sketches.select("ColumnName", sketch_quantiles(F.col("s"), (0.5,))[0].alias("FillNumber"))
         else:
             medians = exact_quantiles(long, (0.5,)).select("ColumnName", F.col("_p")[0].alias("FillNumber"))
     else:
         medians = spark.createDataFrame([], "ColumnName string, FillNumber double")
-    modes = _mode_per_column(df, text)
+    modes = most_frequent(df, text)
     action = F.when(F.col("MissingPct") > drop_above_pct, "drop").otherwise("fill")
     return (summary.join(medians, "ColumnName", "left").join(modes, "ColumnName", "left")
             .select("ColumnName", "MissingPct", action.alias("Action"),
@@ -105,7 +136,7 @@ def fill_values(df: DataFrame, columns: list[str] | None = None,
 
 
 def handle_missing(df: DataFrame, columns: list[str] | None = None,
-                   drop_above_pct: float = 50.0, approx_accuracy: int | None = None) -> DataFrame:
+                   drop_above_pct: float = 50.0, sketch_size: int | None = None) -> DataFrame:
     """Drop too-sparse columns and fill the gaps of the others.
 
     The decisions are a small table (one row per column); they are collected
@@ -113,7 +144,7 @@ def handle_missing(df: DataFrame, columns: list[str] | None = None,
     scanned lazily once more by whatever consumes the result. Filled integer
     columns are widened to double because a median may fall between integers.
     """
-    plan = fill_values(df, columns, drop_above_pct, approx_accuracy).collect()
+    plan = fill_values(df, columns, drop_above_pct, sketch_size).collect()
     drops = {r["ColumnName"] for r in plan if r["Action"] == "drop"}
     fills = {r["ColumnName"]: r for r in plan if r["Action"] == "fill"}
     exprs = []

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskfold.functions.parsing import parse_timestamp
 from riskfold.functions.values import (
     has_claim, nan_to_null, policy_loss_ratio, ratio_of_sums)
-from riskfold.operators.quantiles import exact_quantiles
+from riskfold.operators.quantiles import exact_quantiles, sketch_quantiles
 
 
 def _sum0(c: Column) -> Column:
@@ -209,17 +209,18 @@ def finish_monthly(monthly: DataFrame) -> DataFrame:
 
 
 def tail_concentration(policies: DataFrame, col: str = "TotalClaims", q: float = 0.99,
-                       approx_accuracy: int | None = None) -> DataFrame:
+                       sketch_size: int | None = None) -> DataFrame:
     """Share of claim value strictly above the q-th percentile of all policies.
 
-    The threshold is a scalar subquery (exact by default; ``approx_accuracy``
-    uses ``percentile_approx`` with bounded memory) used by a second aggregate
-    of the rows above it.
+    The threshold is a scalar subquery (exact by default; with ``sketch_size``
+    from a KLL sketch of that size, in bounded memory) used by a second
+    aggregate of the rows above it.
     """
     x = nan_to_null(col)
     values = policies.select(x.alias("_x")).filter(F.col("_x").isNotNull())
-    if approx_accuracy:
-        threshold = values.agg(F.percentile_approx("_x", q, approx_accuracy).cast("double")).scalar()
+    if sketch_size:
+        sketch = values.agg(F.kll_sketch_agg_double(F.col("_x").cast("double"), sketch_size).alias("_sketch"))
+        threshold = sketch.select(sketch_quantiles(F.col("_sketch"), (q,))[0]).scalar()
     else:
         threshold = exact_quantiles(values.select(F.lit(col).alias("ColumnName"), F.col("_x").alias("x")), (q,),
                                     one_label=True).select(F.col("_p")[0]).scalar()

@@ -4,7 +4,7 @@ Per-column statistics are computed for all columns in one aggregate over a
 single scan, and the one-row result is unpivoted. Where a second pass needs
 values from the first (histogram ranges, outlier fences), those values form
 a small table with a row per column or group. Exact percentiles come from
-``exact_quantiles``; the ``approx_accuracy`` options use ``percentile_approx``.
+``exact_quantiles``; the ``sketch_size`` options use mergeable sketches.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from riskfold.functions.bins import bin_edges, bin_index, bin_range
 from riskfold.functions.moments import adjusted_kurtosis, adjusted_skewness
 from riskfold.functions.values import is_missing, nan_to_null, round_half_even
-from riskfold.operators.quantiles import exact_quantiles
+from riskfold.operators.quantiles import exact_quantiles, sketch_quantiles
 
 
 def _stack_structs(row: DataFrame, names: list[str]) -> DataFrame:
@@ -125,7 +125,7 @@ def column_profile(df: DataFrame, order: tuple[str, str] = ("CustomerID", "Recei
 
 def numeric_summary(df: DataFrame, columns: list[str],
                     quantiles: tuple[float, ...] = (0.25, 0.5, 0.75, 0.95),
-                    approx_accuracy: int | None = None,
+                    sketch_size: int | None = None,
                     moments: bool = True) -> DataFrame:
     """Count, mean, sample std, min, percentiles, max, adjusted skew and kurtosis.
 
@@ -133,21 +133,22 @@ def numeric_summary(df: DataFrame, columns: list[str],
     grouped aggregate, which keeps the generated code small however many
     columns are described; partial aggregation leaves one row per column and
     task before the shuffle. Percentiles are exact and interpolate linearly at (n - 1) q;
-    with ``approx_accuracy`` they come from ``percentile_approx`` instead
-    (rank error about 1 / accuracy, bounded memory).
+    with ``sketch_size`` they come from a KLL sketch of that size in the same
+    pass (see ``sketch_quantiles`` for its rank error), in bounded memory.
     """
     labels = [f"P{int(round(q * 100))}" for q in quantiles]
-    qs = F.array(*[F.lit(q) for q in quantiles])
     long = _numbers(df, columns)
     x = F.col("x")
     fields = [F.count(x).alias("Count"), F.avg(x).alias("Mean"), F.stddev_samp(x).alias("Std"),
               F.min(x).alias("Min"), F.max(x).alias("Max")]
-    if approx_accuracy:
-        fields.append(F.percentile_approx(x, qs, approx_accuracy).cast("array<double>").alias("_p"))
+    if sketch_size:
+        fields.append(F.kll_sketch_agg_double(x, sketch_size).alias("_sketch"))
     if moments:
         fields += [F.skewness(x).alias("_g1"), F.kurtosis(x).alias("_g2"), F.var_pop(x).alias("_var")]
     agg = long.groupBy("ColumnName").agg(*fields)
-    if not approx_accuracy:
+    if sketch_size:
+        agg = agg.withColumn("_p", sketch_quantiles(F.col("_sketch"), quantiles))
+    else:
         agg = agg.join(exact_quantiles(long, quantiles), "ColumnName", "left")
     out = [F.col("ColumnName"), F.col("Count").cast("bigint"), "Mean",
            F.when(F.col("Count") >= 2, F.col("Std")).alias("Std"), "Min"]

@@ -1,10 +1,13 @@
-"""Exact quantiles of many columns or groups without gathering their values in one task."""
+"""Quantiles of many columns or groups without gathering their values in one task: exact, or from a sketch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Evenly spaced ranks at which sketches are read.
+SKETCH_RANKS = 4096
+
 
 def exact_quantiles(long: DataFrame, quantiles: tuple[float, ...], accuracy: int = 10_000,
                     one_label: bool = False) -> DataFrame:
@@ -45,3 +48,25 @@ def exact_quantiles(long: DataFrame, quantiles: tuple[float, ...], accuracy: int
     value = F.when(part > 0, (1 - part) * F.col("a") + part * F.col("b")).otherwise(F.col("a"))
     return (found.select("ColumnName", F.struct("i", value.alias("v")).alias("s")).groupBy("ColumnName")
             .agg(F.transform(F.sort_array(F.collect_list("s")), lambda s: s["v"]).alias("_p")))
+
+
+def sketch_quantiles(sketch: Column, quantiles: tuple[float, ...]) -> Column:
+    """Quantiles at position (n - 1) q of the values in a ``kll_sketch_agg_double`` column, as an array.
+
+    A sketch of size k holds up to k values exactly, so columns of up to ``SKETCH_RANKS`` values get
+    exact, interpolated quantiles. Beyond that a result's rank is off by about 2.3 / k ** 0.9 +
+    0.5 / SKETCH_RANKS of the rows, whatever their number. Without values the quantiles are null.
+    """
+    n = F.kll_sketch_get_n_double(sketch)
+    # Sketches only answer for constant ranks, so an even row of them is read and the nearest taken.
+    ranks = F.split(F.lit(",".join(str((i + 0.5) / SKETCH_RANKS) for i in range(SKETCH_RANKS))), ",").cast("array<double>")
+
+    def quantile(values: Column, q: float) -> Column:
+        at = (n - 1) * F.lit(float(q))
+        # The middle of a value's share of the ranks names that value, free of rounding.
+        low, high = (F.get(values, F.floor((place + 0.5) / n * SKETCH_RANKS).cast("int")) for place in (F.floor(at), F.ceil(at)))
+        part = at - F.floor(at)
+        return F.when(part > 0, (1 - part) * low + part * high).otherwise(low)
+
+    read = F.array(F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, ranks)))
+    return F.transform(read, lambda values: F.array(*[quantile(values, q) for q in quantiles]))[0]

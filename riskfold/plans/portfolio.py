@@ -241,7 +241,7 @@ def tail_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_tail_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tail share with a bounded-memory percentile (rank error under 0.05%)."""
-    return portfolio.tail_concentration(read_policies(spark, tables_dir), approx_accuracy=20000)
+    return portfolio.tail_concentration(read_policies(spark, tables_dir), sketch_size=40000)
 
 
 TAIL_CONCENTRATION_SQL = """

@@ -89,7 +89,7 @@ def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Descriptive statistics with bounded-memory percentiles (rank error < 0.1%)."""
     return profiling.numeric_summary(read_policies(spark, tables_dir), PROFILED_NUMERIC,
-                                     approx_accuracy=10000)
+                                     sketch_size=20000)
 
 
 def _summary_sql(c: str) -> str:
@@ -291,7 +291,7 @@ def missing_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop-or-fill decisions with bounded-memory medians (rank error < 0.1%)."""
-    return missing.fill_values(read_policies(spark, tables_dir), approx_accuracy=10000)
+    return missing.fill_values(read_policies(spark, tables_dir), sketch_size=20000)
 
 
 def _fill_sql(c: str, t: str) -> str:

@@ -21,5 +21,6 @@ def test_hypothesis_report_is_one_csv_file(spark, sf001, scratch):
 def test_validation_report_covers_the_quarantined_rows(spark, sf001, scratch):
     counts = ingest.validate_uploads(spark, f"{sf001}/policy_feed.parquet", f"{scratch}/clean", f"{scratch}/bad", fmt="parquet")
     lines = spark.read.parquet(f"{scratch}/bad").select("SourceFile", "LineNo").distinct().count()
-    assert ingest.feed_validation(spark, sf001).count() == lines
+    assert ingest.feed_validation(spark, sf001, out_path=f"{scratch}/validated").count() == lines
+    assert spark.read.json(f"{scratch}/validated/counts").first().asDict() == counts
     assert counts["read"] == spark.read.parquet(f"{sf001}/policy_feed.parquet").count()
