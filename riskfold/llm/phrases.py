@@ -3,15 +3,15 @@
 A phrase can be frequent only if its parts are. A sample of the documents proposes phrases, with a
 lower limit than the real one. A full pass then counts the proposed phrases and their negative
 border: phrases that weren't proposed though both their parts, without the last and without the
-first word, were. If none of the border is frequent, nothing was missed. Otherwise an expansion
-pass counts all phrases that contain a frequent one of the border. Every frequent phrase that was
-missed contains such a one, its smallest missed part, so this closes the search. The sample thus
+first word, were. If none of the border is frequent, nothing was missed. Otherwise all phrases that
+contain a frequent one of the border may be frequent too. Every frequent phrase that was missed
+contains such a one, its smallest missed part, so counting them closes the search. The sample thus
 decides how much is counted, never the result.
 
-Border phrases are very many, so they are counted by a 64-bit key of their words; phrases that
-could share a key can only look more frequent than they are, and the expansion pass counts them by
-their words. Proposals reach the tasks as a filter of bounded size, which may add phrases to count
-but leaves none out.
+The full pass counts by a 64-bit key of a phrase's words. Phrases that share a key can only look more
+frequent than they are. A last pass, which is the expansion too, spells out only what may be frequent
+and counts it by its words. Sets of keys reach the tasks as filters of bounded size, which may add
+phrases to count but leave none out.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ BUCKET_TEXT = 10_000_000
 _BYTES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
-#: Either a phrase's count or, for one bucket of keys, all keys and their counts.
-COUNTS = "lang string, words int, phrase string, n long, bucket int, keys binary, counts binary"
+#: All keys of one bucket and their counts.
+BLOCKS = "bucket int, keys binary, counts binary"
+PHRASES = "lang string, words int, phrase string, n long"
 
 
 class _Words:
@@ -104,8 +105,7 @@ def _blocks(keys: list[np.ndarray], counts: list[np.ndarray], buckets: int) -> p
     rest = (keys >> depth - np.uint64(32)).astype(np.uint32)
     held = np.nonzero(np.diff(bounds))[0]
     cut = [slice(bounds[i], bounds[i + 1]) for i in held]
-    return pd.DataFrame({"lang": None, "words": None, "phrase": None, "n": None, "bucket": held,
-                         "keys": [rest[c].tobytes() for c in cut], "counts": [counts[c].tobytes() for c in cut]})
+    return pd.DataFrame({"bucket": held, "keys": [rest[c].tobytes() for c in cut], "counts": [counts[c].tobytes() for c in cut]})
 
 
 class _Tally:
@@ -130,8 +130,7 @@ class _Tally:
         """What was counted since the last call."""
         out = pd.DataFrame({
             "lang": pd.Series([p[0] for p in self.counts], dtype=object), "words": [p[1] for p in self.counts],
-            "phrase": pd.Series(list(self.spelt.values()), dtype=object), "n": list(self.counts.values()),
-            "bucket": None, "keys": None, "counts": None})
+            "phrase": pd.Series(list(self.spelt.values()), dtype=object), "n": list(self.counts.values())})
         self.__init__()
         return out
 
@@ -144,40 +143,35 @@ def _sampled(batches: Iterator[pd.DataFrame], most_words: int, buckets: int) ->
 
 
 def _counted(batches: Iterator[pd.DataFrame], most_words: int, buckets: int, proposed: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Counts of proposed phrases by their words, and of their border by key.
-
-    Each language's words are counted too, as phrases of no word.
-    """
-    tally = _Tally()
-    for lang, text in _by_language(batches):
-        tally.add(lang, text, 0, np.zeros(len(text.codes), int), np.zeros(len(text.codes), int))
-        parts, border = np.ones(len(text.codes) + 1, bool), []
+    """Counts of the proposed phrases and of their border by key."""
+    for _, text in _by_language(batches):
+        parts, found = np.ones(len(text.codes) + 1, bool), []
         for n, (at, keys) in enumerate(text.keys(most_words), 1):
             known = passes(keys, proposed)
-            border.append(np.unique(keys[~known & parts[at] & parts[at + (n > 1)]], return_counts=True))
-            tally.add(lang, text, n, at[known], keys[known])
+            found.append(np.unique(keys[known | parts[at] & parts[at + (n > 1)]], return_counts=True))
             parts = np.zeros(len(text.codes) + 1, bool)
             parts[at[known]] = True
-        yield _blocks(*map(list, zip(*border)), buckets)
-        if len(tally.counts) > PHRASES_AT_ONCE:
-            yield tally.rows()
-    yield tally.rows()
+        yield _blocks(*map(list, zip(*found)), buckets)
 
 
-def _expanded(batches: Iterator[pd.DataFrame], most_words: int, proposed: np.ndarray, failed: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Counts of the phrases that contain a frequent one of the border and weren't proposed."""
+def _spelt(batches: Iterator[pd.DataFrame], most_words: int, proposed: np.ndarray, often: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Counts by their words of the phrases that may be frequent.
+
+    These are the phrases whose key is, and those that contain a frequent one of the border. Each
+    language's words are counted too, as phrases of no word.
+    """
     tally = _Tally()
     for lang, text in _by_language(batches):
-        # By a phrase's first word: whether it contains a failure, and whether it can be frequent.
+        tally.add(lang, text, 0, np.zeros(len(text.codes), int), np.zeros(len(text.codes), int))
+        # By a phrase's first word: whether it contains a missed one, and whether it can be frequent.
         contains, possible = np.zeros(len(text.codes) + 1, bool), np.ones(len(text.codes) + 1, bool)
         for n, (at, keys) in enumerate(text.keys(most_words), 1):
-            known, more = passes(keys, proposed), n > 1
-            has_failure = passes(keys, failed) & ~known | contains[at] | contains[at + more]
-            can_be = (known | has_failure) & possible[at] & possible[at + more]
-            new = has_failure & can_be & ~known
-            tally.add(lang, text, n, at[new], keys[new])
+            known, frequent, more = passes(keys, proposed), passes(keys, often), n > 1
+            has_missed = frequent & ~known | contains[at] | contains[at + more]
+            can_be = (frequent | has_missed & ~known) & possible[at] & possible[at + more]
+            tally.add(lang, text, n, at[can_be], keys[can_be])
             contains, possible = np.zeros((2, len(text.codes) + 1), bool)
-            contains[at], possible[at] = has_failure, can_be
+            contains[at], possible[at] = has_missed, can_be
         if len(tally.counts) > PHRASES_AT_ONCE:
             yield tally.rows()
     yield tally.rows()
@@ -204,11 +198,11 @@ def _merged(batches: Iterator[pd.DataFrame], buckets: int, least_count: int) ->
         yield frequent(at, blocks)
 
 
-def _often(counts: DataFrame, buckets: int, least_count: int) -> DataFrame:
-    """(key) of the keys in ``counts`` with ``least_count`` occurrences."""
-    blocks = counts.where("bucket is not null").select("bucket", "keys", "counts")
+def _often(blocks: DataFrame, buckets: int, least_count: int) -> np.ndarray:
+    """A filter of the keys in ``blocks`` with ``least_count`` occurrences."""
     merge = partial(_merged, buckets=buckets, least_count=least_count)
-    return stored(blocks.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(merge, "key long"), "phrases")
+    keys = stored(blocks.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(merge, "key long"), "phrases")
+    return key_filter(keys, filter_bits(keys.count()))
 
 
 def frequent_phrases(docs: DataFrame, least_count: int = 100, most_words: int = 5, sample_every: int = SAMPLE_EVERY) -> DataFrame:
@@ -223,17 +217,12 @@ def frequent_phrases(docs: DataFrame, least_count: int = 100, most_words: int =
     characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(4, (characters // BUCKET_TEXT).bit_length())
     sample = texts.where(drawn).select("lang", "text").mapInPandas(
-        partial(_sampled, most_words=most_words, buckets=buckets), COUNTS)
-    keys = _often(sample, buckets, limit)
-    proposed = key_filter(keys, filter_bits(keys.count()))
+        partial(_sampled, most_words=most_words, buckets=buckets), BLOCKS)
+    proposed = _often(sample, buckets, limit)
     texts = texts.select("lang", "text")
-    counts = stored(texts.mapInPandas(partial(_counted, most_words=most_words, buckets=buckets, proposed=proposed), COUNTS), "phrases")
-    failures = _often(counts, buckets, least_count)
-    failed = key_filter(failures, filter_bits(failures.count()))
-    by_words = counts.where("phrase is not null")
-    if failed.any():
-        by_words = by_words.union(texts.mapInPandas(
-            partial(_expanded, most_words=most_words, proposed=proposed, failed=failed), COUNTS))
+    often = _often(texts.mapInPandas(partial(_counted, most_words=most_words, buckets=buckets, proposed=proposed), BLOCKS),
+                   buckets, least_count)
+    by_words = texts.mapInPandas(partial(_spelt, most_words=most_words, proposed=proposed, often=often), PHRASES)
     by_words = by_words.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     return by_words.where((F.col("n") >= least_count) | (F.col("words") == 0))
 
