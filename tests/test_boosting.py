@@ -1,11 +1,13 @@
 """Boosted trees on small tables made up for these tests."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from riskfold.operators import boosting
+from riskfold.operators import boosting, models
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +45,8 @@ def test_a_tree_takes_one_job_a_level(spark, rows):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert (counts[2] - counts[1]) - (counts[1] - counts[0]) == 3 * 2
+
+
+def test_independent_fits_run_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=30)
+    assert sorted(models.side_by_side(spark, both.wait, both.wait)) == [0, 1]
