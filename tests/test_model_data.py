@@ -6,7 +6,7 @@ from riskfold.operators import features
 from riskfold.plans import modelling
 
 
-@pytest.mark.parametrize("split", ["severity_split"])
+@pytest.mark.parametrize("split", ["severity_split", "claim_split"])
 def test_codes_and_splits_shuffle_only_their_own_columns(spark, sf001, monkeypatch, split):
     data = modelling.ModelData(spark, sf001)
     monkeypatch.setattr(data, "path", lambda name, root=modelling.run_folder(spark, "test"): f"{root}/{name}")
