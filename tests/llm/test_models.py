@@ -54,6 +54,14 @@ def test_toxicity_of_unseen_texts(corpus):
     assert rude > calm
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    """Each made-up text has a word of its own; a quarter of the texts only sets thresholds."""
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "concat('w', id) AS text", "int(id % 2) AS toxic")
+    model = toxicity.fit_toxicity_model(docs, docs, None)
+    known = [model.embeddings[0, toxicity.word_hashes(f"w{i}")[0] & np.uint64(0xFFFFFFFF)].any() for i in range(12_000)]
+    assert sum(known) > 8_500
+
+
 def test_quality_of_unseen_texts(corpus):
     docs, labels = corpus
     model = quality_model.fit_quality_model(docs, labels.where("doc_id < 240"))
