@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskfold.llm import key_filter, phrases, spelling
@@ -111,6 +112,13 @@ def test_collocations_equal_counting_everything(spark, sample_every):
     assert sorted(map(tuple, got.collect())) == brute_collocations([(r[2], r[1]) for r in rows], 12, 30)
 
 
+def test_many_texts_share_blocks_of_counts():
+    """Each language's texts, made up, are counted apart but handed on together, at most a row a bucket."""
+    docs = pd.DataFrame({"lang": [f"l{i}" for i in range(50)], "text": [f"one two three {i}" for i in range(50)]})
+    sampled = pd.concat(phrases._sampled(iter([docs]), 2, 3))
+    assert len(sampled) <= 8 and sum(np.frombuffer(c, np.uint32).sum() for c in sampled["counts"]) == 50 * (4 + 3)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     """Counts as of a corpus of 10^14 words, made up."""
     n, a, le, r = 10**14 + 7, 10**12 + 3, 10**13 + 1, 10**12 + 9
