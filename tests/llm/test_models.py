@@ -62,6 +62,17 @@ def test_toxicity_is_learned_from_every_labelled_text(spark):
     assert sum(known) > 8_500
 
 
+def test_texts_without_a_label_are_not_shuffled(spark):
+    """The filter drops most of them before the texts are dealt out by id."""
+    docs = spark.range(20_000).selectExpr("id", "concat('w', id) AS text")
+    labels = spark.range(0, 20_000, 100).selectExpr("id", "int(id % 2) AS toxic")
+    joined = toxicity._labelled(docs, labels, 3)
+    assert joined.count() == 200 and joined.rdd.getNumPartitions() <= 3
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[plan.index("RepartitionByExpression"):]
+    assert "may_have_label" in shuffled
+
+
 def test_quality_of_unseen_texts(corpus):
     docs, labels = corpus
     model = quality_model.fit_quality_model(docs, labels.where("doc_id < 240"))
