@@ -22,6 +22,10 @@ from pyspark.sql.utils import AnalysisException
 from riskfold.operators.current import latest_versions
 
 
+#: Delivered rows that a task reduces to the latest ones, in tables too large for the session's number of tasks.
+TASK_ROWS = 500_000
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -105,12 +109,16 @@ class MergedTable(VersionedTable):
     def read(self, version: int | None = None) -> DataFrame | None:
         """The latest row of each key, now or as of an earlier ``version``."""
         rows = self.deliveries(version)
-        return None if rows is None else latest_versions(rows, self.key, self.order)
+        return None if rows is None else self._latest(rows)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        tasks = -(-rows.count() // TASK_ROWS)
+        usual = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return latest_versions(rows, self.key, self.order, partitions=tasks if tasks > usual else None)
 
     def read_as_of(self, day: dt.date) -> DataFrame | None:
         """The table as it stood at the end of ``day``, by the time rows were delivered."""
         rows, end = self.deliveries(), dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         if rows is None:
             return None
-        return latest_versions(rows.where(F.col(self.order) < F.lit(end).cast(rows.schema[self.order].dataType)),
-                               self.key, self.order)
+        return self._latest(rows.where(F.col(self.order) < F.lit(end).cast(rows.schema[self.order].dataType)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskfold.operators import current
 from riskfold.plans import ingest as I
+from riskfold.sources import versioned
 from riskfold.sources.uploads import read_upload_csv
 from riskfold.sources.versioned import MergedTable, VersionedTable
 from tests.compare import assert_same_rows, duckdb_frame
@@ -189,3 +190,16 @@ def test_quoted_line_breaks_stay_in_their_record(spark, scratch):
     assert len(rows) == 62 and got["V-1"]["VehicleModel"] == 'wheel 15" big' and got["V-2"]["SourceFile"] == "b c+d.csv"
     for i, note in enumerate(notes):
         assert (got[f"U-{i}"]["VehicleModel"], got[f"U-{i}"]["TotalPremium"]) == (note, str(i))
+
+
+def test_latest_versions_sort_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    """Rows are dealt out by key before they are reduced, over more tasks where the table is large."""
+    rows = spark.range(4000).selectExpr("concat('P', id % 2000) AS CustomerID", "timestamp_ntz '2024-01-01' + make_dt_interval(int(id)) AS ReceivedAt", "id AS Age")
+    plan = current.latest_versions(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]
+    table = MergedTable(spark, f"{scratch}/t")
+    table.commit(rows, "all")
+    monkeypatch.setattr(versioned, "TASK_ROWS", 100)
+    latest = table.read()
+    assert latest.rdd.getNumPartitions() == 40
+    assert latest.count() == 2000 and latest.where("Age < 2000").count() == 0
